@@ -144,33 +144,46 @@ def lexicon_prepare(lines: DataFrame, abusive: DataFrame,
     return merged.select("position", "term", "tag")
 
 
+def lexicon_tags(terms: DataFrame) -> DataFrame:
+    """``(keyword, tag)``: each case-folded term's reported spelling and the tag of its line.
+
+    ``terms`` is ``(position, term, tag)``; the line with the largest position
+    among case variants gives both.
+    """
+    last = F.max_by(F.struct("term", "tag"), "position")
+    return (
+        terms.groupBy(F.lower("term").alias("term_key"))
+        .agg(last.alias("v"))
+        .select(F.col("v.term").alias("keyword"), F.col("v.tag").alias("tag"))
+    )
+
+
 def nested_terms(canonical: DataFrame) -> DataFrame:
-    """Ordered pairs (term, inner_term) where inner_term occurs as whole words in term.
+    """Pairs (term, inner_term) where inner_term occurs as whole words inside term.
 
     Occurrences follow the main matcher's rule: case ignored, starting at the
-    start or after an ASCII non-word character, ending at the end or before one.
-    Every occurrence counts, overlapping ones included.  The lexicon is small
-    and bounded, so the pair test is a join on the lexicon with itself.
+    start or after an ASCII non-word character, ending at the end or before
+    one; every occurrence counts, overlapping ones included.  Each term's
+    whole-word spans (every valid start to every valid end) are listed inside
+    its row and equi-joined with the terms, so no pair of terms is enumerated.
     """
-    t = canonical.select(F.col("term"), F.lower("term").alias("outer_l"))
-    i = canonical.select(F.col("term").alias("inner_term"), F.lower("term").alias("inner_l"))
-    nw = f"[^{ASCII_WORD}]"
-    outer_padded = F.concat(F.lit(" "), F.col("outer_l"), F.lit(" "))
-    # locate every start of inner_l in outer_l, then check both boundaries
-    starts = F.expr(
-        "filter(sequence(1, greatest(length(outer_l) - length(inner_l) + 1, 1)), "
-        "p -> substring(outer_l, p, length(inner_l)) = inner_l)"
-    )
-    bounded = F.exists(
-        starts,
-        lambda p: (
-            F.substring(outer_padded, p, 1).rlike(f"^{nw}$")
-            & F.substring(outer_padded, p + F.length("inner_l") + 1, 1).rlike(f"^{nw}$")
-        ),
+    word = f"^[{ASCII_WORD}]$"
+    k = F.col("outer_l")
+    n = F.length(k)
+    starts = F.filter(F.sequence(F.lit(1), n),
+                      lambda p: (p == 1) | ~F.substring(k, p - 1, 1).rlike(word))
+    ends = F.filter(F.sequence(F.lit(1), n),
+                    lambda q: (q == n) | ~F.substring(k, q + 1, 1).rlike(word))
+    spans = F.flatten(F.transform(starts, lambda p: F.transform(
+        F.filter(ends, lambda q: q >= p), lambda q: F.substring(k, p, q - p + 1))))
+    outer = (
+        canonical.select("term", F.col("term_key").alias("outer_l"))
+        .filter(n > 0)
+        .select("term", F.explode(F.array_distinct(spans)).alias("span"))
     )
+    inner = canonical.select(F.col("term").alias("inner_term"), F.col("term_key").alias("span"))
     return (
-        t.crossJoin(F.broadcast(i))
-        .filter((F.col("term") != F.col("inner_term")) & (F.length("inner_l") <= F.length("outer_l")))
-        .filter(bounded)
+        outer.join(inner, "span")
+        .filter(F.col("term") != F.col("inner_term"))
         .select("term", "inner_term")
     )
