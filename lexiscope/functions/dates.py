@@ -15,7 +15,7 @@ _DASH = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
-    return F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-M-d"))
+    return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
 
 
 def parse_day(col: Column | str) -> Column:
@@ -70,11 +70,11 @@ def archive_day(col: Column | str) -> Column:
     classic = F.try_to_date(
         F.concat_ws(" ", F.regexp_extract(c, _CLASSIC, 3), F.regexp_extract(c, _CLASSIC, 1),
                     F.regexp_extract(c, _CLASSIC, 2)),
-        F.lit("yyyy MMM dd"),
+        "yyyy MMM dd",
     )
     return (
-        F.when(offset_ok, F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
-        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+        F.when(offset_ok, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
         .when(c.rlike(_CLASSIC), classic)
     )
 

@@ -10,8 +10,12 @@ from lexiscope.operators.lexicon import lexicon_terms, parse_annotated
 POSTS_COLUMNS = ["id", "userid", "username", "text", "hashtags", "date", "retweet_count", "label", "file_name"]
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
