@@ -395,3 +395,35 @@ def batch_moderation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = new_output_dir(spark, "moderation")
     return moderate(spark, tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir), out)
+
+# ---------------------------------------------------------------- learned flagger
+
+
+def learned_flagger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on labelled posts and score every post with text.
+
+    Returns ``id, split, label_class, lexicon_flagged, model_score,
+    model_flagged``: split is 'train' or 'test' for labelled posts and
+    'unlabelled' for the rest; the held-out rows measure the model, and
+    unlabelled rows with ``model_flagged`` and not ``lexicon_flagged`` are the
+    posts the lexicon misses.  The de-duplicated, matched posts are written
+    once so the training passes re-read them instead of recomputing the matching.
+    """
+    from lexiscope.operators import classifier as C
+
+    out = new_output_dir(spark, "learned-flagger")
+    deduped = P.posts_dedup(tables.posts(spark, tables_dir))
+    matched = M.match_keywords(deduped, tables.core_lexicon(spark, tables_dir))
+    matched.drop("match").write.mode("overwrite").parquet(f"{out}/posts")
+    posts = spark.read.parquet(f"{out}/posts")
+    train, test = C.split_labelled(posts)
+    model = C.train_flagger(train)
+    splits = (train.select("id", F.lit("train").alias("split"))
+              .unionByName(test.select("id", F.lit("test").alias("split"))))
+    scored = C.score_posts(model, posts.withColumn("lexicon_flagged", F.col("n_matches") > 0))
+    return (
+        scored.join(splits, "id", "left")
+        .select("id", F.coalesce("split", F.lit("unlabelled")).alias("split"),
+                label_class("label").alias("label_class"), "lexicon_flagged", "model_score",
+                "model_flagged")
+    )
