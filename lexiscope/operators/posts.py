@@ -51,6 +51,19 @@ def posts_in_date_range(posts: DataFrame, start: dt.date = RANGE_START,
     return with_day(posts).filter(in_range("day", start, end))
 
 
+POSTS_DEDUP_SQL = """
+-- One row per id: greatest file_name, then the smallest other columns, NULL first.
+SELECT id, userid, username, text, hashtags, date, retweet_count, label, file_name FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY id
+    ORDER BY file_name DESC, userid ASC NULLS FIRST, username ASC NULLS FIRST,
+             text ASC NULLS FIRST, hashtags ASC NULLS FIRST, date ASC NULLS FIRST,
+             retweet_count ASC NULLS FIRST, label ASC NULLS FIRST) AS rn
+  FROM posts)
+WHERE rn = 1
+"""
+
+
 def posts_dedup(posts: DataFrame) -> DataFrame:
     """One row per id: the copy from the greatest file_name, ties by the other columns.
 
@@ -93,6 +106,17 @@ def validate_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+LIMIT_POSTS_SQL = """
+-- The first 50,000 posts by id, then by every other column, NULL first.
+SELECT id, userid, username, text, hashtags, date, retweet_count, label, file_name
+FROM posts
+ORDER BY id ASC NULLS FIRST, userid ASC NULLS FIRST, username ASC NULLS FIRST,
+         text ASC NULLS FIRST, hashtags ASC NULLS FIRST, date ASC NULLS FIRST,
+         retweet_count ASC NULLS FIRST, label ASC NULLS FIRST, file_name ASC NULLS FIRST
+LIMIT 50000
+"""
+
+
 def limit_posts(posts: DataFrame, n: int = 50_000) -> DataFrame:
     """The first ``n`` rows by id, then every other column, NULL first: a repeatable sample.
 

@@ -27,6 +27,16 @@ def current_rows(store: DataFrame, keys: list[str]) -> DataFrame:
     return store.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.count", "v.run_id", "v.written_at")
 
 
+CURRENT_TREND_STORE_SQL = """
+-- The latest write of each (series, date): latest written_at, then highest run_id.
+SELECT series, date, count, run_id, written_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY series, date
+                               ORDER BY written_at DESC, run_id DESC, count DESC) AS rn
+  FROM trend_store)
+WHERE rn = 1
+"""
+
+
 def current_trend_store(trend_store: DataFrame) -> DataFrame:
     return current_rows(trend_store, ["series", "date"])
 

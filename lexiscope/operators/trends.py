@@ -44,6 +44,12 @@ def day_counts(posts: DataFrame) -> DataFrame:
     )
 
 
+DAILY_OVERALL_COUNTS_SQL = """
+-- All posts per raw date string, NULL dates left out.
+SELECT date, COUNT(*) AS count FROM posts WHERE date IS NOT NULL GROUP BY date
+"""
+
+
 def daily_overall_counts(posts: DataFrame) -> DataFrame:
     """All posts per raw date string: the stored overall daily trend table."""
     return posts.filter(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("count"))
@@ -54,6 +60,14 @@ def daily_flagged_counts(posts: DataFrame) -> DataFrame:
     return daily_overall_counts(posts.filter("flagged"))
 
 
+DAILY_COUNTS_CUBE_SQL = """
+-- Posts per raw date string plus one grand-total row with a NULL date.
+SELECT date, FALSE AS is_total, COUNT(*) AS count FROM posts WHERE date IS NOT NULL GROUP BY date
+UNION ALL
+SELECT NULL AS date, TRUE AS is_total, COUNT(*) AS count FROM posts WHERE date IS NOT NULL
+"""
+
+
 def daily_counts_cube(posts: DataFrame) -> DataFrame:
     """Counts per raw date plus the grand total, as a one-column cube."""
     return (
@@ -64,6 +78,15 @@ def daily_counts_cube(posts: DataFrame) -> DataFrame:
     )
 
 
+USER_DAILY_COUNTS_SQL = """
+-- Posts per resolved user (username, else userid) and raw date string.
+SELECT COALESCE(username, CAST(userid AS VARCHAR)) AS username, date, COUNT(*) AS count
+FROM posts
+WHERE COALESCE(username, CAST(userid AS VARCHAR)) IS NOT NULL AND date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def user_daily_counts(posts: DataFrame) -> DataFrame:
     """Posts per resolved user (username, else userid) and raw date string."""
     return (
