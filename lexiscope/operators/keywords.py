@@ -99,12 +99,19 @@ def keyword_index(occ: DataFrame) -> DataFrame:
 
 
 def distinct_tags(index: DataFrame) -> DataFrame:
+    """Non-NULL tags of a keyword index or of its occurrence rows."""
     return index.filter(F.col("tag").isNotNull()).select("tag").distinct()
 
 
 def keywords_by_tag(index: DataFrame) -> DataFrame:
+    """Each tag's sorted distinct keywords, from a keyword index or its occurrence rows.
+
+    Pairs are made distinct first, so the per-tag sets hold at most the
+    lexicon's keywords however many occurrences there are.
+    """
     return (
         index.filter(F.col("tag").isNotNull())
+        .select("tag", "keyword").distinct()
         .groupBy("tag")
         .agg(F.array_sort(F.collect_set("keyword")).alias("keywords"))
         .withColumn("n_keywords", F.size("keywords").cast("int"))

@@ -303,11 +303,11 @@ def keyword_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.distinct_tags(keyword_index(spark, tables_dir))
+    return K.distinct_tags(_keyword_occurrences(spark, tables_dir))
 
 
 def keywords_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.keywords_by_tag(keyword_index(spark, tables_dir))
+    return K.keywords_by_tag(_keyword_occurrences(spark, tables_dir))
 
 
 def keyword_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,18 +319,21 @@ def keyword_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the keyword index, then serve tags, keywords per tag and monthly counts.
+    """Store the keyword occurrences, then serve tags, keywords per tag and monthly counts.
 
-    The index is written once; the tag lists and monthly counts are read
-    from the stored index, as the dashboard reads them.
+    The index is stored as one row per occurrence, sorted by keyword within
+    each file, rather than as one array per keyword: a keyword holding a large
+    share of all occurrences then spreads over many files and tasks.  The tag
+    lists and monthly counts are read from the stored rows, as the dashboard
+    reads them.
     """
     out = new_output_dir(spark, "keyword-index")
-    keyword_index(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/index")
-    index = spark.read.parquet(f"{out}/index")
-    K.distinct_tags(index).write.mode("overwrite").parquet(f"{out}/tags")
-    K.keywords_by_tag(index).write.mode("overwrite").parquet(f"{out}/keywords_by_tag")
-    occ = index.select("tag", "keyword", F.explode("dates").alias("created_at"))
-    return K.keyword_monthly_counts(occ).orderBy("keyword", "month")
+    occ = _keyword_occurrences(spark, tables_dir)
+    occ.sortWithinPartitions("keyword", "created_at").write.mode("overwrite").parquet(f"{out}/occurrences")
+    stored = spark.read.parquet(f"{out}/occurrences")
+    K.distinct_tags(stored).write.mode("overwrite").parquet(f"{out}/tags")
+    K.keywords_by_tag(stored).write.mode("overwrite").parquet(f"{out}/keywords_by_tag")
+    return K.keyword_monthly_counts(stored).orderBy("keyword", "month")
 
 # ---------------------------------------------------------------- stores and reports
 
