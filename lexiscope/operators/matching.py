@@ -12,9 +12,10 @@ column) and differ in their rules:
   without any shuffle.
 * :func:`match_keywords_lookup` - the same rules and results, computed by
   cutting each text into word pieces, forming candidate n-grams at every
-  word start and probing them in a hashed set of terms.  It suits large
-  lexicons (hundreds to thousands of terms) where even a trie pattern grows
-  large.
+  word start and probing them in a hashed set of terms.  Its array lambdas
+  run outside generated code, so it is slower than the trie pattern at every
+  lexicon size measured (up to 20,000 terms); it is kept as an independent
+  second statement of the rules.
 * :func:`match_case_sensitive` and :func:`match_first` - the alternative
   matchers: case-sensitive Unicode whole words, first listed term wins; and
   the first white-space-delimited term of the lower-cased text.

@@ -24,6 +24,17 @@ def _flag_count(col: str = "flagged") -> Column:
     return F.count_if(F.col(col))
 
 
+def held(cond: Column, count_col: str) -> Column:
+    """``cond`` guarded by an aggregated count, so the filter stays above its aggregation.
+
+    A filter on a day parsed from the grouping key would otherwise be pushed
+    below the aggregation and parse the date of every input row instead of
+    every distinct raw date.  Aggregated counts are at least 1, so the guard
+    never changes which rows pass.
+    """
+    return F.when(F.col(count_col) > 0, cond)
+
+
 def raw_date_counts(posts: DataFrame) -> DataFrame:
     """``(date, overall, flagged)`` per raw date string, NULL dates dropped."""
     return (
@@ -38,9 +49,9 @@ def day_counts(posts: DataFrame) -> DataFrame:
     return (
         raw_date_counts(posts)
         .withColumn("day", parse_day("date"))
-        .filter(F.col("day").isNotNull())
         .groupBy("day")
         .agg(F.sum("overall").alias("overall"), F.sum("flagged").alias("flagged"))
+        .filter(held(F.col("day").isNotNull(), "overall"))
     )
 
 
@@ -101,7 +112,7 @@ def daily_trend(posts: DataFrame, start: dt.date = RANGE_START, end: dt.date = R
     """``(date, overallcount, hatecount)`` per day in the range that has posts."""
     return (
         day_counts(posts)
-        .filter(in_range("day", start, end))
+        .filter(held(in_range("day", start, end), "overall"))
         .select(F.col("day").alias("date"), F.col("overall").alias("overallcount"),
                 F.col("flagged").alias("hatecount"))
     )
@@ -122,7 +133,7 @@ def rolling_weekly_trend(posts: DataFrame, start: dt.date = RANGE_START,
         .groupBy("end_day")
         .agg(F.sum("overall").alias("overall_7d"), F.sum("flagged").alias("flagged_7d"))
     )
-    present = daily.filter(in_range("day", start, end)).select(F.col("day").alias("end_day"))
+    present = daily.filter(held(in_range("day", start, end), "overall")).select(F.col("day").alias("end_day"))
     return (
         spread.join(present, "end_day")
         .select(F.col("end_day").alias("date"), "overall_7d", "flagged_7d")
@@ -143,7 +154,7 @@ def daily_flagged_reach(posts: DataFrame, start: dt.date = RANGE_START,
     )
     return (
         by_raw.withColumn("day", parse_day("date"))
-        .filter(in_range("day", start, end))
+        .filter(held(in_range("day", start, end), "flagged"))
         .groupBy(F.col("day").alias("date"))
         .agg(F.sum("flagged").alias("flagged"),
              F.coalesce(F.sum("retweets"), F.lit(0)).cast("bigint").alias("retweets"),
@@ -160,7 +171,7 @@ def flagged_last_week(posts: DataFrame, days: int = 7) -> DataFrame:
     """One row: the latest day ``as_of`` and posts and flagged posts in the week ending there."""
     daily = day_counts(posts)
     as_of = latest_day(daily)
-    week = daily.filter((F.col("day") <= as_of) & (F.col("day") >= F.date_sub(as_of, days - 1)))
+    week = daily.filter(held((F.col("day") <= as_of) & (F.col("day") >= F.date_sub(as_of, days - 1)), "overall"))
     return week.agg(
         F.coalesce(F.sum("overall"), F.lit(0)).cast("bigint").alias("posts"),
         F.coalesce(F.sum("flagged"), F.lit(0)).cast("bigint").alias("flagged"),
@@ -213,7 +224,7 @@ def dated_user_totals(user_days: DataFrame, start: dt.date = RANGE_START,
     """Sum ``(username, date, count)`` rows per user over parsed days in the range."""
     return (
         user_days.withColumn("day", parse_day("date"))
-        .filter(in_range("day", start, end))
+        .filter(held(in_range("day", start, end), "count"))
         .groupBy("username")
         .agg(F.sum("count").alias(out))
     )
