@@ -370,15 +370,21 @@ def sink_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append each crawl file's rows to one stored table, one write per file in name order.
 
-    The file names are a small list read once; each append scans only its
-    file's rows (a pushed-down equality filter).
+    The posts are first staged in one pass, partitioned by file_name, so each
+    append reads only its own partition instead of scanning every post again.
+    The file names are a small list (one per crawl file) read from the
+    staged folder's partitions.
     """
     posts = tables.posts(spark, tables_dir)
-    names = [r.file_name for r in posts.select("file_name").distinct().orderBy("file_name").collect()]
     out = new_output_dir(spark, "appended-posts")
+    staged = f"{out}/_staged"
+    posts.write.mode("overwrite").partitionBy("file_name").parquet(staged)
+    by_file = spark.read.parquet(staged)
+    names = [r.file_name for r in by_file.select("file_name").distinct().orderBy("file_name").collect()]
     for name in names:
-        posts.filter(F.col("file_name") == name).write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+        (by_file.filter(F.col("file_name") == name).select(*tables.POSTS_COLUMNS)
+         .write.mode("append").parquet(f"{out}/table"))
+    return spark.read.parquet(f"{out}/table")
 
 
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
