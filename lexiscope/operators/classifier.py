@@ -24,17 +24,6 @@ from lexiscope.functions.posts import label_class
 FEATURE_BITS = 14
 
 
-def labelled_posts(posts: DataFrame) -> DataFrame:
-    """Posts with text and a known class, with ``harmful`` 1.0 for hate or offensive."""
-    cls = label_class("label")
-    return (
-        posts.filter(F.col("text").isNotNull())
-        .withColumn("label_class", cls)
-        .filter(F.col("label_class").isNotNull())
-        .withColumn("harmful", F.when(F.col("label_class") == "neither", 0.0).otherwise(1.0))
-    )
-
-
 def flagger_pipeline(reg: float = 0.3, iterations: int = 20) -> Pipeline:
     """Words hashed to ``2**FEATURE_BITS`` presence flags, plus ``n_matches``, into a logistic regression."""
     tokens = RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+",
@@ -48,11 +37,22 @@ def flagger_pipeline(reg: float = 0.3, iterations: int = 20) -> Pipeline:
     return Pipeline(stages=[tokens, tf, terms, features, lr])
 
 
-def split_labelled(deduped: DataFrame, test_share: float = 0.2, seed: int = 17) -> tuple[DataFrame, DataFrame]:
-    """Train and held-out sets from de-duplicated labelled posts."""
-    labelled = labelled_posts(deduped)
-    train, test = labelled.randomSplit([1.0 - test_share, test_share], seed=seed)
-    return train, test
+def with_split(posts: DataFrame, test_share: float = 0.2, seed: int = 17) -> DataFrame:
+    """Add ``label_class``, ``harmful`` and ``split``: 'train' or 'test' for labelled posts, else 'unlabelled'.
+
+    The split is a seeded random column, so it is stored with the posts and
+    read back rather than recomputed; train, test and the scored output then
+    share it without a join.
+    """
+    cls = label_class("label")
+    labelled = F.col("text").isNotNull() & cls.isNotNull()
+    split = (F.when(~labelled, F.lit("unlabelled"))
+             .when(F.rand(seed) < test_share, F.lit("test")).otherwise(F.lit("train")))
+    return (
+        posts.withColumn("label_class", cls)
+        .withColumn("harmful", F.when(cls == "neither", 0.0).when(cls.isNotNull(), 1.0))
+        .withColumn("split", split)
+    )
 
 
 def train_flagger(train: DataFrame) -> PipelineModel:

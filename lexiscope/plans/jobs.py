@@ -428,16 +428,8 @@ def learned_flagger(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "learned-flagger")
     deduped = P.posts_dedup(tables.posts(spark, tables_dir))
     matched = M.match_keywords(deduped, tables.core_lexicon(spark, tables_dir))
-    matched.drop("match").write.mode("overwrite").parquet(f"{out}/posts")
+    C.with_split(matched.drop("match")).write.mode("overwrite").parquet(f"{out}/posts")
     posts = spark.read.parquet(f"{out}/posts")
-    train, test = C.split_labelled(posts)
-    model = C.train_flagger(train)
-    splits = (train.select("id", F.lit("train").alias("split"))
-              .unionByName(test.select("id", F.lit("test").alias("split"))))
+    model = C.train_flagger(posts.filter(F.col("split") == "train"))
     scored = C.score_posts(model, posts.withColumn("lexicon_flagged", F.col("n_matches") > 0))
-    return (
-        scored.join(splits, "id", "left")
-        .select("id", F.coalesce("split", F.lit("unlabelled")).alias("split"),
-                label_class("label").alias("label_class"), "lexicon_flagged", "model_score",
-                "model_flagged")
-    )
+    return scored.select("id", "split", "label_class", "lexicon_flagged", "model_score", "model_flagged")
