@@ -121,12 +121,24 @@ def keyword_pattern(keys: list[str]) -> str:
     """
     end = f"(?!{_ASCII_WORD_CLASS})"
     return (
-        r"(?:^|(?!\G))"
+        first_char_guard(keys)
+        + r"(?:^|(?!\G))"
         + f"(?<!{_ASCII_WORD_CLASS})"
         + "(" + trie_pattern(keys, end) + ")"
     )
 
 
+def first_char_guard(keys: list[str]) -> str:
+    """A lookahead for the characters that start some key.
+
+    Most text positions start no term; the one-character class test rejects
+    them before the boundary checks and the trie alternation are tried.
+    """
+    chars = sorted({k[0] for k in keys if k})
+    members = "".join("\\" + c if c.isascii() and not c.isalnum() else c for c in chars)
+    return f"(?=[{members}])"
+
+
 def keyword_matches(text: Column, pairs: list[tuple[str, str]]) -> Column:
     """Array of reported spellings of the main matcher's matches in ``text``."""
     if not pairs:
