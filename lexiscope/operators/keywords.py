@@ -143,3 +143,46 @@ def keyword_dates(occ: DataFrame, tag: str = "hate") -> DataFrame:
         .select("tag", "keyword", month_in_offset("created_at").alias("month"))
         .filter(F.col("month").isNotNull())
     )
+
+
+def keyword_first_seen(daily: DataFrame) -> DataFrame:
+    """Per keyword: first and last day it occurs, its peak day and the occurrences there.
+
+    ``daily`` is :func:`keyword_daily_counts` (one row per keyword and day,
+    bounded by keywords times days).  The peak is the day with most
+    occurrences, the earliest on ties.
+    """
+    epoch_day = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    peak = F.max_by(F.struct("day", "occurrences"), F.struct("occurrences", (-epoch_day).alias("_early")))
+    return (
+        daily.groupBy("keyword")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), peak.alias("_peak"),
+             F.sum("occurrences").alias("occurrences"), F.count(F.lit(1)).alias("active_days"))
+        .select("keyword", "first_day", "last_day", F.col("_peak.day").alias("peak_day"),
+                F.col("_peak.occurrences").alias("peak_occurrences"), "occurrences", "active_days")
+    )
+
+
+def post_hashtags(hashtags: Column) -> Column:
+    """Distinct lower-cased tags of a raw hashtags field, whatever its layout.
+
+    Tags are runs of Unicode letters, digits and underscore, with or without
+    a leading '#', so ``#a #b`` and a bracketed quoted list give the same tags.
+    """
+    tags = F.regexp_extract_all(F.lower(hashtags), F.lit(r"([\p{L}\p{N}_]+)"), 1)
+    return F.array_distinct(tags)
+
+
+def flagged_hashtags(flagged: DataFrame) -> DataFrame:
+    """Per hashtag: posts carrying it, flagged posts among them and the flagged share.
+
+    ``flagged`` has ``hashtags`` and a boolean ``flagged``; a tag repeated in
+    one post counts once.  A hot tag is absorbed by partial aggregation.
+    """
+    tagged = flagged.filter(F.col("hashtags").isNotNull()).select(
+        F.explode(post_hashtags(F.col("hashtags"))).alias("hashtag"), "flagged")
+    return (
+        tagged.groupBy("hashtag")
+        .agg(F.count(F.lit(1)).alias("posts"), F.count_if("flagged").alias("flagged"))
+        .withColumn("flagged_share", F.col("flagged") / F.col("posts"))
+    )

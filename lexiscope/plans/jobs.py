@@ -276,6 +276,16 @@ def keyword_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.keyword_daily_counts(P.with_day(_matched_posts(spark, tables_dir)))
 
 
+def keyword_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each keyword first and last occurs in the posts, and its busiest day."""
+    return K.keyword_first_seen(K.keyword_daily_counts(P.with_day(_matched_posts(spark, tables_dir))))
+
+
+def flagged_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags with their posts, flagged posts and flagged share."""
+    return K.flagged_hashtags(_flagged_posts(spark, tables_dir))
+
+
 def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.keyword_cooccurrence(_matched_posts(spark, tables_dir))
 

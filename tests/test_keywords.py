@@ -123,3 +123,38 @@ def test_keyword_index_and_reports(spark, odd_dir):
     got = {r.tag: (list(r.keywords), r.n_keywords) for r in jobs.keywords_by_tag(spark, odd_dir).collect()}
     assert got == {t: (sorted(ks), len(ks)) for t, ks in by_tag.items()}
     assert {r.tag for r in jobs.distinct_tags(spark, odd_dir).collect()} == set(by_tag)
+
+
+def test_keyword_first_seen(spark, odd_dir, matched):
+    per_day = collections.Counter()
+    for d, m in zip(matched["date"], matched["match"]):
+        day = brute.parse_day(d)
+        if day is not None:
+            for k in m:
+                per_day[(k, day)] += 1
+    expect = {}
+    for k in {k for k, _ in per_day}:
+        days = sorted((d, n) for (kk, d), n in per_day.items() if kk == k)
+        peak = min(days, key=lambda dn: (-dn[1], dn[0]))
+        expect[k] = (days[0][0], days[-1][0], peak[0], peak[1], sum(n for _, n in days), len(days))
+    got = {r.keyword: (r.first_day, r.last_day, r.peak_day, r.peak_occurrences, r.occurrences, r.active_days)
+           for r in jobs.keyword_first_seen(spark, odd_dir).collect()}
+    assert got == expect
+
+
+def test_flagged_hashtags(spark, odd_dir, matched):
+    import regex
+    df = pd.read_parquet(f"{odd_dir}/posts.parquet").astype(object)
+    df = df.where(pd.notna(df), None)
+    canon = _canon(spark, odd_dir)
+    posts, flagged = collections.Counter(), collections.Counter()
+    for tags, text in zip(df["hashtags"], df["text"]):
+        if tags is None:
+            continue
+        hit = bool(brute.match_keywords(text, canon)) if text is not None else False
+        for t in set(regex.findall(r"[\p{L}\p{N}_]+", tags.lower())):
+            posts[t] += 1
+            flagged[t] += hit
+    got = {r.hashtag: (r.posts, r.flagged) for r in jobs.flagged_hashtags(spark, odd_dir).collect()}
+    assert got == {t: (posts[t], flagged[t]) for t in posts}
+    assert jobs.flagged_hashtags(spark, odd_dir).filter("flagged > 0").count() > 0
