@@ -65,7 +65,7 @@ def parse_annotated(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     head = parts.getItem(0)
     flag = F.upper(F.element_at(parts, -1))
     pos = F.substring_index(head, "_", -1)
-    term = F.regexp_extract(head, r"^(.*)_[^_]*$", 1)
+    term = F.regexp_extract(head, r"(?s)^(.*)_[^_]*$", 1)
     valid = (
         (F.size(parts) == 2)
         & head.contains("_")
@@ -91,6 +91,70 @@ def lexicon_abusive_terms(annotated: DataFrame) -> DataFrame:
     return annotated.filter("abusive").select("position", "term")
 
 
+# The Unicode White_Space characters, as an RE2 class for the SQL statements below.
+_SQL_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SQL_STRIP = f"regexp_replace(line, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+# SQL statements of the lexicon queries over the ``lexicon_lines`` and
+# ``annotated_terms`` tables.
+SCAN_LEXICON_SQL = f"""
+SELECT lexicon, position, {_SQL_STRIP} AS term
+FROM lexicon_lines
+"""
+
+_CORE_TERMS_SQL = f"""
+WITH terms AS (
+    SELECT position, {_SQL_STRIP} AS term
+    FROM lexicon_lines
+    WHERE lexicon = 'core'
+)
+"""
+
+LEXICON_CANONICAL_SQL = _CORE_TERMS_SQL + """
+SELECT lower(term) AS term_key,
+       arg_max(term, position) AS term,
+       min(position) AS first_position,
+       max(position) AS last_position,
+       count(*) AS n_lines
+FROM terms
+WHERE term <> ''
+GROUP BY lower(term)
+"""
+
+LEXICON_ALPHA_TERMS_SQL = _CORE_TERMS_SQL + """
+SELECT position, term
+FROM terms
+WHERE regexp_matches(term, '^[A-Za-z]')
+"""
+
+SCAN_ANNOTATED_LEXICON_SQL = f"""
+WITH split_lines AS (
+    SELECT position, str_split({_SQL_STRIP}, chr(9)) AS parts
+    FROM annotated_terms
+), parsed AS (
+    SELECT position,
+           parts[1] AS head,
+           regexp_extract(parts[1], '(?s)^(.*)_[^_]*$', 1) AS term,
+           regexp_extract(parts[1], '_([^_]*)$', 1) AS pos,
+           upper(parts[2]) AS flag
+    FROM split_lines
+    WHERE len(parts) = 2
+)
+SELECT position, term, pos, flag = 'TRUE' AS abusive
+FROM parsed
+WHERE contains(head, '_')
+  AND pos IN ('noun', 'verb', 'adj')
+  AND term <> ''
+  AND flag IN ('TRUE', 'FALSE')
+"""
+
+LEXICON_ABUSIVE_TERMS_SQL = f"""
+SELECT position, term
+FROM ({SCAN_ANNOTATED_LEXICON_SQL}) AS annotated
+WHERE abusive
+"""
+
+
 def _combine(sequence: DataFrame, extra_cols: list[str]) -> DataFrame:
     """Case-fold an ordered sequence ``(seq, term, ...)`` into ranked terms.
 

@@ -12,12 +12,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a local test
-    session, a fresh local folder is made and registered.
+    checkpoint directory).  Only a local-mode session without either, such
+    as a test session, gets a fresh local folder; on a cluster a folder on
+    one machine is not visible to the executors, so the setting is required.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="lexiscope-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir()

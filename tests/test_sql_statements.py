@@ -7,6 +7,7 @@ import datetime as dt
 import duckdb
 import pytest
 
+from lexiscope.operators import lexicon as L
 from lexiscope.operators import posts as P
 from lexiscope.operators import stores as S
 from lexiscope.operators import trends as T
@@ -19,8 +20,15 @@ CASES = [
     ("current_trend_store", S.CURRENT_TREND_STORE_SQL),
     ("posts_dedup", P.POSTS_DEDUP_SQL),
     ("limit_posts", P.LIMIT_POSTS_SQL),
+    ("scan_lexicon", L.SCAN_LEXICON_SQL),
+    ("lexicon_canonical", L.LEXICON_CANONICAL_SQL),
+    ("lexicon_alpha_terms", L.LEXICON_ALPHA_TERMS_SQL),
+    ("scan_annotated_lexicon", L.SCAN_ANNOTATED_LEXICON_SQL),
+    ("lexicon_abusive_terms", L.LEXICON_ABUSIVE_TERMS_SQL),
 ]
 
+TABLES = ("posts", "trend_store", "lexicon_lines", "annotated_terms")
+
 
 def _plain(row):
     """Time zone-aware times as naive UTC, the session's time zone in these tests."""
@@ -37,7 +45,7 @@ def _order(row):
 def test_query_equals_sql(spark, data_root, folder, name, sql):
     tables_dir = f"{data_root}/{folder}"
     con = duckdb.connect()
-    for t in ("posts", "trend_store"):
+    for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     expect = sorted((_plain(r) for r in con.execute(sql).fetchall()), key=_order)
     df = getattr(jobs, name)(spark, tables_dir)
