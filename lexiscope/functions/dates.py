@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexiscope.functions.text import strip_ws
+from lexiscope.functions.text import sql_strip, strip_ws
 
 # Accepted spellings of a post day, after outer white space is removed.
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})$"
@@ -40,6 +40,22 @@ def parse_day(col: Column | str) -> Column:
     )
 
 
+def parse_day_sql(expr: str) -> str:
+    """SQL text of :func:`parse_day` applied to the SQL expression ``expr``."""
+    s = sql_strip(expr)
+    forms = [
+        (r"^\d{4}-\d{2}-\d{2}$", "%Y-%m-%d"),
+        (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "%Y-%m-%d %H:%M:%S"),
+        (r"^\d{1,2}/\d{1,2}/\d{4}$", "%m/%d/%Y"),
+        (r"^\d{1,2}-\d{1,2}-\d{4}$", "%m-%d-%Y"),
+    ]
+    arms = " ".join(
+        f"WHEN regexp_matches({s}, '{pat}') THEN CAST(try_strptime({s}, '{fmt}') AS DATE)"
+        for pat, fmt in forms
+    )
+    return f"CASE {arms} END"
+
+
 # Creation time with a UTC offset: yyyy-MM-dd HH:mm:ss followed by +hhmm / -hhmm.
 _OFFSET_TIME = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})[+-]\d{4}$"
 # Twitter's classic spelling: EEE MMM dd HH:mm:ss +hhmm yyyy.

@@ -28,3 +28,13 @@ def null_if_blank(col: Column | str) -> Column:
     """Strip outer white space; an empty result becomes NULL."""
     s = strip_ws(col)
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
+
+
+# The Unicode White_Space characters as an RE2 class, for SQL statements that
+# state the same stripping as strip_ws.
+SQL_WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def sql_strip(expr: str) -> str:
+    """SQL text removing outer Unicode white space from ``expr``."""
+    return f"regexp_replace({expr}, '^{SQL_WS_CLASS}+|{SQL_WS_CLASS}+$', '', 'g')"

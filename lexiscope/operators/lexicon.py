@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscope.functions.text import ASCII_WORD, strip_ws
+from lexiscope.functions.text import ASCII_WORD, sql_strip, strip_ws
 
 ANNOTATED_POS = ("noun", "verb", "adj")
 
@@ -91,9 +91,7 @@ def lexicon_abusive_terms(annotated: DataFrame) -> DataFrame:
     return annotated.filter("abusive").select("position", "term")
 
 
-# The Unicode White_Space characters, as an RE2 class for the SQL statements below.
-_SQL_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_SQL_STRIP = f"regexp_replace(line, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+_SQL_STRIP = sql_strip("line")
 
 # SQL statements of the lexicon queries over the ``lexicon_lines`` and
 # ``annotated_terms`` tables.

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscope.functions.dates import archive_day, parse_day
+from lexiscope.functions.dates import archive_day, parse_day, parse_day_sql
 from lexiscope.functions.posts import POST_COLUMNS, digits_number, label_class
 from lexiscope.functions.text import null_if_blank, strip_ws
 
@@ -51,6 +51,19 @@ def posts_in_date_range(posts: DataFrame, start: dt.date = RANGE_START,
     return with_day(posts).filter(in_range("day", start, end))
 
 
+PARSE_POST_DATES_SQL = f"""
+-- One row per distinct raw date (NULL included) with its parsed day and posts.
+SELECT raw_date, {parse_day_sql("raw_date")} AS day, n_posts
+FROM (SELECT date AS raw_date, COUNT(*) AS n_posts FROM posts GROUP BY date) AS dates
+"""
+
+POSTS_IN_DATE_RANGE_SQL = f"""
+-- Posts whose parsed day lies from {RANGE_START} to {RANGE_END}, with the day added.
+SELECT * FROM (SELECT *, {parse_day_sql("date")} AS day FROM posts) AS dated
+WHERE day BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'
+"""
+
+
 POSTS_DEDUP_SQL = """
 -- One row per id: greatest file_name, then the smallest other columns, NULL first.
 SELECT id, userid, username, text, hashtags, date, retweet_count, label, file_name FROM (

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscope.functions.dates import parse_day
+from lexiscope.functions.dates import parse_day, parse_day_sql
 from lexiscope.functions.posts import resolve_user
 from lexiscope.functions.text import strip_ws
 from lexiscope.operators.posts import RANGE_END, RANGE_START, in_range
@@ -108,6 +108,23 @@ def user_daily_counts(posts: DataFrame) -> DataFrame:
     )
 
 
+USER_TOTALS_SQL = f"""
+-- Each user's posts on parsed days from {RANGE_START} to {RANGE_END}.
+SELECT username, SUM(count) AS count
+FROM ({USER_DAILY_COUNTS_SQL}) AS user_days
+WHERE {parse_day_sql("date")} BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'
+GROUP BY username
+"""
+
+TOP_USERS_SQL = f"""
+-- The 50 users with the largest totals, ties by username.
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY count DESC, username) AS INTEGER) AS rank, username, count
+FROM ({USER_TOTALS_SQL}) AS totals
+ORDER BY count DESC, username
+LIMIT 50
+"""
+
+
 def daily_trend(posts: DataFrame, start: dt.date = RANGE_START, end: dt.date = RANGE_END) -> DataFrame:
     """``(date, overallcount, hatecount)`` per day in the range that has posts."""
     return (

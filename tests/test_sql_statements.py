@@ -20,6 +20,10 @@ CASES = [
     ("current_trend_store", S.CURRENT_TREND_STORE_SQL),
     ("posts_dedup", P.POSTS_DEDUP_SQL),
     ("limit_posts", P.LIMIT_POSTS_SQL),
+    ("parse_post_dates", P.PARSE_POST_DATES_SQL),
+    ("posts_in_date_range", P.POSTS_IN_DATE_RANGE_SQL),
+    ("user_totals", T.USER_TOTALS_SQL),
+    ("top_users", T.TOP_USERS_SQL),
     ("scan_lexicon", L.SCAN_LEXICON_SQL),
     ("lexicon_canonical", L.LEXICON_CANONICAL_SQL),
     ("lexicon_alpha_terms", L.LEXICON_ALPHA_TERMS_SQL),
