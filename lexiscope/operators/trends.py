@@ -216,8 +216,10 @@ def daily_counts_last_file_wins(posts: DataFrame) -> DataFrame:
     """Daily tables as a file-by-file job leaves them: the last file with a date wins.
 
     Per (file, raw date) counts are computed in one pass over all files; the
-    value of the greatest file_name is kept per (series, date).
+    value of the greatest file_name is kept per (series, date); a NULL file
+    name sorts first, as in an ascending file order.
     """
+    file_order = F.struct(F.col("file_name").isNotNull(), F.col("file_name"))
     per_file = (
         posts.filter(F.col("date").isNotNull())
         .groupBy("file_name", "date")
@@ -231,7 +233,7 @@ def daily_counts_last_file_wins(posts: DataFrame) -> DataFrame:
         per_file.select("file_name", "date", series.alias("s"))
         .filter(F.col("s.count") > 0)
         .groupBy(F.col("s.series").alias("series"), "date")
-        .agg(F.max_by(F.struct(F.col("s.count").alias("count"), F.col("file_name")), F.col("file_name")).alias("v"))
+        .agg(F.max_by(F.struct(F.col("s.count").alias("count"), F.col("file_name")), file_order).alias("v"))
         .select("series", "date", "v.count", "v.file_name")
     )
 

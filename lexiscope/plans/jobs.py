@@ -392,7 +392,7 @@ def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_file = spark.read.parquet(staged)
     names = [r.file_name for r in by_file.select("file_name").distinct().orderBy("file_name").collect()]
     for name in names:
-        (by_file.filter(F.col("file_name") == name).select(*tables.POSTS_COLUMNS)
+        (by_file.filter(F.col("file_name").eqNullSafe(name)).select(*tables.POSTS_COLUMNS)
          .write.mode("append").parquet(f"{out}/table"))
     return spark.read.parquet(f"{out}/table")
 

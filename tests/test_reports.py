@@ -153,6 +153,22 @@ def test_last_file_wins(spark, odd_dir, frame):
     assert got == expect
 
 
+def test_last_file_wins_with_a_null_file_name(spark):
+    # Rows made up for the test: a date seen under a NULL file name only, and
+    # one seen under both a NULL and a named file.
+    rows = [(None, "2016-06-01", True), (None, "2016-06-02", False),
+            ("crawl001/a.tsv", "2016-06-02", True), ("crawl001/a.tsv", "2016-06-02", False)]
+    posts = spark.createDataFrame(rows, "file_name string, date string, flagged boolean")
+    got = {(r.series, r.date): (r["count"], r.file_name)
+           for r in T.daily_counts_last_file_wins(posts).collect()}
+    assert got == {
+        ("overalldailytrend", "2016-06-01"): (1, None),
+        ("dailytrend", "2016-06-01"): (1, None),
+        ("overalldailytrend", "2016-06-02"): (2, "crawl001/a.tsv"),
+        ("dailytrend", "2016-06-02"): (1, "crawl001/a.tsv"),
+    }
+
+
 def test_limit_posts_is_repeatable(spark, odd_dir):
     posts = tables.posts(spark, odd_dir)
     a = P.limit_posts(posts, 100).collect()
