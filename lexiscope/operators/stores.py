@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiscope.functions.dates import parse_day
+from lexiscope.functions.dates import parse_day, parse_day_sql
 from lexiscope.operators.posts import RANGE_END, RANGE_START, in_range
 from lexiscope.operators.trends import top_n
 
@@ -90,3 +90,40 @@ def top_users_report(user_day_store: DataFrame, n: int = 50, start: dt.date = RA
     )
     totals = cur.groupBy("username").agg(F.sum("count").alias("total"))
     return top_n(totals, "total", n).orderBy("rank")
+
+
+DAILY_TREND_REPORT_SQL = f"""
+-- Current daily counts parsed to days in the range; overall beside flagged per day.
+WITH dated AS (
+  SELECT series, count, {parse_day_sql("date")} AS day
+  FROM ({CURRENT_TREND_STORE_SQL}) AS cur
+)
+SELECT day AS date,
+       CAST(SUM(count) FILTER (WHERE series = 'overalldailytrend') AS BIGINT) AS overallcount,
+       CAST(COALESCE(SUM(count) FILTER (WHERE series = 'dailytrend'), 0) AS BIGINT) AS hatecount
+FROM dated
+WHERE day BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'
+GROUP BY day
+HAVING SUM(count) FILTER (WHERE series = 'overalldailytrend') IS NOT NULL
+ORDER BY date
+"""
+
+TOP_USERS_REPORT_SQL = f"""
+-- Current user-day counts on days in the range, summed per user; the 50 largest.
+WITH cur AS (
+  SELECT username, date, count FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY username, date
+                                 ORDER BY written_at DESC, run_id DESC, count DESC) AS rn
+    FROM user_day_store)
+  WHERE rn = 1
+), totals AS (
+  SELECT username, SUM(count) AS total
+  FROM cur
+  WHERE {parse_day_sql("date")} BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'
+  GROUP BY username
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC, username) AS INTEGER) AS rank, username, total
+FROM totals
+ORDER BY total DESC, username
+LIMIT 50
+"""
