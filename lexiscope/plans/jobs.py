@@ -41,18 +41,22 @@ def scan_annotated_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The core terms folded by case: one row per lower-cased term, spelled as its last line."""
     return L.lexicon_canonical(tables.core_lexicon(spark, tables_dir))
 
 
 def lexicon_alpha_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core terms starting with an ASCII letter, the only ones the case-sensitive matcher takes."""
     return L.lexicon_alpha_terms(tables.core_lexicon(spark, tables_dir))
 
 
 def lexicon_abusive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words marked abusive in the annotated list, as a plain lexicon in list order."""
     return tables.abusive_lexicon(spark, tables_dir)
 
 
 def lexicon_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core and annex lists merged, core first, one ranked row per term ignoring case."""
     return L.lexicon_union(tables.table(spark, tables_dir, "lexicon_lines"))
 
 
@@ -68,6 +72,10 @@ def lexicon_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nested_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of core terms where one is made of whole words of the other.
+
+    Such pairs are where the longest-match rule decides which term is reported.
+    """
     return L.nested_terms(L.lexicon_canonical(tables.core_lexicon(spark, tables_dir)))
 
 
@@ -83,6 +91,7 @@ def unmatched_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every core term in each post: whole words, case ignored, longest first, in the lexicon's spelling."""
     return M.match_keywords(tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
 
 
@@ -96,11 +105,13 @@ def match_keywords_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_case_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-word matches with case kept, the first listed term winning, as written in the post."""
     alpha = L.lexicon_alpha_terms(tables.core_lexicon(spark, tables_dir))
     return M.match_case_sensitive(tables.posts(spark, tables_dir), alpha).select("id", "text", "match", "n_matches")
 
 
 def match_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first white-space-delimited core term in each lower-cased post, or an empty string."""
     return M.match_first(tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir)).select(
         "id", "text", "matched")
 
@@ -112,14 +123,17 @@ def _flagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_post_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw date with its leniently parsed day and number of posts."""
     return P.parse_post_dates(tables.posts(spark, tables_dir))
 
 
 def posts_in_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose parsed day lies in the report range, with the day added."""
     return P.posts_in_date_range(tables.posts(spark, tables_dir))
 
 
 def posts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per post id, the copy from the latest crawl file."""
     return P.posts_dedup(tables.posts(spark, tables_dir))
 
 
@@ -133,14 +147,17 @@ def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def limit_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable trial sample: the first 50,000 posts by id."""
     return P.limit_posts(tables.posts(spark, tables_dir), 50_000)
 
 
 def normalize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived tweets mapped into the common post columns."""
     return P.normalize_archive(tables.table(spark, tables_dir, "archive_tweets"))
 
 
 def month_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year and month of each archived creation time, in its own UTC offset."""
     archive = tables.table(spark, tables_dir, "archive_tweets")
     return (archive.groupBy("created_at").agg(F.count(F.lit(1)).alias("n_rows"))
             .select("created_at", month_in_offset("created_at").alias("month"), "n_rows"))
@@ -158,62 +175,77 @@ def ingest_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and flagged posts per parsed day in the report range, straight from the posts."""
     return T.daily_trend(_flagged_posts(spark, tables_dir))
 
 
 def daily_flagged_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged posts per raw date value (the stored daily trend table)."""
     return T.daily_flagged_counts(_flagged_posts(spark, tables_dir))
 
 
 def daily_overall_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All posts per raw date value (the stored overall daily table)."""
     return T.daily_overall_counts(tables.posts(spark, tables_dir))
 
 
 def daily_counts_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per raw date value with a grand-total row."""
     return T.daily_counts_cube(tables.posts(spark, tables_dir))
 
 
 def user_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All posts per user and raw date value (the stored user-day table)."""
     return T.user_daily_counts(tables.posts(spark, tables_dir))
 
 
 def user_daily_flagged_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged posts per user and raw date value."""
     return T.user_daily_counts(_flagged_posts(spark, tables_dir).filter("flagged"))
 
 
 def user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's posts on parsed days in the report range."""
     return T.dated_user_totals(T.user_daily_counts(tables.posts(spark, tables_dir)))
 
 
 def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 users with most posts in the report range."""
     return T.top_n(user_totals(spark, tables_dir), "count", 50)
 
 
 def top_flagged_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 users with most flagged posts in the report range."""
     return T.top_n(T.dated_user_totals(user_daily_flagged_counts(spark, tables_dir)), "count", 50)
 
 
 def daily_counts_last_file_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily tables as a file-by-file run leaves them: a later file's count replaces an earlier one."""
     return T.daily_counts_last_file_wins(_flagged_posts(spark, tables_dir))
 
 
 def user_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, flagged posts and flagged share per user."""
     return T.user_flag_rate(_flagged_posts(spark, tables_dir))
 
 
 def rolling_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and flagged posts over the seven days ending at each day of the report range."""
     return T.rolling_weekly_trend(_flagged_posts(spark, tables_dir))
 
 
 def daily_flagged_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged posts and the retweets they drew per day of the report range."""
     return T.daily_flagged_reach(_flagged_posts(spark, tables_dir))
 
 
 def flagged_last_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and flagged posts in the seven days ending at the latest day."""
     return T.flagged_last_week(_flagged_posts(spark, tables_dir))
 
 
 def trend_last_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts over the last month, the last six months and all time."""
     return T.trend_last_months(_flagged_posts(spark, tables_dir))
 
 
@@ -229,6 +261,7 @@ def monthly_trend_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled posts per annotator label and lexicon flag."""
     flagged = _flagged_posts(spark, tables_dir).filter(F.col("text").isNotNull())
     return (
         flagged.withColumn("label", label_class("label"))
@@ -239,6 +272,7 @@ def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_label_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword, the share of labelled posts carrying it that are labelled hateful or offensive."""
     posts = tables.posts(spark, tables_dir).withColumn("label", label_class("label")).filter(
         F.col("label").isNotNull())
     matched = M.match_keywords(posts, tables.core_lexicon(spark, tables_dir))
@@ -269,10 +303,12 @@ def _matched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and distinct posts per keyword."""
     return K.keyword_frequency(_matched_posts(spark, tables_dir))
 
 
 def keyword_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and distinct posts per keyword and parsed day."""
     return K.keyword_daily_counts(P.with_day(_matched_posts(spark, tables_dir)))
 
 
@@ -287,10 +323,12 @@ def flagged_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of keywords found in the same post, with the posts carrying both."""
     return K.keyword_cooccurrence(_matched_posts(spark, tables_dir))
 
 
 def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most frequent keywords with their counts."""
     return K.approx_top_keywords(_matched_posts(spark, tables_dir), 20)
 
 
@@ -314,22 +352,27 @@ def _keyword_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence time of each keyword in the archived tweets, sorted, with its tag."""
     return K.keyword_index(_keyword_occurrences(spark, tables_dir))
 
 
 def distinct_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tags present in the keyword index."""
     return K.distinct_tags(_keyword_occurrences(spark, tables_dir))
 
 
 def keywords_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag's sorted keywords from the keyword index."""
     return K.keywords_by_tag(_keyword_occurrences(spark, tables_dir))
 
 
 def keyword_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per keyword and local month of its archived creation times."""
     return K.keyword_monthly_counts(_keyword_occurrences(spark, tables_dir)).orderBy("keyword", "month")
 
 
 def keyword_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The occurrence months of the most frequent keyword of a tag, repeats kept."""
     return K.keyword_dates(_keyword_occurrences(spark, tables_dir), "hate").orderBy("month")
 
 
@@ -354,14 +397,17 @@ def keyword_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_trend_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily table's current state: the latest write of each key."""
     return S.current_trend_store(tables.table(spark, tables_dir, "trend_store"))
 
 
 def daily_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's daily trend from the stored tables, ascending by day."""
     return S.daily_trend_report(tables.table(spark, tables_dir, "trend_store"))
 
 
 def top_users_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's top 50 users from the stored user-day table."""
     return S.top_users_report(tables.table(spark, tables_dir, "user_day_store"))
 
 
@@ -409,12 +455,14 @@ def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of a batch run: input, posts with text, flagged posts and each count table."""
     from lexiscope.plans.batch import run_counts as counts
 
     return counts(tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
 
 
 def batch_moderation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job: match all posts and store flagged posts and the three count tables."""
     from lexiscope.plans.batch import moderate
 
     out = new_output_dir(spark, "moderation")

@@ -25,12 +25,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_parse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post lines parsed as they arrive; header and malformed lines are set aside."""
     out = new_output_dir(spark, "parsed-lines")
     J.run_to_end(J.parse_stream(_lines(spark, tables_dir), out, f"{out}/_checkpoint"))
     return J.read_appended(spark, f"{out}/valid", _VALID)
 
 
 def stream_flagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged posts appended to a stored table as lines arrive."""
     out = new_output_dir(spark, "flagged-lines")
     lex = tables.core_lexicon(spark, tables_dir)
     J.run_to_end(J.flagged_stream(_lines(spark, tables_dir), lex, out, f"{out}/_checkpoint"))
@@ -38,6 +40,7 @@ def stream_flagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily overall and flagged counts kept current over the line stream."""
     out = new_output_dir(spark, "stream-daily-trend")
     counts = J.daily_trend_counts(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "daily_trend"))
@@ -45,6 +48,7 @@ def stream_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword occurrences kept current over the line stream."""
     out = new_output_dir(spark, "stream-keywords")
     counts = J.keyword_counts(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "keyword_counts"))
@@ -52,6 +56,7 @@ def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_user_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per user and raw date kept current over the line stream."""
     out = new_output_dir(spark, "stream-user-days")
     counts = J.user_date_counts(_lines(spark, tables_dir))
     J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "user_daily_counts"))
@@ -59,6 +64,7 @@ def stream_user_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_windowed_daily_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's flagged count, emitted once late lines can no longer change it."""
     out = new_output_dir(spark, "stream-final-days")
     counts = J.windowed_daily_flagged(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.emit_final(counts, f"{out}/days", f"{out}/_checkpoint", "final_days"))
@@ -66,4 +72,5 @@ def stream_windowed_daily_flagged(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def late_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day of the line stream: valid, late and undated lines."""
     return J.late_lines_report(tables.table(spark, tables_dir, "post_lines"))
