@@ -269,3 +269,26 @@ def user_flag_rate(posts: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("posts"), _flag_count().alias("flagged"))
         .withColumn("rate", F.col("flagged") / F.col("posts"))
     )
+
+
+def user_weekly_flag_rate(posts: DataFrame) -> DataFrame:
+    """Posts, flagged posts and flagged share per resolved user and ISO week.
+
+    ``week`` is the Monday that starts the ISO week of the post's parsed day;
+    posts without a user or a parsable day are left out.  Counts are first
+    combined per user and raw date string (map-side), so a user holding a
+    large share of all posts adds one small row per date, not one per post.
+    """
+    per_date = (
+        posts.withColumn("username", resolve_user())
+        .filter(F.col("username").isNotNull() & F.col("date").isNotNull())
+        .groupBy("username", "date")
+        .agg(F.count(F.lit(1)).alias("posts"), _flag_count().alias("flagged"))
+    )
+    return (
+        per_date.withColumn("day", parse_day("date"))
+        .filter(held(F.col("day").isNotNull(), "posts"))
+        .groupBy("username", F.date_trunc("week", F.col("day")).cast("date").alias("week"))
+        .agg(F.sum("posts").alias("posts"), F.sum("flagged").alias("flagged"))
+        .withColumn("rate", F.col("flagged") / F.col("posts"))
+    )

@@ -229,6 +229,11 @@ def user_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.user_flag_rate(_flagged_posts(spark, tables_dir))
 
 
+def user_weekly_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, flagged posts and flagged share per user and ISO week (starting Monday)."""
+    return T.user_weekly_flag_rate(_flagged_posts(spark, tables_dir))
+
+
 def rolling_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and flagged posts over the seven days ending at each day of the report range."""
     return T.rolling_weekly_trend(_flagged_posts(spark, tables_dir))

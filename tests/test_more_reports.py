@@ -159,6 +159,19 @@ def test_user_flag_rate_and_flagged_rankings(spark, odd_dir, posts):
     assert got == [(i + 1, u, c) for i, (u, c) in enumerate(ranked)]
 
 
+def test_user_weekly_flag_rate(spark, odd_dir, posts):
+    expect = {}
+    for r in posts.itertuples():
+        if r.user is None or r.day is None:
+            continue
+        key = (r.user, r.day - dt.timedelta(days=r.day.weekday()))
+        n, f = expect.get(key, (0, 0))
+        expect[key] = (n + 1, f + bool(r.flagged))
+    got = {(r.username, r.week): (r.posts, r.flagged, r.rate)
+           for r in jobs.user_weekly_flag_rate(spark, odd_dir).collect()}
+    assert got == {k: (n, f, f / n) for k, (n, f) in expect.items()}
+
+
 def test_daily_flagged_reach(spark, odd_dir, posts):
     expect = {}
     for r in posts.itertuples():
