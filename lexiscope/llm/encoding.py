@@ -122,14 +122,19 @@ class TextEncoder:
         if not (self.spaced or self.dropped):
             return self.pack(self.library_ids(text))
         try:
-            return self.joined(text.split(" "))
+            first, *rest = text.split(" ")
+            return self.joined(first, map(self.led.__getitem__, rest))
         except UnsafeCut:
-            return self.joined(INNER_SPACE.split(text))
+            first, *rest = INNER_SPACE.split(text)
+            return self.joined(first, map(self.careful, rest))
 
-    def joined(self, segments: list[str]):
-        first = self.bare[segments[0]] if segments[0] else self.zero
-        rest = map(self.led.__getitem__, segments[1:])
-        return first + b"".join(rest) if isinstance(first, bytes) else first + sum(rest)
+    def careful(self, segment: str):
+        """A segment after a safe cut, which may hold white space at the end of the text."""
+        return self.pack(self.library_ids(" " + segment)) if segment[-1].isspace() else self.led[segment]
+
+    def joined(self, first: str, rest: Iterator):
+        packed = self.bare[first] if first else self.zero
+        return packed + b"".join(rest) if isinstance(packed, bytes) else packed + sum(rest)
 
 
 def ids_to_bytes(ids: list[int]) -> bytes:
