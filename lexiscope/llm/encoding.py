@@ -18,9 +18,11 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-MAX_CACHED = 700_000
+MAX_CACHED = 1_000_000
 MAX_CACHED_LENGTH = 64
 ROWS_AT_ONCE = 256
+# After a letter, a run of these is a pre-token of its own.
+CLOSING_MARKS = ".,!?;:$%&*#"
 
 # Spaces between two visible characters: the places where a text may be cut.
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -63,12 +65,17 @@ class Segments(dict):
 
     def __missing__(self, segment: str):
         encoder = self.encoder
-        word = segment.rstrip(".,")
+        word = segment.rstrip(CLOSING_MARKS)
         if encoder.spaced and self.lead and (not segment or segment[0].isspace() or segment[-1].isspace()):
             raise UnsafeCut
+        line, _, following = segment.partition("\n")
         if word != segment and is_latin_word(word):
             packed = self[word] + encoder.bare[segment[len(word):]]
-        elif is_latin_word(segment):
+        elif line and following and not line[-1].isspace() and not following[0].isspace():
+            packed = self[line] + encoder.bare["\n"] + encoder.bare[following]
+        elif encoder.dropped and segment != segment.lower() and is_latin_word(segment.lower()):
+            packed = self[segment.lower()]
+        elif is_latin_word(segment) and (not encoder.dropped or segment == segment.lower()):
             packed = encoder.pack(encoder.word_ids(self.lead + segment))
         else:
             packed = encoder.pack(encoder.library_ids(self.lead + segment))
@@ -109,10 +116,6 @@ class TextEncoder:
 
     def word_ids(self, word: str) -> list[int]:
         """One Latin word, which is a single pre-token, straight through the library's merges."""
-        if self.dropped:
-            word = word.lower()
-            if not is_latin_word(word):
-                return self.library_ids(word)
         seen = word.encode().decode("latin-1").translate(self.letters)
         return [token.id for token in self.tokenizer.model.tokenize(seen)]
 
