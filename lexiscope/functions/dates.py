@@ -57,9 +57,9 @@ def parse_day_sql(expr: str) -> str:
 
 
 # Creation time with a UTC offset: yyyy-MM-dd HH:mm:ss followed by +hhmm / -hhmm.
-_OFFSET_TIME = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})[+-]\d{4}$"
+_OFFSET_TIME = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})[+-]\d{4}\z"
 # Twitter's classic spelling: EEE MMM dd HH:mm:ss +hhmm yyyy.
-_CLASSIC = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) \d{2}:\d{2}:\d{2} [+-]\d{4} (\d{4})$"
+_CLASSIC = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-]\d{4} (\d{4})\z"
 
 
 def _local_wall_time(col: Column) -> Column:
@@ -90,7 +90,7 @@ def archive_day(col: Column | str) -> Column:
     )
     return (
         F.when(offset_ok, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
-        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
         .when(c.rlike(_CLASSIC), classic)
     )
 

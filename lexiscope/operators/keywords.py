@@ -166,10 +166,10 @@ def keyword_first_seen(daily: DataFrame) -> DataFrame:
 def post_hashtags(hashtags: Column) -> Column:
     """Distinct lower-cased tags of a raw hashtags field, whatever its layout.
 
-    Tags are runs of Unicode letters, digits and underscore, with or without
+    Tags are runs of Unicode letters, their marks, digits and underscore, with or without
     a leading '#', so ``#a #b`` and a bracketed quoted list give the same tags.
     """
-    tags = F.regexp_extract_all(F.lower(hashtags), F.lit(r"([\p{L}\p{N}_]+)"), 1)
+    tags = F.regexp_extract_all(F.lower(hashtags), F.lit(r"([\p{L}\p{M}\p{N}_]+)"), 1)
     return F.array_distinct(tags)
 
 

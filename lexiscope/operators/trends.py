@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.dates import parse_day, parse_day_sql
-from lexiscope.functions.posts import resolve_user
-from lexiscope.functions.text import strip_ws
+from lexiscope.functions.posts import digits_number, resolve_user
 from lexiscope.operators.posts import RANGE_END, RANGE_START, in_range
 
 
@@ -159,9 +158,11 @@ def rolling_weekly_trend(posts: DataFrame, start: dt.date = RANGE_START,
 
 def daily_flagged_reach(posts: DataFrame, start: dt.date = RANGE_START,
                         end: dt.date = RANGE_END) -> DataFrame:
-    """Flagged posts per day in the range and the retweets they drew."""
-    rt = strip_ws("retweet_count")
-    number = F.when(rt.rlike("^[0-9]+$"), rt.try_cast("decimal(38,0)"))
+    """Flagged posts per day in the range and the retweets they drew.
+
+    A retweet count that is no whole number, or too large for one, adds nothing.
+    """
+    number = digits_number("retweet_count").cast("decimal(38,0)")
     by_raw = (
         posts.filter("flagged")
         .filter(F.col("date").isNotNull())
@@ -174,7 +175,7 @@ def daily_flagged_reach(posts: DataFrame, start: dt.date = RANGE_START,
         .filter(held(in_range("day", start, end), "flagged"))
         .groupBy(F.col("day").alias("date"))
         .agg(F.sum("flagged").alias("flagged"),
-             F.coalesce(F.sum("retweets"), F.lit(0)).cast("bigint").alias("retweets"),
+             F.coalesce(F.sum("retweets"), F.lit(0)).try_cast("bigint").alias("retweets"),
              F.sum("counted_rows").alias("counted_rows"))
     )
 

@@ -440,7 +440,8 @@ def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "appended-posts")
     staged = f"{out}/_staged"
     posts.write.mode("overwrite").partitionBy("file_name").parquet(staged)
-    by_file = spark.read.parquet(staged)
+    # With the declared schema a name such as 007 stays text.
+    by_file = spark.read.schema(posts.schema).parquet(staged)
     names = [r.file_name for r in by_file.select("file_name").distinct().orderBy("file_name").collect()]
     for name in names:
         (by_file.filter(F.col("file_name").eqNullSafe(name)).select(*tables.POSTS_COLUMNS)

@@ -64,10 +64,15 @@ def stream_user_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_windowed_daily_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each day's flagged count, emitted once late lines can no longer change it."""
+    """Each day's flagged count, emitted once late lines can no longer change it.
+
+    Lines whose day does not fit their arrival are stored beside it, under ``aside``.
+    """
     out = new_output_dir(spark, "stream-final-days")
     counts = J.windowed_daily_flagged(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.emit_final(counts, f"{out}/days", f"{out}/_checkpoint", "final_days"))
+    aside = J.lines_set_aside(_lines(spark, tables_dir))
+    J.run_to_end(J.emit_final(aside, f"{out}/aside", f"{out}/_aside_checkpoint", "lines_set_aside"))
     return spark.read.parquet(f"{out}/days")
 
 

@@ -1,8 +1,8 @@
 """File sources and sinks: tab-separated crawl files, word-list text files, CSV exports.
 
-Crawl files are tab-separated with a header row.  They are read in one scan
-with a declared all-string schema (no inference pass over the data), with
-quoted multi-line values allowed.  The writers use the same dialect, so a
+Crawl files are tab-separated with a header row, which names their columns in
+any order.  All values are read as strings, and quoted ones may hold line
+breaks.  The writers use the same dialect, so a
 write followed by a read returns every value, except that an empty string
 comes back as NULL.
 """
@@ -15,8 +15,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lexiscope.functions.posts import POST_COLUMNS
 
-POST_SCHEMA = StructType([StructField(c, StringType()) for c in POST_COLUMNS])
-
 # One dialect for reading and writing: quotes around values holding the
 # separator, quotes or line breaks, quotes doubled inside them.
 _DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
@@ -31,7 +29,7 @@ def read_posts_tsv(spark: SparkSession, path: str | list[str], infer: bool = Fal
     reader = spark.read.options(sep="\t", header="true", **_DIALECT)
     if infer:
         return reader.option("inferSchema", "true").csv(path)
-    return reader.option("enforceSchema", "false").schema(POST_SCHEMA).csv(path)
+    return reader.csv(path).select(*POST_COLUMNS)
 
 
 def read_crawl_files(spark: SparkSession, root: str) -> DataFrame:
@@ -39,15 +37,22 @@ def read_crawl_files(spark: SparkSession, root: str) -> DataFrame:
 
     Files are laid out as one folder per crawl file (``file_name=<name>``);
     the folder value is the file of origin, so splitting a crawl file into
-    more parts changes no row.
+    more parts changes no row.  Each file's own header says which column is
+    which; files usually agree, and only then is no lookup per file needed.
     """
-    schema = StructType(POST_SCHEMA.fields + [StructField("file_name", StringType())])
-    return (
-        spark.read.options(sep="\t", header="true", basePath=root, **_DIALECT)
-        .schema(schema)
-        .csv(root)
-        .select(*POST_COLUMNS, "file_name")
-    )
+    places = [f"_c{i}" for i in range(len(POST_COLUMNS))]
+    schema = StructType([StructField(c, StringType()) for c in [*places, "file_name"]])
+    rows = (spark.read.options(sep="\t", basePath=root, **_DIALECT).schema(schema).csv(root)
+            .withColumn("path", F.col("_metadata.file_path")))
+    names = F.array(*places)
+    is_header = F.col(places[0]).isin(POST_COLUMNS) & F.array_sort(names).eqNullSafe(F.array(*map(F.lit, sorted(POST_COLUMNS))))
+    headers = rows.filter(is_header).select("path", names.alias("names")).distinct()
+    layouts = headers.select("names").distinct().limit(2).collect()
+    posts = rows.filter(~F.coalesce(is_header, F.lit(False)))
+    if len(layouts) == 1:
+        return posts.select(*(F.col(places[layouts[0].names.index(c)]).alias(c) for c in POST_COLUMNS), "file_name")
+    return posts.join(headers, "path").select(
+        *(names[F.array_position("names", F.lit(c)).cast("int") - 1].alias(c) for c in POST_COLUMNS), "file_name")
 
 
 def write_posts_tsv(df: DataFrame, path: str, by_file: bool = False, mode: str = "errorifexists") -> None:

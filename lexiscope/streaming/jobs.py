@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,9 @@ from lexiscope.functions.posts import resolve_user
 from lexiscope.operators import matching as M
 from lexiscope.streaming.lines import parse_lines
 
+# A line counts for days up to this many before the day it arrives.
+MOST_LATE_DAYS = 30
+
 
 def _batch_folder(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id}"
@@ -158,26 +161,41 @@ def user_date_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def windowed_daily_flagged(lines: DataFrame, lexicon: DataFrame, lateness: str = "32 days") -> DataFrame:
+def day_problem(most_late: int = MOST_LATE_DAYS) -> Column:
+    """Why a line's event day cannot count: ``undated``, ``ahead`` or ``late``; NULL if it can.
+
+    A day may lie ``most_late`` days before the line's arrival day, or one day after it.
+    """
+    day, arrival = parse_day("date"), utc_day("arrived_at")
+    return (F.when(day.isNull(), "undated").when(day > F.date_add(arrival, 1), "ahead")
+            .when(day < F.date_sub(arrival, most_late), "late"))
+
+
+def windowed_daily_flagged(lines: DataFrame, lexicon: DataFrame, most_late: int = MOST_LATE_DAYS) -> DataFrame:
     """Per event day, flagged and all valid lines, emitted once the day is final.
 
-    The event time is the start of the parsed day.  The watermark trails the
-    latest event day seen by ``lateness``; a day is emitted, once, when the
-    watermark passes its end, and its state is dropped.  Lines arriving after
-    that are too late to count, which keeps the state bounded.
+    Only lines whose day fits their arrival count, so one mistyped year cannot
+    move the watermark; ``lines_set_aside`` gives the others.  The watermark
+    trails the latest day by two days more than a line may be late, which means
+    that no counted line ever comes after its day was emitted.
     """
     valid = parse_lines(lines)[0]
-    flagged = M.flag_posts(valid, lexicon)
+    flagged = M.flag_posts(valid.filter(day_problem(most_late).isNull()), lexicon)
     return (
         flagged.withColumn("event_time", F.to_timestamp(parse_day("date")))
-        .filter(F.col("event_time").isNotNull())
-        .withWatermark("event_time", lateness)
+        .withWatermark("event_time", f"{most_late + 2} days")
         .groupBy("event_time")
         .agg(F.count_if("flagged").alias("flagged"), F.count(F.lit(1)).alias("lines"))
         .select(F.to_date("event_time").alias("date"), "flagged", "lines")
     )
 
 
+def lines_set_aside(lines: DataFrame, most_late: int = MOST_LATE_DAYS) -> DataFrame:
+    """The valid lines no day counts: ``line_no``, ``arrived_at``, ``date`` and the ``reason``."""
+    valid = parse_lines(lines)[0].withColumn("reason", day_problem(most_late))
+    return valid.filter(F.col("reason").isNotNull()).select("line_no", "arrived_at", "date", "reason")
+
+
 def emit_final(counts: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
     """Append finalised rows of a watermarked aggregation to Parquet files (exactly once)."""
     return (

@@ -75,3 +75,20 @@ def test_batch_run_rerun_changes_nothing(spark, small_dir, tmp_path):
     assert _sorted(spark.read.parquet(f"{out}/flagged").drop("match").collect()) == first["flagged"]
     flagged = spark.read.parquet(f"{out}/flagged")
     assert flagged.filter(F.col("inputtext").isNull() | (F.size("match") == 0)).count() == 0
+
+
+def test_columns_follow_each_files_header(spark, tmp_path):
+    values = {c: f"{c} value" for c in POST_COLUMNS}
+    for name, order in (("007", POST_COLUMNS), ("010", POST_COLUMNS[::-1])):
+        folder = tmp_path / f"file_name={name}"
+        folder.mkdir()
+        (folder / "part.csv").write_text("\t".join(order) + "\n" + "\t".join(values[c] for c in order) + "\n")
+    expected = tuple(values[c] for c in POST_COLUMNS)
+    assert _sorted(files.read_crawl_files(spark, str(tmp_path)).collect()) == [(*expected, "007"), (*expected, "010")]
+    assert [tuple(r) for r in files.read_posts_tsv(spark, str(tmp_path / "file_name=010")).select(*POST_COLUMNS).collect()] == [expected]
+
+
+def test_append_keeps_numeric_file_names(spark, tmp_path):
+    rows = [r[:-1] + (name,) for r, name in zip(ODD_ROWS, ("007", "010", "7"), strict=True)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/posts.parquet")
+    assert _sorted(jobs.sink_append(spark, str(tmp_path)).collect()) == _sorted(rows)

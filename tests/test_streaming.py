@@ -158,12 +158,34 @@ def test_windowed_days_are_final(spark, small_dir):
     from lexiscope.plans import streams
     final = {r.date: (r.flagged, r.lines) for r in streams.stream_windowed_daily_flagged(spark, small_dir).collect()}
     full = {r.date: (r.hatecount, r.overallcount) for r in streams.stream_daily_trend(spark, small_dir).collect()}
-    assert final and len(set(final)) == len(final)
-    # Every emitted day is at most as large as the full count (late lines may be dropped).
+    # All days up to 32 before the latest one are emitted; late lines may be missing from a count.
+    settled = {d for d in full if d < max(full) - dt.timedelta(days=33)}
+    assert len(final) >= 0.9 * len(settled) > 0
     for d, (f, n) in final.items():
         assert f <= full[d][0] and n <= full[d][1]
 
 
+def test_one_far_future_date_loses_no_day(spark, tmp_path):
+    # Made-up lines: one a day for a year, and one whose year is mistyped.
+    def line(number, arrival, day):
+        value = "\t".join([str(number), "1", "ann", "a clown", "", day, "0", ""])
+        return number, dt.datetime.combine(arrival, dt.time(12), dt.timezone.utc), value
+
+    days = [dt.date(2016, 1, 1) + dt.timedelta(days=i) for i in range(366)]
+    lexicon = spark.createDataFrame([("clown", 1)], "term string, position bigint")
+    for part, chunk in enumerate((days[:120], days[120:240], days[240:])):
+        rows = [line(d.toordinal(), d, d.isoformat()) for d in chunk]
+        rows += [line(1, chunk[-1], "2099-06-01"), line(2, chunk[-1], "2015-01-01")] if part == 0 else []
+        spark.createDataFrame(rows, "line_no bigint, arrived_at timestamp, value string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        stream = spark.readStream.schema("line_no bigint, arrived_at timestamp, value string").parquet(f"{tmp_path}/lines")
+        J.run_to_end(J.emit_final(J.windowed_daily_flagged(stream, lexicon), f"{tmp_path}/days", f"{tmp_path}/c1", f"days{part}"))
+        J.run_to_end(J.emit_final(J.lines_set_aside(stream), f"{tmp_path}/aside", f"{tmp_path}/c2", f"aside{part}"))
+    final = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/days").orderBy("date").collect()]
+    assert final == [(d, 1, 1) for d in days[:len(final)]] and len(final) >= 366 - 33
+    aside = {(r.line_no, r.reason) for r in spark.read.parquet(f"{tmp_path}/aside").collect()}
+    assert aside == {(1, "ahead"), (2, "late")}
+
+
 def test_late_lines_report(spark, small_dir, lines_pd):
     got = {r.arrival_day: (r.lines, r.late, r.undated)
            for r in J.late_lines_report(tables.table(spark, small_dir, "post_lines")).collect()}
