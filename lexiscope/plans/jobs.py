@@ -98,8 +98,7 @@ def match_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_keywords_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main matcher's results against the large abusive lexicon.
 
-    The trie pattern is used: at sf0.1 it took 2.7 s against 8.9 s for the
-    n-gram lookup with this lexicon, and stayed ahead at 20,000 terms.
+    The lexicon is compiled into the same trie pattern as the core list.
     """
     return M.match_keywords(tables.posts(spark, tables_dir), tables.abusive_lexicon(spark, tables_dir))
 
