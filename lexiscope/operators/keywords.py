@@ -17,8 +17,12 @@ from lexiscope.operators.trends import top_n
 
 
 def occurrences(matched: DataFrame, *keep: str) -> DataFrame:
-    """One row per match element: ``keyword`` plus the ``keep`` columns."""
-    return matched.select(*keep, F.explode("match").alias("keyword"))
+    """One row per match element: ``keyword`` plus the ``keep`` columns.
+
+    The outer form keeps Spark from copying the match expression into a filter
+    below, which would match every text twice.
+    """
+    return matched.select(*keep, F.explode_outer("match").alias("keyword")).filter(F.col("keyword").isNotNull())
 
 
 def keyword_frequency(matched: DataFrame, id_col: str = "id", n_col: str = "n_posts") -> DataFrame:
@@ -56,8 +60,7 @@ def keyword_pairs(match: Column) -> Column:
 def keyword_cooccurrence(matched: DataFrame) -> DataFrame:
     """Posts carrying each pair of distinct keywords."""
     return (
-        matched.filter(F.size("match") > 1)
-        .select(F.explode(keyword_pairs(F.col("match"))).alias("p"))
+        matched.select(F.explode(F.when(F.size("match") > 1, keyword_pairs(F.col("match")))).alias("p"))
         .groupBy("p.keyword_a", "p.keyword_b")
         .agg(F.count(F.lit(1)).alias("n_posts"))
     )
@@ -86,16 +89,18 @@ def keyword_occurrences(archive_matched: DataFrame, tags: DataFrame) -> DataFram
     ``tags`` is ``(keyword, tag)``, one row per keyword (the lexicon, small).
     """
     occ = occurrences(archive_matched.filter(F.col("created_at").isNotNull()), "created_at")
-    return occ.join(F.broadcast(tags), "keyword", "left").select("tag", "keyword", "created_at")
+    return occ.join(tags, "keyword", "left").select("tag", "keyword", "created_at")
 
 
 def keyword_index(occ: DataFrame) -> DataFrame:
-    """The keyword index: every occurrence time per keyword and tag, sorted."""
-    return (
-        occ.groupBy("keyword")
-        .agg(F.first("tag").alias("tag"), F.sort_array(F.collect_list("created_at")).alias("dates"))
-        .select("tag", "keyword", "dates")
-    )
+    """The keyword index: every occurrence time per keyword and tag, sorted.
+
+    Equal times are counted before they are gathered, so each travels once.
+    """
+    times = occ.groupBy("tag", "keyword", "created_at").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    repeated = F.transform(F.sort_array(F.collect_list(F.struct("created_at", "n"))),
+                           lambda t: F.array_repeat(t["created_at"], t["n"]))
+    return times.groupBy("tag", "keyword").agg(F.flatten(repeated).alias("dates"))
 
 
 def distinct_tags(index: DataFrame) -> DataFrame:

@@ -10,23 +10,21 @@ column) and differ in their rules:
   so the work per text position is bounded by the longest term, not by the
   number of terms, and the whole match runs inside the JVM on each partition
   without any shuffle.
-* :func:`match_keywords_lookup` - the same rules and results, computed by
-  cutting each text into word pieces, forming candidate n-grams at every
-  word start and probing them in a hashed set of terms.  Its array lambdas
-  run outside generated code, so it is slower than the trie pattern at every
-  lexicon size measured (up to 20,000 terms); it is kept as an independent
-  second statement of the rules.
+* :func:`match_keywords_join` - the same rules and results for a lexicon of
+  any size: the phrases of the texts are joined with the table of terms, so no
+  term ever reaches the driver.
 * :func:`match_case_sensitive` and :func:`match_first` - the alternative
   matchers: case-sensitive Unicode whole words, first listed term wins; and
   the first white-space-delimited term of the lower-cased text.
 
-Lexicons are small, bounded side inputs (word lists do not grow with the
-data).  They are read once on the driver to build a pattern or a literal set;
+The other matchers read their lexicon once on the driver to build a pattern;
 :func:`collect_terms` refuses lexicons above ``MAX_LEXICON_TERMS``.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +44,7 @@ def collect_terms(lexicon: DataFrame, cols: list[str], order_by: str) -> list[tu
     """Read a bounded lexicon to the driver, refusing one above the bound."""
     rows = lexicon.select(*cols).orderBy(order_by).limit(MAX_LEXICON_TERMS + 1).collect()
     if len(rows) > MAX_LEXICON_TERMS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_TERMS} terms")
+        raise ValueError(f"more than {MAX_LEXICON_TERMS} terms: use match_keywords_join")
     return [tuple(r) for r in rows]
 
 
@@ -165,107 +163,87 @@ def match_keywords(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
     )
 
 
+def has_keyword(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    """Whether ``text`` has a main-matcher match: a search that stops at the first; NULL gives false."""
+    if not pairs:
+        return F.lit(False)
+    return F.coalesce(F.lower(text).rlike(keyword_pattern([k for k, _ in pairs])), F.lit(False))
+
+
 def flag_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """Keep every row and add ``flagged``: the text has at least one main-matcher match.
+    """Keep every row and add ``flagged``: the text has at least one main-matcher match."""
+    return posts.withColumn("flagged", has_keyword(F.col(text_col), canonical_terms(lexicon)))
 
-    Only the flag is computed, with an anchored search that stops at the first
-    occurrence, so NULL text gives false.
-    """
-    pairs = canonical_terms(lexicon)
-    if not pairs:
-        return posts.withColumn("flagged", F.lit(False))
-    pattern = keyword_pattern([k for k, _ in pairs])
-    hit = F.coalesce(F.lower(F.col(text_col)).rlike(pattern), F.lit(False))
-    return posts.withColumn("flagged", hit)
 
+def only_matched(posts: DataFrame, pairs: list[tuple[str, str]], text_col: str = "text") -> DataFrame:
+    """The posts with a match and their ``match`` array, which is built for these posts alone."""
+    text = F.col(text_col)
+    return posts.filter(has_keyword(text, pairs)).withColumn("match", keyword_matches(text, pairs))
 
-def _pieces(text: Column) -> Column:
-    """Lower-cased text cut into maximal ASCII word runs and single other characters."""
-    return F.regexp_extract_all(
-        F.lower(text), F.lit(f"{_ASCII_WORD_CLASS}+|{_ASCII_NON_WORD_CLASS}"), 0)
 
+# A run of ASCII word characters or one other character, and three of them in a row.
+_PIECE = f"(?:{_ASCII_WORD_CLASS}++|{_ASCII_NON_WORD_CLASS})"
+_THREE_PIECES = f"{_PIECE}{{3}}"
 
-def _term_pieces(key: str) -> list[str]:
-    import re
 
-    return re.findall(r"[a-z0-9_]+|[^a-z0-9_]", key, flags=re.DOTALL)
+def openings(text: Column) -> Column:
+    """What a match in a lower-cased text can open with: one piece or three, wherever one may start."""
+    found = [F.regexp_extract_all(text, F.lit(f"(?<!{_ASCII_WORD_CLASS})(?=({opening}))"), 1)
+             for opening in (_PIECE, _THREE_PIECES)]
+    return F.array_distinct(F.concat(*found))
 
 
-def match_keywords_lookup(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """The main matcher's results, found by probing candidate n-grams in a term set.
+def matches_among(text: Column, terms: Column) -> Column:
+    """The main matcher's matches of a lower-cased text, given the few terms it holds.
 
-    Every text is cut into word pieces.  At each valid start (a piece after a
-    non-word piece, or the first one) whose piece opens some term, the
-    n-grams of the piece counts that occur in the lexicon are formed and
-    probed in a hashed literal set of the terms (a map-side hash join with
-    the lexicon, inside each row, so the posts are never shuffled).  The
-    longest hit per start is kept, then hits are taken left to right,
-    skipping one piece after each, exactly as the main matcher does.
+    ``terms`` maps each key to its reported spelling.  Longer terms are tried first.
     """
-    pairs = canonical_terms(lexicon)
-    src = posts.filter(F.col(text_col).isNotNull())
-    if not pairs:
-        return src.withColumn("match", F.array().cast("array<string>")).withColumn(
-            "n_matches", F.lit(0))
-    split_terms = {k: _term_pieces(k) for k, _ in pairs}
-    lengths = sorted({len(p) for p in split_terms.values()}, reverse=True)
-    heads = sorted({p[0] for p in split_terms.values()})
-    keys = [k for k, _ in pairs]
-
-    def is_word(piece: Column) -> Column:
-        return piece.rlike(f"^{_ASCII_WORD_CLASS}")
-
-    P = F.col("_pieces")
-    n = F.size(P)
-
-    def valid_start(i: Column) -> Column:
-        prev_ok = (i == 0) | ~is_word(F.get(P, i - 1))
-        return prev_ok & F.get(P, i).isin(*heads)
-
-    def grams_at(i: Column) -> Column:
-        def gram(k: Column) -> Column:
-            fits = (i + k) <= n
-            end_ok = ((i + k) == n) | ~is_word(F.get(P, i + k))
-            text = F.array_join(F.slice(P, i + 1, k), "")
-            return F.struct(i.alias("i"), k.alias("k"), text.alias("g"), (fits & end_ok).alias("ok"))
-
-        return F.transform(F.array(*[F.lit(x) for x in lengths]), gram)
-
-    starts = F.filter(F.sequence(F.lit(0), n - 1), valid_start)
-    cands = F.flatten(F.transform(starts, grams_at))
-    hits = F.filter(cands, lambda c: c["ok"] & c["g"].isin(*keys))
-    init = F.struct(F.lit(0).alias("nxt"), F.array().cast("array<string>").alias("out"))
-
-    def take(state: Column, h: Column) -> Column:
-        free = h["i"] >= state["nxt"]
-        return F.when(free, F.struct(
-            (h["i"] + h["k"] + 1).alias("nxt"),
-            F.concat(state["out"], F.array(h["g"])).alias("out"),
-        )).otherwise(state)
-
-    chosen = F.aggregate(hits, init, take)["out"]
-    out = (
-        src.withColumn("_pieces", F.when(n_nonempty(F.col(text_col)), _pieces(F.col(text_col)))
-                       .otherwise(F.array().cast("array<string>")))
-        .withColumn("match", _spelling_lookup(pairs, F.when(F.size(P) > 0, chosen)
-                                              .otherwise(F.array().cast("array<string>"))))
-        .drop("_pieces")
+    longest_first = F.sort_array(F.transform(
+        F.map_keys(terms), lambda k: F.struct(F.length(k).alias("length"), k.alias("key"))), asc=False)
+    # A lower-cased key cannot hold the closing \\E.
+    quoted = F.transform(longest_first, lambda t: F.concat(F.lit("\\Q"), t["key"], F.lit("\\E")))
+    pattern = F.concat(F.lit(rf"(?:^|(?!\G))(?<!{_ASCII_WORD_CLASS})("), F.array_join(quoted, "|"),
+                       F.lit(f")(?!{_ASCII_WORD_CLASS})"))
+    return F.transform(F.regexp_extract_all(text, pattern, 1), lambda m: F.element_at(terms, m))
+
+
+def match_keywords_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+    """The results of :func:`match_keywords`, for a lexicon of any size.
+
+    The openings of every text are joined with those of the terms, which tells
+    the few terms a text may hold; the matches are then taken among these.
+    Spark broadcasts the terms if they are few and shuffles otherwise.  Texts
+    are told apart by their SHA-256, and a text posted many times is combined
+    before the shuffle.
+    """
+    terms = lexicon_canonical(lexicon).select(
+        F.regexp_extract("term_key", f"^(?:{_THREE_PIECES}|{_PIECE})", 0).alias("_opening"), "term_key", "term")
+    lowered = F.lower(F.col(text_col))
+    src = posts.filter(F.col(text_col).isNotNull()).withColumn("_text_key", F.sha2(lowered, 256))
+    held = (
+        src.select("_text_key", F.explode(openings(lowered)).alias("_opening"))
+        .join(terms, "_opening")
+        .groupBy("_text_key").agg(F.map_from_entries(F.collect_set(F.struct("term_key", "term"))).alias("_terms"))
+    )
+    return (
+        src.join(held, "_text_key", "left")
+        .withColumn("match", F.coalesce(matches_among(lowered, F.col("_terms")), F.array().cast("array<string>")))
+        .select(*posts.columns, "match", F.size("match").alias("n_matches"))
     )
-    return out.withColumn("n_matches", F.size("match").cast("int"))
-
-
-def n_nonempty(text: Column) -> Column:
-    return F.length(text) > 0
 
 
 def case_sensitive_pattern(terms: list[str]) -> str:
     """Alternation of whole-word terms in list order, case kept (Unicode words)."""
     w = _UNICODE_WORD_CLASS
-    word_re = __import__("regex").compile(r"[\p{L}\p{M}\p{Nd}\p{Pc}]")
+
+    def is_word(ch: str) -> bool:
+        kind = unicodedata.category(ch)
+        return kind[0] in "LM" or kind in ("Nd", "Pc")
+
     alts = []
     for t in terms:
-        start = f"(?<!{w})" if word_re.match(t[0]) else f"(?<={w})"
-        end = f"(?!{w})" if word_re.match(t[-1]) else f"(?={w})"
+        start = f"(?<!{w})" if is_word(t[0]) else f"(?<={w})"
+        end = f"(?!{w})" if is_word(t[-1]) else f"(?={w})"
         alts.append(start + regex_literal(t) + end)
     return "(" + "|".join(alts) + ")"
 

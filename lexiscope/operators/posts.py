@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.dates import archive_day, parse_day, parse_day_sql
@@ -106,17 +106,15 @@ def post_problems(posts: DataFrame) -> DataFrame:
     return posts.withColumn("reasons", reasons)
 
 
-def validate_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split posts into ``(clean, quarantine)``.
+def post_outcomes(posts: DataFrame) -> DataFrame:
+    """Add ``reasons`` and ``outcome``: 'quarantine' for posts failing any check, else 'clean'."""
+    return post_problems(posts).withColumn(
+        "outcome", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
 
-    quarantine is ``(id, file_name, reasons)`` for rows failing any check;
-    clean holds the other rows unchanged.
-    """
-    checked = post_problems(posts)
-    failed = F.size("reasons") > 0
-    quarantine = checked.filter(failed).select("id", "file_name", "reasons")
-    clean = checked.filter(~failed).select(*posts.columns)
-    return clean, quarantine
+
+def quarantined(outcomes: DataFrame) -> DataFrame:
+    """The posts set aside, as ``id, file_name, reasons``."""
+    return outcomes.filter(F.col("outcome") == "quarantine").select("id", "file_name", "reasons")
 
 
 LIMIT_POSTS_SQL = """
@@ -130,13 +128,35 @@ LIMIT 50000
 """
 
 
+def among_first(posts: DataFrame, n: int, step: int = 3) -> Column:
+    """A condition on ``id`` that the first ``n`` rows meet, and few others.
+
+    Rows are counted by the beginnings of their ids, ``step`` characters longer
+    each time, within the beginning where the ``n``-th row lies.
+    """
+    start, left, length = None, n, step
+    while True:
+        rows = posts if start is None else posts.filter(F.col("id").startswith(start))
+        counts = rows.groupBy(F.substring("id", 1, length).alias("start")).agg(F.count(F.lit(1)).alias("rows"))
+        order = F.col("start").asc_nulls_first()
+        reached = counts.withColumn("upto", F.sum("rows").over(Window.orderBy(order))).filter(F.col("upto") >= left)
+        last = reached.orderBy(order).first()
+        if last is None:
+            return F.lit(True)
+        if last.start is None:
+            return F.col("id").isNull()
+        if last.upto <= left + n or len(last.start) < length:
+            return F.col("id").isNull() | (F.substring("id", 1, length) <= last.start)
+        start, left, length = last.start, left - (last.upto - last.rows), length + step
+
+
 def limit_posts(posts: DataFrame, n: int = 50_000) -> DataFrame:
     """The first ``n`` rows by id, then every other column, NULL first: a repeatable sample.
 
-    Spark plans this as a per-partition top-n followed by one small merge.
+    Only rows whose id may be among the first are sorted.
     """
     order = [F.col(c).asc_nulls_first() for c in ALL_POST_COLUMNS]
-    return posts.orderBy(*order).limit(n)
+    return posts.filter(among_first(posts, n)).orderBy(*order).limit(n)
 
 
 def normalize_archive(archive: DataFrame) -> DataFrame:

@@ -6,19 +6,23 @@ the stored rows back, which also cuts the lineage before the aggregations.
 The count tables over all posts read only the columns they group by, so the
 scan prunes the text column away.
 
-Every table is written with ``overwrite`` into the job's own folder, so a
-rerun on the same input leaves each stored table as it was instead of
-appending a second copy.
+Every run writes into a folder of its own and leaves those of earlier runs
+alone.  The stored-count reports take the latest run's value of each key, so a
+rerun on the same input changes no report.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.functions.posts import resolve_user
 from lexiscope.operators import matching as M
 from lexiscope.operators import trends as T
+from lexiscope.operators.lexicon import lexicon_terms
+from lexiscope.sources import files
 
 FLAGGED_COLUMNS = ["id", "userid", "username", "hashtags", "date", "retweet_count", "label",
                    "inputtext", "match"]
@@ -26,29 +30,46 @@ FLAGGED_COLUMNS = ["id", "userid", "username", "hashtags", "date", "retweet_coun
 
 def flagged_table(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Rows with at least one lexicon match, text renamed ``inputtext``, with the match array."""
-    matched = M.match_keywords(posts, lexicon)
-    return (
-        matched.filter(F.col("n_matches") > 0)
-        .withColumnRenamed("text", "inputtext")
-        .select(*FLAGGED_COLUMNS)
-    )
+    matched = M.only_matched(posts, M.canonical_terms(lexicon))
+    return matched.withColumnRenamed("text", "inputtext").select(*FLAGGED_COLUMNS)
 
 
-def moderate(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, out: str) -> DataFrame:
-    """Run the batch job into folder ``out`` and return the stored flagged posts.
+def moderate(spark: SparkSession, posts: DataFrame, lexicon: DataFrame, store: str) -> DataFrame:
+    """Run the batch job as a new run in folder ``store`` and return the flagged posts it stored.
 
-    Stored tables: ``flagged``, ``dailytrend`` (flagged posts per raw date),
-    ``overalldailytrend`` (all posts per raw date) and ``topuser`` (all posts
-    per resolved user and raw date).
+    Tables of a run, under ``run_id=<milliseconds>``: ``flagged``, ``dailytrend``
+    (flagged posts per raw date), ``overalldailytrend`` (all posts per raw date)
+    and ``topuser`` (all posts per resolved user and raw date).
     """
-    flagged_table(posts, lexicon).write.mode("overwrite").parquet(f"{out}/flagged")
-    flagged = spark.read.parquet(f"{out}/flagged")
-    T.daily_overall_counts(flagged).write.mode("overwrite").parquet(f"{out}/dailytrend")
-    T.daily_overall_counts(posts).write.mode("overwrite").parquet(f"{out}/overalldailytrend")
-    T.user_daily_counts(posts).write.mode("overwrite").parquet(f"{out}/topuser")
+    run = f"{store}/run_id={time.time_ns() // 1_000_000}"
+    flagged_table(posts, lexicon).write.parquet(f"{run}/flagged")
+    flagged = spark.read.parquet(f"{run}/flagged")
+    T.daily_overall_counts(flagged).write.parquet(f"{run}/dailytrend")
+    T.daily_overall_counts(posts).write.parquet(f"{run}/overalldailytrend")
+    T.user_daily_counts(posts).write.parquet(f"{run}/topuser")
     return flagged
 
 
+def moderate_files(spark: SparkSession, posts_path: str, word_list_path: str, store: str) -> DataFrame:
+    """The batch job from a tab-separated post file and a text file with one term per line."""
+    lines = files.read_word_lists(spark, word_list_path).withColumn("lexicon", F.lit("core"))
+    return moderate(spark, files.read_posts_tsv(spark, posts_path), lexicon_terms(lines, "core"), store)
+
+
+def stored_counts(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """One count table of all runs in ``store``, with each row's ``run_id`` and ``written_at``."""
+    rows = spark.read.option("basePath", store).parquet(f"{store}/run_id=*/{table}")
+    run_id = F.col("run_id").cast("bigint")
+    return rows.withColumn("run_id", run_id).withColumn("written_at", F.timestamp_millis(run_id))
+
+
+def stored_trend(spark: SparkSession, store: str) -> DataFrame:
+    """Both daily count tables of all runs, told apart by ``series``, as the daily trend report reads them."""
+    daily, overall = (stored_counts(spark, store, series).withColumn("series", F.lit(series))
+                      for series in ("dailytrend", "overalldailytrend"))
+    return daily.unionByName(overall)
+
+
 def run_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row of the batch run's sizes, from one pass over the posts.
 

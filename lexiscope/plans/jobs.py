@@ -98,9 +98,9 @@ def match_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_keywords_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main matcher's results against the large abusive lexicon.
 
-    The lexicon is compiled into the same trie pattern as the core list.
+    Texts and terms are joined, so the lexicon may have any size.
     """
-    return M.match_keywords(tables.posts(spark, tables_dir), tables.abusive_lexicon(spark, tables_dir))
+    return M.match_keywords_join(tables.posts(spark, tables_dir), tables.abusive_lexicon(spark, tables_dir))
 
 
 def match_case_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,11 +138,19 @@ def posts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing a check, with reasons; clean and quarantined rows are stored."""
-    clean, quarantine = P.validate_posts(tables.posts(spark, tables_dir))
+    return P.quarantined(_validated_posts(spark, tables_dir))
+
+
+def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that pass every check, unchanged."""
+    return _validated_posts(spark, tables_dir).filter("outcome = 'clean'").select(*tables.POSTS_COLUMNS)
+
+
+def _validated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All posts with their problems, checked once and stored in a folder per outcome."""
     out = new_output_dir(spark, "validated-posts")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine")
+    P.post_outcomes(tables.posts(spark, tables_dir)).write.partitionBy("outcome").parquet(out)
+    return spark.read.parquet(out)
 
 
 def limit_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,16 +391,16 @@ def keyword_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the keyword occurrences, then serve tags, keywords per tag and monthly counts.
 
-    The index is stored as one row per occurrence, sorted by keyword within
-    each file, rather than as one array per keyword: a keyword holding a large
-    share of all occurrences then spreads over many files and tasks.  The tag
-    lists and monthly counts are read from the stored rows, as the dashboard
-    reads them.
+    Stored are the index, with one array of times per keyword, and its rows, one
+    per occurrence and sorted by keyword within each file.  Tag lists and
+    monthly counts are read from the rows: a keyword holding a large share of
+    all occurrences then spreads over many files and tasks.
     """
     out = new_output_dir(spark, "keyword-index")
     occ = _keyword_occurrences(spark, tables_dir)
     occ.sortWithinPartitions("keyword", "created_at").write.mode("overwrite").parquet(f"{out}/occurrences")
     stored = spark.read.parquet(f"{out}/occurrences")
+    K.keyword_index(stored).write.mode("overwrite").parquet(f"{out}/index")
     K.distinct_tags(stored).write.mode("overwrite").parquet(f"{out}/tags")
     K.keywords_by_tag(stored).write.mode("overwrite").parquet(f"{out}/keywords_by_tag")
     return K.keyword_monthly_counts(stored).orderBy("keyword", "month")
@@ -466,12 +474,15 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts(tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
 
 
-def batch_moderation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch job: match all posts and store flagged posts and the three count tables."""
+def batch_moderation_run(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The batch job: match all posts and store flagged posts and the three count tables.
+
+    With a ``store`` folder the run is added to those already there.
+    """
     from lexiscope.plans.batch import moderate
 
-    out = new_output_dir(spark, "moderation")
-    return moderate(spark, tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir), out)
+    return moderate(spark, tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir),
+                    store or new_output_dir(spark, "moderation"))
 
 # ---------------------------------------------------------------- learned flagger
 

@@ -1,8 +1,9 @@
 """Streaming reports, each taking ``(spark, tables_dir)``.
 
 Each job reads ``post_lines`` as a stream, runs to the end of what has
-arrived with its checkpoint under a fresh folder in the session's shared
-folder, and returns the stored result read back.
+arrived and returns the stored result read back.  Results and checkpoint lie in
+the folder ``store``; a further call with the same folder takes only what has
+arrived since.  Without one, a job starts afresh in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from lexiscope.session import new_output_dir
 from lexiscope.streaming import jobs as J
 from lexiscope.streaming.lines import read_line_stream
 
+# A long backlog is worked off in batches of this many files.
+FILES_PER_BATCH = 64
+
 _VALID = ["line_no", "arrived_at", "id", "userid", "username", "text", "hashtags", "date",
           "retweet_count", "label"]
 _FLAGGED = ["line_no", "id", "userid", "username", "hashtags", "date", "retweet_count", "label",
@@ -21,58 +25,58 @@ _FLAGGED = ["line_no", "id", "userid", "username", "hashtags", "date", "retweet_
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_line_stream(spark, tables.table_path(tables_dir, "post_lines"))
+    return read_line_stream(spark, tables.table_path(tables_dir, "post_lines"), FILES_PER_BATCH)
 
 
-def stream_parse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_parse_lines(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Post lines parsed as they arrive; header and malformed lines are set aside."""
-    out = new_output_dir(spark, "parsed-lines")
-    J.run_to_end(J.parse_stream(_lines(spark, tables_dir), out, f"{out}/_checkpoint"))
+    out = store or new_output_dir(spark, "parsed-lines")
+    J.run_to_end(*J.parse_stream(_lines(spark, tables_dir), out, f"{out}/_checkpoint"))
     return J.read_appended(spark, f"{out}/valid", _VALID)
 
 
-def stream_flagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_flagged_posts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Flagged posts appended to a stored table as lines arrive."""
-    out = new_output_dir(spark, "flagged-lines")
+    out = store or new_output_dir(spark, "flagged-lines")
     lex = tables.core_lexicon(spark, tables_dir)
-    J.run_to_end(J.flagged_stream(_lines(spark, tables_dir), lex, out, f"{out}/_checkpoint"))
+    J.run_to_end(*J.flagged_stream(_lines(spark, tables_dir), lex, out, f"{out}/_checkpoint"))
     return J.read_appended(spark, f"{out}/flagged", _FLAGGED)
 
 
-def stream_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_trend(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Daily overall and flagged counts kept current over the line stream."""
-    out = new_output_dir(spark, "stream-daily-trend")
+    out = store or new_output_dir(spark, "stream-daily-trend")
     counts = J.daily_trend_counts(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "daily_trend"))
     return J.current_counts(spark, f"{out}/counts", ["date"], ["overallcount", "hatecount"])
 
 
-def stream_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_keyword_counts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Keyword occurrences kept current over the line stream."""
-    out = new_output_dir(spark, "stream-keywords")
+    out = store or new_output_dir(spark, "stream-keywords")
     counts = J.keyword_counts(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "keyword_counts"))
     return J.current_counts(spark, f"{out}/counts", ["keyword"], ["occurrences", "n_lines"])
 
 
-def stream_user_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_daily_counts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Posts per user and raw date kept current over the line stream."""
-    out = new_output_dir(spark, "stream-user-days")
+    out = store or new_output_dir(spark, "stream-user-days")
     counts = J.user_date_counts(_lines(spark, tables_dir))
     J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "user_daily_counts"))
     return J.current_counts(spark, f"{out}/counts", ["username", "date"], ["count"])
 
 
-def stream_windowed_daily_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_windowed_daily_flagged(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Each day's flagged count, emitted once late lines can no longer change it.
 
     Lines whose day does not fit their arrival are stored beside it, under ``aside``.
     """
-    out = new_output_dir(spark, "stream-final-days")
+    out = store or new_output_dir(spark, "stream-final-days")
     counts = J.windowed_daily_flagged(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
-    J.run_to_end(J.emit_final(counts, f"{out}/days", f"{out}/_checkpoint", "final_days"))
+    J.run_to_end(J.append_rows(counts, f"{out}/days", f"{out}/_checkpoint", "final_days"))
     aside = J.lines_set_aside(_lines(spark, tables_dir))
-    J.run_to_end(J.emit_final(aside, f"{out}/aside", f"{out}/_aside_checkpoint", "lines_set_aside"))
+    J.run_to_end(J.append_rows(aside, f"{out}/aside", f"{out}/_aside_checkpoint", "lines_set_aside"))
     return spark.read.parquet(f"{out}/days")
 
 

@@ -20,29 +20,32 @@ from lexiscope.functions.posts import POST_COLUMNS
 _DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
 
 
-def read_posts_tsv(spark: SparkSession, path: str | list[str], infer: bool = False) -> DataFrame:
+def read_posts_tsv(spark: SparkSession, path: str | list[str], infer: bool = False,
+                   multiline: bool = True) -> DataFrame:
     """Tab-separated post files with a header, columns taken by header name.
 
     With ``infer`` the reader infers each column's type (an extra pass over
-    the data); otherwise the eight post columns are read as strings.
+    the data); otherwise the eight post columns are read as strings.  Without
+    ``multiline`` no value may hold a line break, and many tasks share a large file.
     """
-    reader = spark.read.options(sep="\t", header="true", **_DIALECT)
+    reader = spark.read.options(sep="\t", header="true", **_DIALECT).option("multiLine", multiline)
     if infer:
         return reader.option("inferSchema", "true").csv(path)
     return reader.csv(path).select(*POST_COLUMNS)
 
 
-def read_crawl_files(spark: SparkSession, root: str) -> DataFrame:
+def read_crawl_files(spark: SparkSession, root: str, multiline: bool = True) -> DataFrame:
     """Every crawl file under ``root`` in one scan, with ``file_name`` of origin.
 
     Files are laid out as one folder per crawl file (``file_name=<name>``);
     the folder value is the file of origin, so splitting a crawl file into
     more parts changes no row.  Each file's own header says which column is
     which; files usually agree, and only then is no lookup per file needed.
+    ``multiline`` is as in :func:`read_posts_tsv`.
     """
     places = [f"_c{i}" for i in range(len(POST_COLUMNS))]
     schema = StructType([StructField(c, StringType()) for c in [*places, "file_name"]])
-    rows = (spark.read.options(sep="\t", basePath=root, **_DIALECT).schema(schema).csv(root)
+    rows = (spark.read.options(sep="\t", basePath=root, **_DIALECT).option("multiLine", multiline).schema(schema).csv(root)
             .withColumn("path", F.col("_metadata.file_path")))
     names = F.array(*places)
     is_header = F.col(places[0]).isin(POST_COLUMNS) & F.array_sort(names).eqNullSafe(F.array(*map(F.lit, sorted(POST_COLUMNS))))
@@ -65,7 +68,7 @@ def write_posts_tsv(df: DataFrame, path: str, by_file: bool = False, mode: str =
     writer.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Comma-separated export with a header; values keep outer spaces."""
     df.write.mode(mode).options(
         header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",

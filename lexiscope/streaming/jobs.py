@@ -4,11 +4,12 @@ Every job keeps its progress and operator state in a checkpoint folder, so a
 stopped job restarts where it left off.  Outputs are written so that a
 replayed micro-batch cannot double anything:
 
-* appended rows go to one folder per batch id, overwritten when a batch is
-  replayed after a failure;
+* appended rows go through Spark's file sink, which lists the files of every
+  finished batch; each output is a query of its own;
 * running counts are emitted in ``update`` mode as a log of per-batch
   folders; the current value of a key is the one from its latest batch
-  (:func:`current_counts`), so the log never has to be rewritten whole.
+  (:func:`current_counts`), so the log never has to be rewritten whole, and
+  rows a replay writes again change nothing.
 
 The jobs run with ``availableNow``: they take everything that has arrived,
 in micro-batches, and stop; a scheduler runs them again for new files.
@@ -16,8 +17,6 @@ in micro-batches, and stop; a scheduler runs them again for new files.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,41 +30,24 @@ from lexiscope.streaming.lines import parse_lines
 MOST_LATE_DAYS = 30
 
 
-def _batch_folder(out: str, batch_id: int) -> str:
-    return f"{out}/batch_id={batch_id}"
-
-
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query; re-raise its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries; re-raise a failure."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
 
-def append_outputs(stream: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                   out: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Write each micro-batch through every output function into ``out/<output>/batch_id=N``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for key, fn in outputs.items():
-                fn(batch).write.mode("overwrite").parquet(_batch_folder(f"{out}/{key}", batch_id))
-        finally:
-            batch.unpersist()
-
-    return (
-        stream.writeStream.queryName(name).foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+def append_outputs(outputs: dict[str, DataFrame], out: str, checkpoint: str) -> list[StreamingQuery]:
+    """Append each stream's rows to the table ``out/<name>``."""
+    return [append_rows(rows, f"{out}/{name}", f"{checkpoint}/{name}", name) for name, rows in outputs.items()]
 
 
 def update_counts(counts: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
     """Write a streaming aggregation's updated rows per batch into ``out/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        batch.write.mode("append").parquet(f"{out}/batch_id={batch_id}")
 
     return (
         counts.writeStream.queryName(name).outputMode("update").foreachBatch(write)
@@ -89,37 +71,22 @@ def current_counts(spark: SparkSession, out: str, keys: list[str], values: list[
 # ---------------------------------------------------------------- stream jobs
 
 
-def parse_stream(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def parse_stream(lines: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Store valid lines under ``out/valid`` and malformed ones under ``out/quarantine``."""
-    return append_outputs(
-        lines,
-        {"valid": lambda b: parse_lines(b)[0], "quarantine": lambda b: parse_lines(b)[1]},
-        out, checkpoint, "parse_lines",
-    )
+    valid, quarantine = parse_lines(lines)
+    return append_outputs({"valid": valid, "quarantine": quarantine}, out, checkpoint)
 
 
-def flagged_stream(lines: DataFrame, lexicon: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def flagged_stream(lines: DataFrame, lexicon: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Store flagged valid lines under ``out/flagged`` and malformed ones under ``out/quarantine``.
 
     The lexicon pattern is compiled once when the query starts.
     """
-    pairs = M.canonical_terms(lexicon)
-
-    def flagged(batch: DataFrame) -> DataFrame:
-        valid = parse_lines(batch)[0]
-        match = M.keyword_matches(F.col("text"), pairs)
-        return (
-            valid.filter(F.col("text").isNotNull())
-            .withColumn("match", match)
-            .filter(F.size("match") > 0)
-            .select("line_no", "id", "userid", "username", "hashtags", "date", "retweet_count",
-                    "label", F.col("text").alias("inputtext"), "match")
-        )
-
-    return append_outputs(
-        lines, {"flagged": flagged, "quarantine": lambda b: parse_lines(b)[1]},
-        out, checkpoint, "flagged_posts",
-    )
+    valid, quarantine = parse_lines(lines)
+    flagged = M.only_matched(valid, M.canonical_terms(lexicon)).select(
+        "line_no", "id", "userid", "username", "hashtags", "date", "retweet_count", "label",
+        F.col("text").alias("inputtext"), "match")
+    return append_outputs({"flagged": flagged, "quarantine": quarantine}, out, checkpoint)
 
 
 def daily_trend_counts(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -196,10 +163,10 @@ def lines_set_aside(lines: DataFrame, most_late: int = MOST_LATE_DAYS) -> DataFr
     return valid.filter(F.col("reason").isNotNull()).select("line_no", "arrived_at", "date", "reason")
 
 
-def emit_final(counts: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Append finalised rows of a watermarked aggregation to Parquet files (exactly once)."""
+def append_rows(rows: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
+    """Append a stream's new rows, or the final ones of a watermarked aggregation, to Parquet files (exactly once)."""
     return (
-        counts.writeStream.queryName(name).outputMode("append").format("parquet")
+        rows.writeStream.queryName(name).outputMode("append").format("parquet")
         .option("path", out).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )

@@ -125,6 +125,30 @@ def test_keyword_index_and_reports(spark, odd_dir):
     assert {r.tag for r in jobs.distinct_tags(spark, odd_dir).collect()} == set(by_tag)
 
 
+def _ranked(counts, n):
+    best = sorted(counts.items(), key=lambda kn: (-kn[1], kn[0]))[:n]
+    return [(i + 1, k, c) for i, (k, c) in enumerate(best)]
+
+
+def test_top_keywords(spark, odd_dir, matched):
+    every = collections.Counter(k for m in matched["match"] for k in m)
+    got = jobs.approx_top_keywords(spark, odd_dir).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == _ranked(every, 20)
+    as_of = max(filter(None, map(brute.parse_day, pd.read_parquet(f"{odd_dir}/posts.parquet")["date"].dropna())))
+    days = [brute.parse_day(d) for d in matched["date"]]
+    week = collections.Counter(k for d, m in zip(days, matched["match"], strict=True) for k in m
+                               if d is not None and as_of - dt.timedelta(days=6) <= d <= as_of)
+    got = jobs.top_keywords_last_week(spark, odd_dir).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == _ranked(week, 10)
+
+
+def test_keyword_dates(spark, odd_dir):
+    index = [r for r in jobs.keyword_index(spark, odd_dir).collect() if r.tag == "hate"]
+    best = min(index, key=lambda r: (-len(r.dates), r.keyword))
+    got = [tuple(r) for r in jobs.keyword_dates(spark, odd_dir).collect()]
+    assert got == [("hate", best.keyword, m) for m in sorted(filter(None, map(_month, best.dates)))]
+
+
 def test_keyword_first_seen(spark, odd_dir, matched):
     per_day = collections.Counter()
     for d, m in zip(matched["date"], matched["match"]):
@@ -152,7 +176,7 @@ def test_flagged_hashtags(spark, odd_dir, matched):
         if tags is None:
             continue
         hit = bool(brute.match_keywords(text, canon)) if text is not None else False
-        for t in set(regex.findall(r"[\p{L}\p{N}_]+", tags.lower())):
+        for t in set(regex.findall(r"[\p{L}\p{M}\p{N}_]+", tags.lower())):
             posts[t] += 1
             flagged[t] += hit
     got = {r.hashtag: (r.posts, r.flagged) for r in jobs.flagged_hashtags(spark, odd_dir).collect()}

@@ -56,7 +56,7 @@ def _by_id(df, col):
     return {r["id"]: r[col] for r in df.select("id", col).collect()}
 
 
-@pytest.mark.parametrize("matcher", [M.match_keywords, M.match_keywords_lookup])
+@pytest.mark.parametrize("matcher", [M.match_keywords, M.match_keywords_join])
 def test_main_matchers_on_made_up_texts(odd_posts, lexicon, matcher):
     got = _by_id(matcher(odd_posts, lexicon), "match")
     canon = _canon(LEXICON)
@@ -67,7 +67,7 @@ def test_main_matchers_on_made_up_texts(odd_posts, lexicon, matcher):
             assert got[str(i)] == brute.match_keywords(text, canon), text
 
 
-@pytest.mark.parametrize("matcher", [M.match_keywords, M.match_keywords_lookup])
+@pytest.mark.parametrize("matcher", [M.match_keywords, M.match_keywords_join])
 def test_main_matchers_on_posts(spark, odd_dir, matcher):
     posts = tables.posts(spark, odd_dir)
     lex = tables.core_lexicon(spark, odd_dir)
@@ -83,14 +83,28 @@ def test_main_matchers_on_posts(spark, odd_dir, matcher):
     assert flagged > 0
 
 
-def test_lookup_matcher_with_large_lexicon(spark, small_dir):
+def test_join_matcher_on_annotated_lexicon(spark, small_dir):
     posts = tables.posts(spark, small_dir)
     lex = tables.abusive_lexicon(spark, small_dir)
-    a = M.match_keywords(posts, lex).select("id", "file_name", "text", "match")
-    b = M.match_keywords_lookup(posts, lex).select("id", "file_name", "text", "match")
+    a, b = M.match_keywords(posts, lex), M.match_keywords_join(posts, lex)
+    assert a.dtypes == b.dtypes
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_join_matcher_takes_more_terms_than_a_pattern(spark, odd_posts):
+    extra = spark.range(len(LEXICON) + 1, 60_001).selectExpr("id AS position", "concat('blub ', id, ' term') AS term")
+    large = spark.createDataFrame(LEXICON, "position bigint, term string").unionByName(extra)
+    posts = odd_posts.unionByName(spark.createDataFrame([("more", "BLUB 59999 term, blub 59999 terms")], odd_posts.schema))
+    got = _by_id(M.match_keywords_join(posts, large), "match")
+    assert got.pop("more") == ["blub 59999 term", "blub"]
+    canon = _canon(LEXICON)
+    assert got == {str(i): brute.match_keywords(t, canon) for i, t in enumerate(ODD_TEXTS) if t is not None}
+
+
+def test_join_matcher_without_terms(odd_posts, lexicon):
+    assert set(map(tuple, _by_id(M.match_keywords_join(odd_posts, lexicon.limit(0)), "match").values())) == {()}
+
+
 def test_flag_agrees_with_match(spark, odd_dir):
     posts = tables.posts(spark, odd_dir)
     lex = tables.core_lexicon(spark, odd_dir)

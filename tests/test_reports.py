@@ -139,6 +139,9 @@ def test_validate_posts(spark, odd_dir, frame):
     expect = sorted((r.id, r.file_name, tuple(reasons(r))) for r in frame.itertuples() if reasons(r))
     got = sorted((r.id, r.file_name, tuple(r.reasons)) for r in jobs.validate_posts(spark, odd_dir).collect())
     assert got == expect
+    clean = jobs.clean_posts(spark, odd_dir)
+    assert clean.count() == len(frame) - len(expect) > 0
+    assert clean.exceptAll(tables.posts(spark, odd_dir)).count() == 0
 
 
 def test_last_file_wins(spark, odd_dir, frame):
@@ -177,6 +180,17 @@ def test_limit_posts_is_repeatable(spark, odd_dir):
     assert [r.id for r in a] == sorted(r.id for r in a)
 
 
+def test_limit_posts_sorts_few_rows(spark, odd_dir):
+    posts = tables.posts(spark, odd_dir)
+    rows = sorted((tuple((v is not None, v or "") for v in r) for r in posts.collect()))
+    for n in (1, 10, len(rows) - 1, len(rows) + 5):
+        got = [tuple((v is not None, v or "") for v in r) for r in P.limit_posts(posts, n).collect()]
+        assert got == rows[:n]
+    assert posts.filter(P.among_first(posts, 10)).count() < 0.5 * len(rows)
+    nulls = spark.createDataFrame([(None,)] * 3 + [("1",), ("12345",), ("12345",)], "id string")
+    assert [nulls.filter(P.among_first(nulls, n)).count() for n in (2, 4, 5, 9)] == [3, 4, 6, 6]
+
+
 def test_flag_counts_agree_with_match_counts(spark, odd_dir):
     posts = tables.posts(spark, odd_dir)
     lex = tables.core_lexicon(spark, odd_dir)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lexiscope.functions.posts import POST_COLUMNS
-from lexiscope.plans import jobs, tables
+from lexiscope.operators import matching as M
+from lexiscope.operators import stores as S
+from lexiscope.plans import batch, jobs, tables
 from lexiscope.sources import files
 
 # Made-up values for the test: separators, quotes, newlines, outer spaces and Unicode.
@@ -62,19 +64,36 @@ def test_sink_append_keeps_every_file(spark, odd_dir):
     assert stored.exceptAll(posts).count() == 0 and posts.exceptAll(stored).count() == 0
 
 
-def test_batch_run_rerun_changes_nothing(spark, small_dir, tmp_path):
-    from lexiscope.plans.batch import moderate
+def test_batch_run_from_files_feeds_the_reports(spark, small_dir, tmp_path):
     posts = tables.posts(spark, small_dir)
     lex = tables.core_lexicon(spark, small_dir)
-    out = str(tmp_path / "run")
-    first = {t: _sorted(spark.read.parquet(f"{out}/{t}").drop("match").collect())
-             for t in ["flagged"] for _ in [moderate(spark, posts, lex, out)]}
-    moderate(spark, posts, lex, out)
-    for t in ("flagged", "dailytrend", "overalldailytrend", "topuser"):
-        assert spark.read.parquet(f"{out}/{t}").count() > 0
-    assert _sorted(spark.read.parquet(f"{out}/flagged").drop("match").collect()) == first["flagged"]
-    flagged = spark.read.parquet(f"{out}/flagged")
-    assert flagged.filter(F.col("inputtext").isNull() | (F.size("match") == 0)).count() == 0
+    files.write_posts_tsv(posts.select(*POST_COLUMNS), f"{tmp_path}/posts")
+    (tmp_path / "words.txt").write_text("\n".join(r.term for r in lex.orderBy("position").collect()) + "\n")
+    store, results = f"{tmp_path}/store", []
+    for _ in range(2):
+        flagged = batch.moderate_files(spark, f"{tmp_path}/posts", f"{tmp_path}/words.txt", store)
+        trend = S.daily_trend_report(batch.stored_trend(spark, store)).collect()
+        users = S.top_users_report(batch.stored_counts(spark, store, "topuser")).collect()
+        results.append((_sorted(flagged.drop("match").collect()), trend, users))
+    assert results[0] == results[1]
+    rows, trend, users = results[0]
+    expected = M.match_keywords(posts, lex).filter("n_matches > 0")
+    assert len(rows) == expected.count() > 0
+    assert trend == jobs.daily_trend(spark, small_dir).orderBy("date").collect()
+    assert [tuple(r) for r in users] == [tuple(r) for r in jobs.top_users(spark, small_dir).orderBy("rank").collect()]
+    assert batch.stored_trend(spark, store).select("run_id").distinct().count() == 2
+
+
+def test_single_line_files_are_split(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr(*(f"concat('{c} ', id) AS {c}" for c in POST_COLUMNS))
+    files.write_posts_tsv(rows.coalesce(1), f"{tmp_path}/posts")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        back = files.read_posts_tsv(spark, f"{tmp_path}/posts", multiline=False)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert back.exceptAll(rows).count() == 0 and back.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_columns_follow_each_files_header(spark, tmp_path):

@@ -120,10 +120,10 @@ def test_flagged_stream_restart_keeps_rows_once(spark, small_dir, lines_pd, tmp_
     folder = str(tmp_path)
     _write_parts(spark, lines_pd, f"{folder}/all", 3)
     _stage(spark, lines_pd, folder, 3, 1)
-    J.run_to_end(J.flagged_stream(read_line_stream(spark, f"{folder}/in"), lex, f"{folder}/out",
+    J.run_to_end(*J.flagged_stream(read_line_stream(spark, f"{folder}/in"), lex, f"{folder}/out",
                                   f"{folder}/out/_checkpoint"))
     _stage(spark, lines_pd, folder, 3, 3)
-    J.run_to_end(J.flagged_stream(read_line_stream(spark, f"{folder}/in"), lex, f"{folder}/out",
+    J.run_to_end(*J.flagged_stream(read_line_stream(spark, f"{folder}/in"), lex, f"{folder}/out",
                                   f"{folder}/out/_checkpoint"))
     got = spark.read.parquet(f"{folder}/out/flagged")
     ids = [r.line_no for r in got.collect()]
@@ -154,15 +154,31 @@ def test_keyword_and_user_streams_match_batch(spark, small_dir, tmp_path):
     assert users == exp_users
 
 
+def test_jobs_continue_in_their_folder(spark, small_dir, tmp_path, lines_pd):
+    from lexiscope.plans import streams
+    half = len(lines_pd) // 2
+    schema = "line_no bigint, arrived_at timestamp, value string"
+    tables.table(spark, small_dir, "lexicon_lines").write.parquet(f"{tmp_path}/lexicon_lines.parquet")
+    for chunk in (lines_pd[:half], lines_pd[half:]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/post_lines.parquet")
+        parsed = streams.stream_parse_lines(spark, str(tmp_path), f"{tmp_path}/parsed")
+        trend = streams.stream_daily_trend(spark, str(tmp_path), f"{tmp_path}/trend")
+    assert sorted(r.line_no for r in parsed.collect()) == sorted(r.line_no for r, _ in _valid(lines_pd))
+    assert spark.read.parquet(f"{tmp_path}/trend/counts").select("batch_id").distinct().count() > 1
+    once = streams.stream_daily_trend(spark, small_dir)
+    assert trend.exceptAll(once).count() == 0 and once.exceptAll(trend).count() == 0
+
+
 def test_windowed_days_are_final(spark, small_dir):
     from lexiscope.plans import streams
     final = {r.date: (r.flagged, r.lines) for r in streams.stream_windowed_daily_flagged(spark, small_dir).collect()}
-    full = {r.date: (r.hatecount, r.overallcount) for r in streams.stream_daily_trend(spark, small_dir).collect()}
-    # All days up to 32 before the latest one are emitted; late lines may be missing from a count.
-    settled = {d for d in full if d < max(full) - dt.timedelta(days=33)}
-    assert len(final) >= 0.9 * len(settled) > 0
-    for d, (f, n) in final.items():
-        assert f <= full[d][0] and n <= full[d][1]
+    lines = tables.table(spark, small_dir, "post_lines")
+    counted = parse_lines(lines)[0].filter(J.day_problem().isNull())
+    full = {}
+    for r in counted.select("date").collect():
+        full[brute.parse_day(r.date)] = full.get(brute.parse_day(r.date), 0) + 1
+    settled = {d: n for d, n in full.items() if d < max(full) - dt.timedelta(days=J.MOST_LATE_DAYS + 2)}
+    assert {d: n for d, (_, n) in final.items()} == settled and any(f for f, _ in final.values())
 
 
 def test_one_far_future_date_loses_no_day(spark, tmp_path):
@@ -178,8 +194,8 @@ def test_one_far_future_date_loses_no_day(spark, tmp_path):
         rows += [line(1, chunk[-1], "2099-06-01"), line(2, chunk[-1], "2015-01-01")] if part == 0 else []
         spark.createDataFrame(rows, "line_no bigint, arrived_at timestamp, value string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
         stream = spark.readStream.schema("line_no bigint, arrived_at timestamp, value string").parquet(f"{tmp_path}/lines")
-        J.run_to_end(J.emit_final(J.windowed_daily_flagged(stream, lexicon), f"{tmp_path}/days", f"{tmp_path}/c1", f"days{part}"))
-        J.run_to_end(J.emit_final(J.lines_set_aside(stream), f"{tmp_path}/aside", f"{tmp_path}/c2", f"aside{part}"))
+        J.run_to_end(J.append_rows(J.windowed_daily_flagged(stream, lexicon), f"{tmp_path}/days", f"{tmp_path}/c1", f"days{part}"))
+        J.run_to_end(J.append_rows(J.lines_set_aside(stream), f"{tmp_path}/aside", f"{tmp_path}/c2", f"aside{part}"))
     final = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/days").orderBy("date").collect()]
     assert final == [(d, 1, 1) for d in days[:len(final)]] and len(final) >= 366 - 33
     aside = {(r.line_no, r.reason) for r in spark.read.parquet(f"{tmp_path}/aside").collect()}
