@@ -188,7 +188,7 @@ _THREE_PIECES = f"{_PIECE}{{3}}"
 
 def openings(text: Column) -> Column:
     """What a match in a lower-cased text can open with: one piece or three, wherever one may start."""
-    found = [F.regexp_extract_all(text, F.lit(f"(?<!{_ASCII_WORD_CLASS})(?=({opening}))"), 1)
+    found = [F.regexp_extract_all(text, F.lit(f"(?<!{_ASCII_WORD_CLASS})(?=({opening})){_PIECE}"), 1)
              for opening in (_PIECE, _THREE_PIECES)]
     return F.array_distinct(F.concat(*found))
 

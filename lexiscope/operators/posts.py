@@ -28,6 +28,17 @@ def in_range(day_col: str = "day", start: dt.date = RANGE_START, end: dt.date =
     return F.col(day_col).between(F.lit(start), F.lit(end))
 
 
+def held(cond: Column, count_col: str) -> Column:
+    """``cond`` guarded by an aggregated count, so the filter stays above its aggregation.
+
+    A filter on a day parsed from the grouping key would otherwise be pushed
+    below the aggregation and parse the date of every input row instead of
+    every distinct raw date.  Aggregated counts are at least 1, so the guard
+    never changes which rows pass.
+    """
+    return F.when(F.col(count_col) > 0, cond)
+
+
 def parse_post_dates(posts: DataFrame) -> DataFrame:
     """One row per distinct raw date (NULL included): ``raw_date, day, n_posts``.
 
@@ -47,8 +58,12 @@ def with_day(posts: DataFrame, date_col: str = "date") -> DataFrame:
 
 def posts_in_date_range(posts: DataFrame, start: dt.date = RANGE_START,
                         end: dt.date = RANGE_END) -> DataFrame:
-    """Rows whose parsed day lies in the range, with ``day`` added."""
-    return with_day(posts).filter(in_range("day", start, end))
+    """Rows whose parsed day lies in the range, with ``day`` added.
+
+    Each distinct raw date is parsed once and joined back; there are few of them.
+    """
+    days = parse_post_dates(posts).filter(held(in_range("day", start, end), "n_posts"))
+    return posts.join(days.select(F.col("raw_date").alias("date"), "day"), "date").select(*posts.columns, "day")
 
 
 PARSE_POST_DATES_SQL = f"""

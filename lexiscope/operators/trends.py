@@ -16,24 +16,13 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions.dates import parse_day, parse_day_sql
 from lexiscope.functions.posts import digits_number, resolve_user
-from lexiscope.operators.posts import RANGE_END, RANGE_START, in_range
+from lexiscope.operators.posts import RANGE_END, RANGE_START, held, in_range
 
 
 def _flag_count(col: str = "flagged") -> Column:
     return F.count_if(F.col(col))
 
 
-def held(cond: Column, count_col: str) -> Column:
-    """``cond`` guarded by an aggregated count, so the filter stays above its aggregation.
-
-    A filter on a day parsed from the grouping key would otherwise be pushed
-    below the aggregation and parse the date of every input row instead of
-    every distinct raw date.  Aggregated counts are at least 1, so the guard
-    never changes which rows pass.
-    """
-    return F.when(F.col(count_col) > 0, cond)
-
-
 def raw_date_counts(posts: DataFrame) -> DataFrame:
     """``(date, overall, flagged)`` per raw date string, NULL dates dropped."""
     return (
