@@ -9,10 +9,11 @@ aggregation on (keyword, id), which spreads a hot keyword over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscope.functions.dates import month_in_offset
+from lexiscope.functions.dates import month_in_offset, parse_day
+from lexiscope.operators.posts import held, parse_post_dates
 from lexiscope.operators.trends import top_n
 
 
@@ -25,6 +26,17 @@ def occurrences(matched: DataFrame, *keep: str) -> DataFrame:
     return matched.select(*keep, F.explode_outer("match").alias("keyword")).filter(F.col("keyword").isNotNull())
 
 
+def posts_and_keywords(matched: DataFrame, *keep: str) -> DataFrame:
+    """One row per post, with a NULL ``keyword``, and one per match element.
+
+    Every row has the ``keep`` columns and ``flagged``.  One aggregation by keyword
+    then counts posts, flagged posts and occurrences together.
+    """
+    found = F.coalesce("match", F.array().cast("array<string>"))
+    rows = F.concat(F.array(F.lit(None).cast("string")), found)
+    return matched.select(*keep, (F.size(found) > 0).alias("flagged"), F.explode(rows).alias("keyword"))
+
+
 def keyword_frequency(matched: DataFrame, id_col: str = "id", n_col: str = "n_posts") -> DataFrame:
     """Occurrences and distinct posts per reported keyword."""
     return (
@@ -191,3 +203,34 @@ def flagged_hashtags(flagged: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("posts"), F.count_if("flagged").alias("flagged"))
         .withColumn("flagged_share", F.col("flagged") / F.col("posts"))
     )
+
+
+def flagged_spikes(matched: DataFrame, days_before: int = 28, times: int = 2) -> DataFrame:
+    """Days whose flagged posts exceed ``times`` the mean of the ``days_before`` days before.
+
+    Returns ``date, overall, flagged, baseline`` and ``top_keyword``, the keyword
+    that rose most above its own mean of those days.  Days without posts count as
+    0; days with a shorter history give no row.  ``matched`` keeps the posts
+    without text.
+
+    Rows are counted per raw date and keyword before any day is parsed, so the
+    windows see at most one row per keyword and calendar day.
+    """
+    by_date = (posts_and_keywords(matched.filter(F.col("date").isNotNull()), "date")
+               .groupBy("date", "keyword").agg(F.count(F.lit(1)).alias("n"), F.count_if("flagged").alias("flagged")))
+    is_total = F.col("keyword").isNull()
+    by_day = (by_date.withColumn("day", parse_day("date")).filter(held(F.col("day").isNotNull(), "n"))
+              .groupBy("day", "keyword").agg(F.sum("n").alias("n"), F.sum("flagged").alias("flagged"))
+              .withColumn("level", F.when(is_total, F.col("flagged")).otherwise(F.col("n"))))
+    before = Window.partitionBy("keyword").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
+    dated = by_day.withColumn("before", F.coalesce(F.sum("level").over(before), F.lit(0)))
+    # Whole numbers: the rise above the mean, times the number of days.
+    rise = F.col("level") * days_before - F.col("before")
+    per_day = dated.groupBy("day").agg(
+        F.max(F.when(is_total, F.col("n"))).alias("overall"), F.max(F.when(is_total, F.col("flagged"))).alias("flagged"),
+        F.max(F.when(is_total, F.col("before"))).alias("before"),
+        F.min_by("keyword", F.when(~is_total, F.struct(-rise, "keyword"))).alias("top_keyword"))
+    first_day = parse_post_dates(matched).select(F.min("day")).scalar()
+    return per_day.filter(
+        (F.col("flagged") * days_before > times * F.col("before")) & (F.col("day") >= F.date_add(first_day, days_before))
+    ).select(F.col("day").alias("date"), "overall", "flagged", (F.col("before") / days_before).alias("baseline"), "top_keyword")

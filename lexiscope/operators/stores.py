@@ -92,6 +92,15 @@ def top_users_report(user_day_store: DataFrame, n: int = 50, start: dt.date = RA
     return top_n(totals, "total", n).orderBy("rank")
 
 
+def dashboard_charts(trend_store: DataFrame, user_day_store: DataFrame) -> DataFrame:
+    """Every point of the dashboard as ``chart, x, y``: 'overall' and 'toxic' posts per day, and top 'users'."""
+    points = F.explode(F.array(F.struct(F.lit("overall").alias("chart"), F.col("overallcount").alias("y")),
+                               F.struct(F.lit("toxic").alias("chart"), F.col("hatecount").alias("y"))))
+    daily = daily_trend_report(trend_store).select(F.date_format("date", "yyyy-MM-dd").alias("x"), points.alias("p"))
+    users = top_users_report(user_day_store).select(F.lit("users").alias("chart"), F.col("username").alias("x"), F.col("total").alias("y"))
+    return daily.select("p.chart", "x", "p.y").unionByName(users)
+
+
 DAILY_TREND_REPORT_SQL = f"""
 -- Current daily counts parsed to days in the range; overall beside flagged per day.
 WITH dated AS (

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions.posts import resolve_user
 from lexiscope.operators import matching as M
+from lexiscope.operators import stores as S
 from lexiscope.operators import trends as T
 from lexiscope.operators.lexicon import lexicon_terms
 from lexiscope.sources import files
@@ -70,6 +71,30 @@ def stored_trend(spark: SparkSession, store: str) -> DataFrame:
     return daily.unionByName(overall)
 
 
+def refresh_dashboard(spark: SparkSession, crawl_root: str, word_list_path: str, store: str) -> DataFrame:
+    """From crawl files and a word list to the points of the dashboard's charts.
+
+    Adds a run to the tables in ``store``: the flagged posts to ``flagged``, daily
+    counts to ``trend_store`` and user-day counts to ``user_day_store``, each row
+    with its ``run_id`` and ``written_at``.  The charts are read from these tables,
+    where the latest run of a key counts, so a repeated run moves no point.
+    Returns ``chart, x, y``.
+    """
+    lines = files.read_word_lists(spark, word_list_path).withColumn("lexicon", F.lit("core"))
+    posts, run_id = files.read_crawl_files(spark, crawl_root), time.time_ns() // 1_000_000
+
+    def add(rows: DataFrame, table: str) -> None:
+        (rows.withColumn("run_id", F.lit(run_id)).withColumn("written_at", F.timestamp_millis("run_id"))
+         .write.mode("append").parquet(f"{store}/{table}"))
+
+    add(flagged_table(posts, lexicon_terms(lines, "core")), "flagged")
+    flagged = spark.read.parquet(f"{store}/flagged").filter(F.col("run_id") == run_id)
+    add(T.daily_overall_counts(flagged).withColumn("series", F.lit("dailytrend"))
+        .unionByName(T.daily_overall_counts(posts).withColumn("series", F.lit("overalldailytrend"))), "trend_store")
+    add(T.user_daily_counts(posts), "user_day_store")
+    return S.dashboard_charts(spark.read.parquet(f"{store}/trend_store"), spark.read.parquet(f"{store}/user_day_store"))
+
+
 def run_counts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row of the batch run's sizes, from one pass over the posts.
 

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions.dates import month_in_offset
 from lexiscope.functions.posts import label_class, resolve_user
+from lexiscope.operators import accounts as A
 from lexiscope.operators import keywords as K
 from lexiscope.operators import lexicon as L
+from lexiscope.operators import lexicon_review as R
 from lexiscope.operators import matching as M
 from lexiscope.operators import posts as P
 from lexiscope.operators import stores as S
 from lexiscope.operators import trends as T
-from lexiscope.plans import tables
+from lexiscope.plans import loads, tables
 from lexiscope.session import new_output_dir
 from lexiscope.sources import files
 
@@ -79,6 +81,24 @@ def nested_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.nested_terms(L.lexicon_canonical(tables.core_lexicon(spark, tables_dir)))
 
 
+def lexicon_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each available lexicon flags in the same posts, what only it flags, and how that fits the labels."""
+    lines = tables.table(spark, tables_dir, "lexicon_lines")
+    return R.compare_lexicons(tables.posts(spark, tables_dir), {
+        "core": L.lexicon_terms(lines, "core"), "annex": L.lexicon_terms(lines, "annex"),
+        "annotated": tables.abusive_lexicon(spark, tables_dir)})
+
+
+def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words typical of harmful posts that the core lexicon misses.
+
+    The counted words are stored, as they are read again for their totals.
+    """
+    out = new_output_dir(spark, "labelled-words")
+    R.labelled_words(tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir)).write.parquet(out)
+    return R.lexicon_candidates(spark.read.parquet(out))
+
+
 def unmatched_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core terms that no post matches (anti-join with the matched keywords)."""
     lex = tables.core_lexicon(spark, tables_dir)
@@ -256,6 +276,34 @@ def flagged_last_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.flagged_last_week(_flagged_posts(spark, tables_dir))
 
 
+def flagged_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with over twice the flagged posts of the four weeks before, and the keyword that rose most."""
+    return K.flagged_spikes(M.match_keywords(tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir),
+                                             keep_null_text=True))
+
+
+def incremental_trend_load(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Daily counts kept current while crawl files are loaded one by one, each post counted once.
+
+    With a ``store`` folder, only files not loaded there before are read.
+    """
+    out, lexicon = store or new_output_dir(spark, "trend-loads"), tables.core_lexicon(spark, tables_dir)
+    for name, posts in _by_crawl_file(spark, tables_dir):
+        loads.load_posts(posts, lexicon, name, out)
+    return loads.loaded_trend(spark, out)
+
+
+def account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account behind flagged posts of either source, with its counts and most frequent keyword.
+
+    The activity per account, day and keyword is stored, as the report reads it several times.
+    """
+    merged = P.ingest_all_sources(tables.posts(spark, tables_dir), tables.table(spark, tables_dir, "archive_tweets"))
+    out = new_output_dir(spark, "account-activity")
+    A.account_activity(M.match_keywords(merged, tables.core_lexicon(spark, tables_dir), keep_null_text=True)).write.parquet(out)
+    return A.account_report(spark.read.parquet(out))
+
+
 def trend_last_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts over the last month, the last six months and all time."""
     return T.trend_last_months(_flagged_posts(spark, tables_dir))
@@ -435,25 +483,28 @@ def sink_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each crawl file's rows to one stored table, one write per file in name order.
+def _by_crawl_file(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame]]:
+    """Name and posts of every crawl file, in name order.
 
     The posts are first staged in one pass, partitioned by file_name, so each
-    append reads only its own partition instead of scanning every post again.
+    file reads only its own partition instead of scanning every post again.
     The file names are a small list (one per crawl file) read from the
     staged folder's partitions.
     """
-    posts = tables.posts(spark, tables_dir)
-    out = new_output_dir(spark, "appended-posts")
-    staged = f"{out}/_staged"
-    posts.write.mode("overwrite").partitionBy("file_name").parquet(staged)
+    posts, staged = tables.posts(spark, tables_dir), new_output_dir(spark, "staged-posts")
+    posts.write.partitionBy("file_name").parquet(staged)
     # With the declared schema a name such as 007 stays text.
     by_file = spark.read.schema(posts.schema).parquet(staged)
     names = [r.file_name for r in by_file.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in names:
-        (by_file.filter(F.col("file_name").eqNullSafe(name)).select(*tables.POSTS_COLUMNS)
-         .write.mode("append").parquet(f"{out}/table"))
-    return spark.read.parquet(f"{out}/table")
+    return [(name, by_file.filter(F.col("file_name").eqNullSafe(name)).select(*tables.POSTS_COLUMNS)) for name in names]
+
+
+def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append each crawl file's rows to one stored table, one write per file in name order."""
+    out = new_output_dir(spark, "appended-posts")
+    for _, posts in _by_crawl_file(spark, tables_dir):
+        posts.write.mode("append").parquet(out)
+    return spark.read.parquet(out)
 
 
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

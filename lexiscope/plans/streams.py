@@ -67,6 +67,14 @@ def stream_user_daily_counts(spark: SparkSession, tables_dir: str, store: str |
     return J.current_counts(spark, f"{out}/counts", ["username", "date"], ["count"])
 
 
+def stream_repeat_offenders(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Each user once, reported as soon as their third flagged post arrives."""
+    out = store or new_output_dir(spark, "stream-repeat-offenders")
+    found = J.repeat_offenders(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
+    J.run_to_end(J.append_rows(found, f"{out}/users", f"{out}/_checkpoint", "repeat_offenders"))
+    return spark.read.parquet(f"{out}/users")
+
+
 def stream_windowed_daily_flagged(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Each day's flagged count, emitted once late lines can no longer change it.
 

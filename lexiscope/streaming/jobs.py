@@ -17,9 +17,13 @@ in micro-batches, and stop; a scheduler runs them again for new files.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexiscope.functions.dates import parse_day, utc_day
 from lexiscope.functions.posts import resolve_user
@@ -128,6 +132,47 @@ def user_date_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def nth_posts(n: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """State handler that emits one row per user, once their ``n``-th distinct post has arrived.
+
+    The state is the ids of the first ``n`` posts.  A batch is read piece by piece
+    and never more than ``n`` of its posts are kept.
+    """
+
+    def handle(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = list(state.get[0]) if state.exists else []
+        if len(seen) == n:
+            return
+        first = None
+        for piece in pieces:
+            fresh = piece[~piece["id"].isin(seen)]
+            first = fresh if first is None else pd.concat([first, fresh])
+            first = first.sort_values("line_no").drop_duplicates("id").head(n - len(seen))
+        seen += first["id"].tolist()
+        state.update((seen,))
+        if len(seen) == n:
+            last = first.iloc[-1]
+            yield pd.DataFrame({"username": [key[0]], "line_no": [last["line_no"]], "arrived": [last["arrived"]], "ids": [seen]})
+
+    return handle
+
+
+def repeat_offenders(lines: DataFrame, lexicon: DataFrame, n: int = 3) -> DataFrame:
+    """Each user once, as soon as their ``n``-th flagged post arrives.
+
+    Returns ``username``, the ``line_no`` and ``arrived_at`` of that post, and the
+    first ``ids``.  A redelivered post counts at its first line; lines without an
+    id or a user are ignored.
+    """
+    flagged = M.flag_posts(parse_lines(lines)[0].withColumn("username", resolve_user()), lexicon).filter(
+        F.col("flagged") & F.col("id").isNotNull() & F.col("username").isNotNull())
+    # Times travel as numbers, whatever the session's time zone.
+    found = flagged.select("username", "id", "line_no", F.unix_micros("arrived_at").alias("arrived")).groupBy("username").applyInPandasWithState(
+        nth_posts(n), "username string, line_no bigint, arrived bigint, ids array<string>", "ids array<string>",
+        "append", GroupStateTimeout.NoTimeout)
+    return found.select("username", "line_no", F.timestamp_micros("arrived").alias("arrived_at"), "ids")
+
+
 def day_problem(most_late: int = MOST_LATE_DAYS) -> Column:
     """Why a line's event day cannot count: ``undated``, ``ahead`` or ``late``; NULL if it can.
 

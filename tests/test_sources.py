@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from lexiscope.functions.posts import POST_COLUMNS
@@ -9,6 +11,7 @@ from lexiscope.operators import matching as M
 from lexiscope.operators import stores as S
 from lexiscope.plans import batch, jobs, tables
 from lexiscope.sources import files
+from tests import brute
 
 # Made-up values for the test: separators, quotes, newlines, outer spaces and Unicode.
 ODD_ROWS = [
@@ -111,3 +114,28 @@ def test_append_keeps_numeric_file_names(spark, tmp_path):
     rows = [r[:-1] + (name,) for r, name in zip(ODD_ROWS, ("007", "010", "7"), strict=True)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/posts.parquet")
     assert _sorted(jobs.sink_append(spark, str(tmp_path)).collect()) == _sorted(rows)
+
+
+def test_dashboard_from_files(spark, small_dir, tmp_path):
+    files.write_posts_tsv(tables.posts(spark, small_dir), f"{tmp_path}/crawl", by_file=True)
+    terms = tables.core_lexicon(spark, small_dir).orderBy("position").collect()
+    (tmp_path / "words.txt").write_text("\n".join(r.term for r in terms) + "\n", encoding="utf-8")
+    for name in ("trend_store", "user_day_store"):
+        tables.table(spark, small_dir, name).write.parquet(f"{tmp_path}/store/{name}")
+    first, again = (sorted(map(tuple, batch.refresh_dashboard(
+        spark, f"{tmp_path}/crawl", f"{tmp_path}/words.txt", f"{tmp_path}/store").collect())) for _ in range(2))
+    assert first == again
+
+    # The fresh counts replace those of earlier runs; keys without a fresh count keep theirs.
+    old = {(r.series, r.date): r["count"] for r in S.current_trend_store(tables.table(spark, small_dir, "trend_store")).collect()}
+    for series, counts in (("dailytrend", jobs.daily_flagged_counts), ("overalldailytrend", jobs.daily_overall_counts)):
+        old |= {(series, r.date): r["count"] for r in counts(spark, small_dir).collect() if r.date != ""}
+    expect = {}
+    for (series, raw), count in old.items():
+        day = brute.parse_day(raw)
+        if day and dt.date(2016, 6, 1) <= day <= dt.date(2017, 6, 1):
+            expect[series, day.isoformat()] = expect.get((series, day.isoformat()), 0) + count
+    overall = {x: y for (series, x), y in expect.items() if series == "overalldailytrend"}
+    assert {x: y for chart, x, y in first if chart == "overall"} == overall
+    assert {x: y for chart, x, y in first if chart == "toxic"} == {x: expect.get(("dailytrend", x), 0) for x in overall}
+    assert sum(chart == "users" for chart, _, _ in first) == 50

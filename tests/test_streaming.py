@@ -213,3 +213,48 @@ def test_late_lines_report(spark, small_dir, lines_pd):
         expect[arrival] = (n + 1, late + (day is not None and day < arrival - dt.timedelta(days=1)),
                            und + (day is None))
     assert got == expect
+
+
+def test_repeat_offenders_are_reported_once(spark, tmp_path):
+    # Made-up lines: ann's second post is delivered twice, bob stays at two, and line 5 has no user.
+    def line(number, post, user, text="a clown"):
+        return number, dt.datetime(2016, 6, 1, 12, number, tzinfo=dt.timezone.utc), "\t".join([post, "", user, text, "", "2016-06-01", "0", ""])
+
+    parts = [[line(1, "p1", "ann"), line(2, "p2", "ann"), line(3, "p2", "ann"), line(4, "q1", "bob"), line(5, "r1", "")],
+             [line(6, "p2", "ann"), line(7, "p3", "ann", "hello"), line(9, "p5", "ann"), line(8, "p4", "ann")],
+             [line(10, "p6", "ann"), line(11, "q2", "bob"), line(12, "q1", "bob"), line(13, "s3", "cat"), line(14, "s4", "cat"),
+              line(15, "s5", "cat"), line(16, "s6", "cat")]]
+    lexicon = spark.createDataFrame([("clown", 1)], "term string, position bigint")
+
+    def run(name):
+        stream = read_line_stream(spark, f"{tmp_path}/lines")
+        J.run_to_end(J.append_rows(J.repeat_offenders(stream, lexicon), f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint", name))
+        found = spark.read.parquet(f"{tmp_path}/{name}").orderBy("username")
+        return [tuple(r) for r in found.select("username", "line_no", F.minute("arrived_at"), "ids").collect()]
+
+    for part in parts:
+        spark.createDataFrame(part, "line_no bigint, arrived_at timestamp, value string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        restarted = run("restarted")
+    assert restarted == run("once") == [("ann", 8, 8, ["p1", "p2", "p4"]), ("cat", 15, 15, ["s3", "s4", "s5"])]
+
+
+def test_repeat_offenders_of_the_line_table(spark, small_dir, lines_pd, tmp_path):
+    from lexiscope.plans import streams
+    # A short made-up lexicon of very common words, so that many users are flagged.
+    words = [r.word for r in tables.posts(spark, small_dir).select(F.explode(F.split("text", " ")).alias("word"))
+             .filter("word rlike '^[a-z]{2,}$'").groupBy("word").count().orderBy(F.desc("count"), "word").limit(3).collect()]
+    spark.createDataFrame([("core", i, w, None) for i, w in enumerate(words)], "lexicon string, position bigint, line string, tag string") \
+        .write.parquet(f"{tmp_path}/lexicon_lines.parquet")
+    tables.table(spark, small_dir, "post_lines").write.parquet(f"{tmp_path}/post_lines.parquet")
+    seen, expect = {}, {}
+    for r, f in _valid(lines_pd):
+        user = f[2] if f[2] is not None else f[1]
+        if user is None or f[0] is None or not brute.match_keywords(f[3], {w: w for w in words}):
+            continue
+        ids = seen.setdefault(user, [])
+        if f[0] not in ids:
+            ids.append(f[0])
+            if len(ids) == 3:
+                expect[user] = (r.line_no, r.arrived_at, list(ids))
+    got = {r.username: tuple(r)[1:] for r in streams.stream_repeat_offenders(spark, str(tmp_path)).collect()}
+    assert got == expect and len(expect) > 1
