@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscope.functions.posts import label_class
-from lexiscope.operators.matching import canonical_terms, has_keyword
+from lexiscope.operators.matching import flag_posts
 
 # Runs of Unicode letters, marks, decimal digits and underscores.
 WORD = r"[\p{L}\p{M}\p{Nd}_]+"
@@ -20,11 +20,13 @@ def compare_lexicons(posts: DataFrame, lexicons: dict[str, DataFrame]) -> DataFr
     flagged share of all harmful posts; NULL where there is nothing to divide by.
     All lexicons are counted in one pass over the posts.
     """
-    flags = {name: has_keyword(F.col("text"), canonical_terms(terms)) for name, terms in lexicons.items()}
     label = label_class("label")
     rows = posts.filter(F.col("text").isNotNull()).select(
-        F.array(*flags.values()).alias("flags"), label.isNotNull().alias("labelled"),
-        F.coalesce(label.isin(*HARMFUL), F.lit(False)).alias("harmful"))
+        "text", label.isNotNull().alias("labelled"), F.coalesce(label.isin(*HARMFUL), F.lit(False)).alias("harmful"))
+    places = [f"in_{i}" for i in range(len(lexicons))]
+    for place, terms in zip(places, lexicons.values(), strict=True):
+        rows = flag_posts(rows, terms, flag=place)
+    rows = rows.select("labelled", "harmful", F.array(*places).alias("flags"))
     hits = F.size(F.filter("flags", lambda flag: flag))
 
     def counts(place: int) -> Column:
@@ -32,8 +34,8 @@ def compare_lexicons(posts: DataFrame, lexicons: dict[str, DataFrame]) -> DataFr
         return F.struct(F.count_if(here).alias("flagged"), F.count_if(here & (hits == 1)).alias("only_here"),
                         F.count_if(here & F.col("labelled")).alias("labelled"), F.count_if(here & F.col("harmful")).alias("harmful"))
 
-    totals = rows.agg(F.count_if("harmful").alias("all_harmful"), *(counts(i).alias(f"_{i}") for i in range(len(flags))))
-    each = F.array(*(F.struct(F.lit(name).alias("lexicon"), F.col(f"_{i}").alias("n")) for i, name in enumerate(flags)))
+    totals = rows.agg(F.count_if("harmful").alias("all_harmful"), *(counts(i).alias(f"_{i}") for i in range(len(lexicons))))
+    each = F.array(*(F.struct(F.lit(name).alias("lexicon"), F.col(f"_{i}").alias("n")) for i, name in enumerate(lexicons)))
     return totals.select("all_harmful", F.explode(each).alias("l")).select(
         "l.lexicon", "l.n.flagged", "l.n.only_here",
         F.try_divide("l.n.harmful", "l.n.labelled").alias("precision"), F.try_divide("l.n.harmful", "all_harmful").alias("recall"))
@@ -46,7 +48,7 @@ def labelled_words(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     the posts themselves.
     """
     label = label_class("label")
-    missed = posts.filter(F.col("text").isNotNull() & label.isNotNull() & ~has_keyword(F.col("text"), canonical_terms(lexicon)))
+    missed = flag_posts(posts.filter(F.col("text").isNotNull() & label.isNotNull()), lexicon).filter("not flagged")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     return (
         missed.select(label.isin(*HARMFUL).alias("harmful"),

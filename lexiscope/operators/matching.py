@@ -17,8 +17,9 @@ column) and differ in their rules:
   matchers: case-sensitive Unicode whole words, first listed term wins; and
   the first white-space-delimited term of the lower-cased text.
 
-The other matchers read their lexicon once on the driver to build a pattern;
-:func:`collect_terms` refuses lexicons above ``MAX_LEXICON_TERMS``.
+The main matcher compiles a lexicon of at most ``MAX_LEXICON_TERMS`` terms, read
+once on the driver, and joins a larger one; the matches are the same.  The
+alternative matchers and the streams compile theirs and refuse a larger one.
 """
 
 from __future__ import annotations
@@ -40,11 +41,15 @@ _ASCII_NON_WORD_CLASS = "[^a-z0-9_]"
 _UNICODE_WORD_CLASS = r"[\p{L}\p{M}\p{Nd}\p{Pc}]"
 
 
+class LexiconTooLarge(ValueError):
+    """A lexicon above the size that is compiled into a pattern."""
+
+
 def collect_terms(lexicon: DataFrame, cols: list[str], order_by: str) -> list[tuple]:
     """Read a bounded lexicon to the driver, refusing one above the bound."""
     rows = lexicon.select(*cols).orderBy(order_by).limit(MAX_LEXICON_TERMS + 1).collect()
     if len(rows) > MAX_LEXICON_TERMS:
-        raise ValueError(f"more than {MAX_LEXICON_TERMS} terms: use match_keywords_join")
+        raise LexiconTooLarge(f"more than {MAX_LEXICON_TERMS} terms: use match_keywords_join")
     return [tuple(r) for r in rows]
 
 
@@ -99,6 +104,16 @@ def canonical_terms(lexicon: DataFrame) -> list[tuple[str, str]]:
     return [(k, t) for k, t in collect_terms(canon, ["term_key", "term"], "term_key")]
 
 
+def compiled_terms(posts: DataFrame, lexicon: DataFrame) -> list[tuple[str, str]] | None:
+    """The lexicon's :func:`canonical_terms`, or None if it has to be joined; a stream cannot join it."""
+    try:
+        return canonical_terms(lexicon)
+    except LexiconTooLarge:
+        if posts.isStreaming:
+            raise
+        return None
+
+
 def _spelling_lookup(pairs: list[tuple[str, str]], col: Column) -> Column:
     """Map each lower-cased match in an array column to its reported spelling."""
     if not pairs:
@@ -154,7 +169,9 @@ def match_keywords(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
     with NULL text are dropped unless ``keep_null_text`` (then match is NULL
     and n_matches 0).
     """
-    pairs = canonical_terms(lexicon)
+    pairs = compiled_terms(posts, lexicon)
+    if pairs is None:
+        return match_keywords_join(posts, lexicon, text_col, keep_null_text)
     src = posts if keep_null_text else posts.filter(F.col(text_col).isNotNull())
     match = keyword_matches(F.col(text_col), pairs)
     return src.withColumn("match", match).withColumn(
@@ -170,14 +187,20 @@ def has_keyword(text: Column, pairs: list[tuple[str, str]]) -> Column:
     return F.coalesce(F.lower(text).rlike(keyword_pattern([k for k, _ in pairs])), F.lit(False))
 
 
-def flag_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """Keep every row and add ``flagged``: the text has at least one main-matcher match."""
-    return posts.withColumn("flagged", has_keyword(F.col(text_col), canonical_terms(lexicon)))
+def flag_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "text", flag: str = "flagged") -> DataFrame:
+    """Keep every row and add the column ``flag``: the text has at least one main-matcher match."""
+    pairs = compiled_terms(posts, lexicon)
+    if pairs is None:
+        matched = match_keywords_join(posts, lexicon, text_col, keep_null_text=True)
+        return matched.withColumn(flag, F.col("n_matches") > 0).select(*posts.columns, flag)
+    return posts.withColumn(flag, has_keyword(F.col(text_col), pairs))
 
 
-def only_matched(posts: DataFrame, pairs: list[tuple[str, str]], text_col: str = "text") -> DataFrame:
+def only_matched(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
     """The posts with a match and their ``match`` array, which is built for these posts alone."""
-    text = F.col(text_col)
+    pairs, text = compiled_terms(posts, lexicon), F.col(text_col)
+    if pairs is None:
+        return match_keywords_join(posts, lexicon, text_col).filter("n_matches > 0").drop("n_matches")
     return posts.filter(has_keyword(text, pairs)).withColumn("match", keyword_matches(text, pairs))
 
 
@@ -207,7 +230,8 @@ def matches_among(text: Column, terms: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, pattern, 1), lambda m: F.element_at(terms, m))
 
 
-def match_keywords_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+def match_keywords_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
+                        keep_null_text: bool = False) -> DataFrame:
     """The results of :func:`match_keywords`, for a lexicon of any size.
 
     The openings of every text are joined with those of the terms, which tells
@@ -219,7 +243,9 @@ def match_keywords_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "t
     terms = lexicon_canonical(lexicon).select(
         F.regexp_extract("term_key", f"^(?:{_THREE_PIECES}|{_PIECE})", 0).alias("_opening"), "term_key", "term")
     lowered = F.lower(F.col(text_col))
-    src = posts.filter(F.col(text_col).isNotNull()).withColumn("_text_key", F.sha2(lowered, 256))
+    src = posts if keep_null_text else posts.filter(F.col(text_col).isNotNull())
+    # Rows without text get a key each, so that they spread over all tasks.
+    src = src.withColumn("_text_key", F.coalesce(F.sha2(lowered, 256), F.monotonically_increasing_id().cast("string")))
     held = (
         src.select("_text_key", F.explode(openings(lowered)).alias("_opening"))
         .join(terms, "_opening")
@@ -227,8 +253,9 @@ def match_keywords_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "t
     )
     return (
         src.join(held, "_text_key", "left")
-        .withColumn("match", F.coalesce(matches_among(lowered, F.col("_terms")), F.array().cast("array<string>")))
-        .select(*posts.columns, "match", F.size("match").alias("n_matches"))
+        .withColumn("match", F.when(F.col(text_col).isNotNull(), F.coalesce(
+            matches_among(lowered, F.col("_terms")), F.array().cast("array<string>"))))
+        .select(*posts.columns, "match", F.coalesce(F.size("match"), F.lit(0)).alias("n_matches"))
     )
 
 

@@ -31,7 +31,7 @@ FLAGGED_COLUMNS = ["id", "userid", "username", "hashtags", "date", "retweet_coun
 
 def flagged_table(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Rows with at least one lexicon match, text renamed ``inputtext``, with the match array."""
-    matched = M.only_matched(posts, M.canonical_terms(lexicon))
+    matched = M.only_matched(posts, lexicon)
     return matched.withColumnRenamed("text", "inputtext").select(*FLAGGED_COLUMNS)
 
 

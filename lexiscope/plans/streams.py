@@ -47,7 +47,7 @@ def stream_daily_trend(spark: SparkSession, tables_dir: str, store: str | None =
     """Daily overall and flagged counts kept current over the line stream."""
     out = store or new_output_dir(spark, "stream-daily-trend")
     counts = J.daily_trend_counts(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
-    J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "daily_trend"))
+    J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "daily_trend", ["date"]))
     return J.current_counts(spark, f"{out}/counts", ["date"], ["overallcount", "hatecount"])
 
 
@@ -55,7 +55,7 @@ def stream_keyword_counts(spark: SparkSession, tables_dir: str, store: str | Non
     """Keyword occurrences kept current over the line stream."""
     out = store or new_output_dir(spark, "stream-keywords")
     counts = J.keyword_counts(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
-    J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "keyword_counts"))
+    J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "keyword_counts", ["keyword"]))
     return J.current_counts(spark, f"{out}/counts", ["keyword"], ["occurrences", "n_lines"])
 
 
@@ -63,7 +63,7 @@ def stream_user_daily_counts(spark: SparkSession, tables_dir: str, store: str |
     """Posts per user and raw date kept current over the line stream."""
     out = store or new_output_dir(spark, "stream-user-days")
     counts = J.user_date_counts(_lines(spark, tables_dir))
-    J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "user_daily_counts"))
+    J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "user_daily_counts", ["username", "date"]))
     return J.current_counts(spark, f"{out}/counts", ["username", "date"], ["count"])
 
 

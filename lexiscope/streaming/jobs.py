@@ -8,8 +8,9 @@ replayed micro-batch cannot double anything:
   finished batch; each output is a query of its own;
 * running counts are emitted in ``update`` mode as a log of per-batch
   folders; the current value of a key is the one from its latest batch
-  (:func:`current_counts`), so the log never has to be rewritten whole, and
-  rows a replay writes again change nothing.
+  (:func:`current_counts`), so the log is never rewritten, and rows a replay
+  writes again change nothing.  Now and then a batch writes all current values:
+  older folders are then read no more and may be deleted.
 
 The jobs run with ``availableNow``: they take everything that has arrived,
 in micro-batches, and stop; a scheduler runs them again for new files.
@@ -17,6 +18,7 @@ in micro-batches, and stop; a scheduler runs them again for new files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -32,6 +34,8 @@ from lexiscope.streaming.lines import parse_lines
 
 # A line counts for days up to this many before the day it arrives.
 MOST_LATE_DAYS = 30
+BATCHES_PER_SNAPSHOT = 50
+BATCH_FOLDER = re.compile(r"/batch_id=(\d+)/")
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
@@ -47,10 +51,17 @@ def append_outputs(outputs: dict[str, DataFrame], out: str, checkpoint: str) ->
     return [append_rows(rows, f"{out}/{name}", f"{checkpoint}/{name}", name) for name, rows in outputs.items()]
 
 
-def update_counts(counts: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Write a streaming aggregation's updated rows per batch into ``out/batch_id=N``."""
+def update_counts(counts: DataFrame, out: str, checkpoint: str, name: str, keys: list[str]) -> StreamingQuery:
+    """Write a streaming aggregation's updated rows per batch into ``out/batch_id=N``.
+
+    Every BATCHES_PER_SNAPSHOT batches the current values of all keys are written.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            values = [c for c in batch.columns if c not in keys]
+            before = current_counts(batch.sparkSession, out, keys, values, upto=batch_id - 1)
+            batch = before.join(batch, keys, "left_anti").unionByName(batch)
         batch.write.mode("append").parquet(f"{out}/batch_id={batch_id}")
 
     return (
@@ -65,11 +76,14 @@ def read_appended(spark: SparkSession, out: str, columns: list[str]) -> DataFram
     return spark.read.parquet(out).select(*columns)
 
 
-def current_counts(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value of each key in a per-batch count log."""
+def current_counts(spark: SparkSession, out: str, keys: list[str], values: list[str], upto: int | None = None) -> DataFrame:
+    """The latest value of each key in a per-batch count log, by default after its last batch."""
     log = spark.read.parquet(out)
+    if upto is None:
+        upto = max((int(found[1]) for found in map(BATCH_FOLDER.search, log.inputFiles()) if found), default=0)
+    since = log.filter(F.col("batch_id").between(upto - upto % BATCHES_PER_SNAPSHOT, upto))
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}") for c in values])
+    return since.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}") for c in values])
 
 
 # ---------------------------------------------------------------- stream jobs
@@ -87,7 +101,7 @@ def flagged_stream(lines: DataFrame, lexicon: DataFrame, out: str, checkpoint: s
     The lexicon pattern is compiled once when the query starts.
     """
     valid, quarantine = parse_lines(lines)
-    flagged = M.only_matched(valid, M.canonical_terms(lexicon)).select(
+    flagged = M.only_matched(valid, lexicon).select(
         "line_no", "id", "userid", "username", "hashtags", "date", "retweet_count", "label",
         F.col("text").alias("inputtext"), "match")
     return append_outputs({"flagged": flagged, "quarantine": quarantine}, out, checkpoint)

@@ -101,6 +101,20 @@ def test_join_matcher_takes_more_terms_than_a_pattern(spark, odd_posts):
     assert got == {str(i): brute.match_keywords(t, canon) for i, t in enumerate(ODD_TEXTS) if t is not None}
 
 
+def test_large_lexicons_are_joined(spark, odd_posts, lexicon, monkeypatch):
+    from lexiscope.operators.lexicon_review import compare_lexicons
+    posts = odd_posts.withColumn("label", F.lit("hate"))
+
+    def results():
+        return [sorted(map(str, df.collect())) for df in (
+            M.match_keywords(posts, lexicon), M.match_keywords(posts, lexicon, keep_null_text=True), M.flag_posts(posts, lexicon),
+            M.only_matched(posts, lexicon), compare_lexicons(posts, {"all": lexicon, "few": lexicon.filter("position < 3")}))]
+
+    compiled = results()
+    monkeypatch.setattr(M, "MAX_LEXICON_TERMS", 2)
+    assert results() == compiled and compiled[3]
+
+
 def test_join_matcher_without_terms(odd_posts, lexicon):
     assert set(map(tuple, _by_id(M.match_keywords_join(odd_posts, lexicon.limit(0)), "match").values())) == {()}
 

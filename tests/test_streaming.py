@@ -85,12 +85,14 @@ def test_made_up_lines(spark):
 
 def _run_daily(spark, src, lex, out, files_per_batch=None):
     counts = J.daily_trend_counts(read_line_stream(spark, src, files_per_batch), lex)
-    J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "daily_trend_test"))
+    J.run_to_end(J.update_counts(counts, f"{out}/counts", f"{out}/_checkpoint", "daily_trend_test", ["date"]))
     return {r.date: (r.overallcount, r.hatecount)
             for r in J.current_counts(spark, f"{out}/counts", ["date"], ["overallcount", "hatecount"]).collect()}
 
 
-def test_daily_trend_stream_survives_restart(spark, small_dir, lines_pd, tmp_path):
+@pytest.mark.parametrize("batches_per_snapshot", [50, 2])
+def test_daily_trend_stream_survives_restart(spark, small_dir, lines_pd, tmp_path, monkeypatch, batches_per_snapshot):
+    monkeypatch.setattr(J, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
     lex = tables.core_lexicon(spark, small_dir)
     folder = str(tmp_path)
     _write_parts(spark, lines_pd, f"{folder}/all", 4)
