@@ -6,6 +6,9 @@ substring of lowest random rank, and equal windows hold it at the same place.
 Suffixes that start at equal samples form a bucket.  Within a bucket, sorted one
 after the other, a rank of the whole stretch that a sample covers settles long
 ties at once; only stretches that agree in part are compared window by window.
+
+A passage that many documents share would fill one bucket.  So each batch of
+texts settles its own repeats first and sends one stretch of each to the bucket.
 """
 
 from __future__ import annotations
@@ -71,6 +74,20 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
+def dealt(bucket: np.ndarray, rank: np.ndarray, doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """Stretches for their buckets; one that an earlier document of the batch has whole is settled.
+
+    Settled stretches get a negative number of windows and are spread over all tasks.
+    """
+    key = mixed(bucket.view(np.uint64)) ^ rank.view(np.uint64)
+    order = np.lexsort((doc, key))
+    firsts = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0]) if len(order) else order
+    known = np.zeros(len(order), bool)
+    known[order] = doc[order] > np.repeat(doc[order][firsts], np.diff(np.r_[firsts, len(order)]))
+    columns = np.where(known, doc + (start >> 12), bucket), np.where(known, 0, rank), doc, start, np.where(known, -windows, windows)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "rank", "doc", "start", "windows"])
+
+
 def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every run of windows with the same cover sample."""
     for batch in small_slices(batches):
@@ -86,10 +103,8 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.ones(len(samples), bool)
         last[:-1] = first[1:] | ~inside[1:]
         starts, ends = np.flatnonzero(first & inside), np.flatnonzero(last & inside) + 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(samples[starts].view(np.int64)), pa.array(hashes(starts, ends + PASSAGE_BYTES - 1).view(np.int64)),
-             batch.column(0).take(pa.array(text[starts])), pa.array(starts - bounds[text[starts]]), pa.array(ends - starts)],
-            ["bucket", "rank", "doc", "start", "windows"])
+        yield dealt(samples[starts].view(np.int64), hashes(starts, ends + PASSAGE_BYTES - 1).view(np.int64),
+                    batch.column(0).to_numpy()[text[starts]], starts - bounds[text[starts]], ends - starts)
 
 
 def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +115,15 @@ def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first document and, while nothing else is in its bucket, its stretches.
     """
     carried, carried_is_out = None, False
+    names = ["doc", "start", "windows", "repeated"]
     for batch in batches:
+        known = batch.column(4).to_numpy() < 0
+        if known.any():
+            passed, batch = batch.filter(pa.array(known)), batch.filter(pa.array(~known))
+            yield pa.RecordBatch.from_arrays([passed.column(2), passed.column(3), pa.array(-passed.column(4).to_numpy()),
+                                              pa.array(np.ones(passed.num_rows, bool))], names)
+        if not batch.num_rows:
+            continue
         fresh = 0
         if carried is not None:
             fresh = carried.num_rows if carried_is_out else 0
@@ -122,7 +145,7 @@ def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = np.flatnonzero(waiting) if waiting.any() else ranks[-1:]
         carried, carried_is_out = batch.take(pa.array(keep)), bool(several[-1])
         chosen = batch.filter(pa.array(out))
-        yield pa.RecordBatch.from_arrays([*chosen.columns[2:], pa.array(whole[out])], ["doc", "start", "windows", "repeated"])
+        yield pa.RecordBatch.from_arrays([*chosen.columns[2:], pa.array(whole[out])], names)
 
 
 def in_buckets(rows: DataFrame) -> DataFrame:
@@ -139,10 +162,8 @@ def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.repeat(starts.flatten().to_numpy() - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         text = np.repeat(text, counts)
         place = at + bounds[text]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(Hashes(data)(place, place + PASSAGE_BYTES).view(np.int64)), pa.array(np.zeros(len(at), np.int64)),
-             batch.column(0).take(pa.array(text)), pa.array(at), pa.array(np.ones(len(at), np.int64))],
-            ["bucket", "rank", "doc", "start", "windows"])
+        yield dealt(Hashes(data)(place, place + PASSAGE_BYTES).view(np.int64), np.zeros(len(at), np.int64),
+                    batch.column(0).to_numpy()[text], at, np.ones(len(at), np.int64))
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
