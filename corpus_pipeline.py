@@ -22,7 +22,7 @@ WORDS_PER_SHINGLE = 5
 
 def accept_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents the quality classifier rejects."""
-    model = fit_quality(training_rows(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    model = fit_quality(training_rows(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")), docs)
     rejected = score_quality(docs, model).filter(F.col("score") < ACCEPTED_SCORE)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

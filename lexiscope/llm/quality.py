@@ -27,6 +27,10 @@ TRAINING_DOCUMENTS = 8000
 TRAINING_PARTS = 6
 WORD_ROWS, FORM_ROWS, DIMENSIONS = 16_384, 512, 48
 NEIGHBOUR_DISTANCE = 2
+# Sums travel in blocks of a few word rows, so that many tasks can add them up.
+ROWS_PER_BLOCK = 16
+PAIRS_AT_ONCE = 1 << 18
+SUMS = "block bigint, sums binary"
 HIDDEN, EPOCHS, BATCH, LEARNING_RATE, DECAY = 32, 60, 128, 0.003, 1e-4
 MAX_CACHED = 500_000
 ACCEPTED_SCORE = 0.7
@@ -100,19 +104,53 @@ def pooled_features(texts: list[str | None], words: np.ndarray, forms: np.ndarra
                       np.linalg.norm(by_form, axis=1, keepdims=True), repeats[:, None], np.log1p(lengths)[:, None]])
 
 
+def blocks_of(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+                                      ["block", "sums"])
+
+
 def neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row: for every word row, the sum of the sparse vectors of the words around it."""
-    sparse, sums = sparse_vectors(WORD_ROWS, 0), np.zeros((WORD_ROWS, DIMENSIONS))
+    """For every word row, the sum of the signs in the sparse vectors of the words around it.
+
+    Sums of signs are whole numbers, so they are the same in whatever order texts are read.
+    """
+    sparse, sums = sparse_vectors(WORD_ROWS, 0), np.zeros(WORD_ROWS * DIMENSIONS)
+    places = np.nonzero(sparse)[1].reshape(WORD_ROWS, -1)
+    signs = np.sign(np.take_along_axis(sparse, places, axis=1))
     for batch in small_slices(batches):
         rows, _, lengths = word_rows(batch.column(0).to_pylist())
         text = np.repeat(np.arange(len(lengths)), lengths)
         for distance in range(1, NEIGHBOUR_DISTANCE + 1):
             near = text[distance:] == text[:-distance]
             left, right = rows[:-distance][near], rows[distance:][near]
-            for dimension in range(DIMENSIONS):
-                sums[:, dimension] += np.bincount(left, sparse[right, dimension], WORD_ROWS)
-                sums[:, dimension] += np.bincount(right, sparse[left, dimension], WORD_ROWS)
-    yield pa.RecordBatch.from_pydict({"sums": [sums.astype("<f4").tobytes()]})
+            for word, other in ((left, right), (right, left)):
+                for at in range(0, len(word), PAIRS_AT_ONCE):
+                    some = other[at:at + PAIRS_AT_ONCE]
+                    cells = word[at:at + PAIRS_AT_ONCE, None] * DIMENSIONS + places[some]
+                    sums += np.bincount(cells.ravel(), signs[some].ravel(), len(sums))
+    blocks = sums.reshape(-1, ROWS_PER_BLOCK * DIMENSIONS)
+    yield blocks_of({int(block): blocks[block] for block in np.flatnonzero(blocks.any(axis=1))})
+
+
+def added_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the sums of each block."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, sums in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            total[block] = total.get(block, 0) + np.frombuffer(sums.as_buffer())
+    yield blocks_of(total)
+
+
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """The vector of every word row, from the neighbours its words have in all of ``texts``.
+
+    The executors add up the sums; the driver gets each block once, whatever the number of texts.
+    """
+    sums = np.zeros((WORD_ROWS // ROWS_PER_BLOCK, ROWS_PER_BLOCK * DIMENSIONS))
+    for row in texts.select("text").mapInArrow(neighbour_sums, SUMS).repartition("block").mapInArrow(added_sums, SUMS).collect():
+        sums[row.block] = np.frombuffer(row.sums)
+    words = sparse_vectors(WORD_ROWS, 0) + sums.reshape(WORD_ROWS, DIMENSIONS) / np.sqrt(DIMENSIONS // 8)
+    return (words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
 def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
@@ -148,20 +186,20 @@ def fit_temperature(raw: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(losses))])
 
 
-def fit_quality(labelled: DataFrame) -> Model | None:
+def fit_quality(labelled: DataFrame, documents: DataFrame | None = None) -> Model | None:
     """Trains on ``text`` and ``label`` (1 good, 0 bad); None without any labelled row.
 
-    At most TRAINING_DOCUMENTS rows are used, picked by a hash of their ``doc_id``.
-    Only sums and pooled features reach the driver, both of fixed size.
+    Word vectors come from the ``text`` of all ``documents``, labelled or not, and
+    without them from the labelled rows.  The network and its temperature are
+    fitted on all of ``labelled``, which ``training_rows`` bounds.
     """
     spark = labelled.sparkSession
     folder = new_output_dir(spark, "quality-sample")
     labelled.select("text", F.col("label").cast("int").alias("label")).repartition(TRAINING_PARTS).write.parquet(folder)
     sample = spark.read.parquet(folder)
-    words, forms = sparse_vectors(WORD_ROWS, 0), sparse_vectors(FORM_ROWS, 1)
-    for row in sample.select("text").mapInArrow(neighbour_sums, "sums binary").toLocalIterator():
-        words = words + np.frombuffer(row.sums, "<f4").reshape(WORD_ROWS, DIMENSIONS)
-    words = (words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1)).astype(np.float32)
+    if sample.isEmpty():
+        return None
+    words, forms = word_vectors(sample if documents is None else documents), sparse_vectors(FORM_ROWS, 1)
     vectors = spark.sparkContext.broadcast((words, forms))
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +208,6 @@ def fit_quality(labelled: DataFrame) -> Model | None:
             yield pa.RecordBatch.from_arrays([pa.array(list(features), pa.list_(pa.float64())), batch.column(1)], ["features", "label"])
 
     rows = sorted((r.features, r.label) for r in sample.mapInArrow(pooled, "features array<double>, label int").collect())
-    if not rows:
-        return None
     features, labels = np.array([f for f, _ in rows]), np.array([y for _, y in rows], float)
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
     features = (features - centre) / scale
@@ -220,7 +256,7 @@ def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is accepted."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    model = fit_quality(training_rows(documents, spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    model = fit_quality(training_rows(documents, spark.read.parquet(f"{tables_dir}/labels.parquet")), documents)
     return score_quality(documents, model).select(
         "doc_id", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))

@@ -31,6 +31,22 @@ def test_quality_separates_unseen_texts(spark):
     assert none is None and score_quality(spark.createDataFrame(odd, "doc_id bigint, text string, x int"), none).first().score == 0.5
 
 
+def test_quality_learns_words_from_unlabelled_texts(spark):
+    chance = random.Random(6)
+    good, bad, like_good, like_bad = ([f"{a}{i}" for i in range(12)] for a in ("good", "bad", "fine", "poor"))
+
+    def texts(words, count):
+        return [" ".join(chance.choices(words, k=30)) for _ in range(count)]
+
+    labelled = [(t, 1) for t in texts(good, 150)] + [(t, 0) for t in texts(bad, 150)]
+    unlabelled = texts(good + like_good, 300) + texts(bad + like_bad, 300)
+    model = fit_quality(spark.createDataFrame(labelled, "text string, label int"),
+                        spark.createDataFrame([(t,) for t in unlabelled + [t for t, _ in labelled] + [None]], "text string"))
+    unseen = list(enumerate(texts(like_good, 40) + texts(like_bad, 40)))
+    scores = {r.doc_id: r.score for r in score_quality(spark.createDataFrame(unseen, "doc_id bigint, text string"), model).collect()}
+    assert np.mean([(scores[i] >= 0.5) == (i < 40) for i in scores]) > 0.95
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.example.net/en/x?q", "http://example.net/de/", "http://net", "https://b.org/fr/#x", "b.org/fr/", None,
             "x://y.example.com/de/://z", "http://notnet/", "http://example.com.evil/de/"]
