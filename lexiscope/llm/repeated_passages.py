@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from lexiscope.llm.encoding import small_slices
 from lexiscope.llm.near_duplicates import mixed, stored
+from lexiscope.llm.row_keys import with_row_keys
 
 PASSAGE_BYTES = 50
 SAMPLE_BYTES = 20
 BASE = 0x9E3779B97F4A7C15
-LAST_ID = (1 << 63) - 1
 STRETCH = "bucket bigint, rank bigint, doc bigint, start bigint, windows bigint"
 
 
@@ -170,7 +170,7 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text, and the removed spans as starts and ends in bytes."""
     for batch in small_slices(batches):
         kept, spans = [], []
-        for text, starts, windows in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+        for text, starts, windows in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
             data, found = (text or "").encode(), []
             for start, count in sorted(zip(starts or [], windows or [], strict=True)):
                 end = start + count + PASSAGE_BYTES - 1
@@ -182,32 +182,35 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if found else data)
             spans.append(found)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-            ["doc", "kept", "spans"])
+            [*batch.columns[:2], pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+            ["doc", "doc_id", "kept", "spans"])
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """Per document ``doc_id``, ``kept`` (the remaining UTF-8 bytes) and ``spans`` (what was removed).
-
-    A byte goes if a string of 50 bytes that covers it also stands in a document
-    with a smaller id.  Strings are judged on the input, not on what is left.  A
-    NULL text is empty.  A NULL id counts as the largest.  Of rows that share an
-    id, the one with the smallest text stands for all.
-    """
-    rows = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("doc"), F.col("text").alias("text"))
-    if not rows.groupBy("doc").count().filter("count > 1").isEmpty():
-        rows = rows.groupBy("doc").agg(F.min("text").alias("text"))
+def cut_rows(keyed: DataFrame) -> DataFrame:
+    """``doc`` (the row key), ``doc_id``, ``kept`` and ``spans`` of every row with a ``row_key``."""
+    rows = keyed.select(F.col("row_key").alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
+    texts = rows.select("doc", "text")
 
     def listed(found: DataFrame) -> DataFrame:
         return found.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
 
-    first = stored(in_buckets(rows.mapInArrow(stretches, STRETCH)), "stretches")
-    partly = rows.join(listed(first.filter("not repeated")), "doc").select("doc", "text", "starts", "windows")
+    first = stored(in_buckets(texts.mapInArrow(stretches, STRETCH)), "stretches")
+    partly = texts.join(listed(first.filter("not repeated")), "doc").select("doc", "text", "starts", "windows")
     second = stored(in_buckets(partly.mapInArrow(windows_of, STRETCH)).filter("repeated"), "windows")
     repeats = listed(first.filter("repeated").union(second))
-    cuts = rows.join(repeats, "doc", "left").select("doc", "text", "starts", "windows").mapInArrow(
-        cut, "doc bigint, kept binary, spans array<struct<start: bigint, end: bigint>>")
-    return cuts.select(F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "kept", "spans")
+    return rows.join(repeats, "doc", "left").select("doc", "doc_id", "text", "starts", "windows").mapInArrow(
+        cut, "doc bigint, doc_id bigint, kept binary, spans array<struct<start: bigint, end: bigint>>")
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Per row ``doc_id``, ``kept`` (the remaining UTF-8 bytes) and ``spans`` (what was removed).
+
+    A byte goes if a string of 50 bytes that covers it also stands in an earlier
+    row.  Rows count in the order of their ids, NULL last; those that share an id
+    are texts of their own, in the order of the texts.  Strings are judged on the
+    input, not on what is left.  A NULL text is empty.
+    """
+    return cut_rows(with_row_keys(documents.select("doc_id", "text"))).select("doc_id", "kept", "spans")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -215,9 +218,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     A character cut in half at the edge of a passage goes as a whole.
     """
-    left = repeated_passages(documents).filter(F.size("spans") > 0).select("doc_id", F.try_validate_utf8("kept").alias("whole"), F.make_valid_utf8("kept").alias("valid"))
+    keyed = with_row_keys(documents)
+    left = cut_rows(keyed).filter(F.size("spans") > 0).select(F.col("doc").alias("row_key"), F.try_validate_utf8("kept").alias("whole"), F.make_valid_utf8("kept").alias("valid"))
     text = F.when(F.col("valid").isNull(), F.col("text")).otherwise(F.coalesce("whole", F.replace("valid", F.lit("�"), F.lit(""))))
-    return (documents.join(left, "doc_id", "left").withColumn("text", text).filter(F.col("valid").isNull() | (F.trim("text") != ""))
+    return (keyed.join(left, "row_key", "left").withColumn("text", text).filter(F.col("valid").isNull() | (F.trim("text") != ""))
             .withColumn("n_chars", F.length("text").cast("bigint")).select(documents.columns))
 
 
