@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns what the next one
 reads.  ``run`` stores every stage as Parquet in the session's shared folder.
+Every row is a document of its own, also where its id repeats or is missing.
 """
 
 from __future__ import annotations
@@ -15,22 +16,30 @@ from lexiscope.llm.near_duplicates import near_duplicate_components
 from lexiscope.llm.packing import pack_documents
 from lexiscope.llm.quality import ACCEPTED_SCORE, fit_quality, score_quality, training_rows
 from lexiscope.llm.repeated_passages import without_repeats
+from lexiscope.llm.row_keys import with_row_keys
 from lexiscope.session import new_output_dir
 
 WORDS_PER_SHINGLE = 5
 
 
+def by_row(rows: DataFrame) -> DataFrame:
+    """The rows with their unique key in place of the id."""
+    return rows.withColumn("doc_id", F.col("row_key"))
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents the quality classifier rejects."""
     model = fit_quality(training_rows(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")), docs)
-    rejected = score_quality(docs, model).filter(F.col("score") < ACCEPTED_SCORE)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    rejected = score_quality(by_row(rows), model).filter(F.col("score") < ACCEPTED_SCORE)
+    return rows.join(rejected.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicate_components(docs, WORDS_PER_SHINGLE).filter(F.col("doc_id") != F.col("component_id"))
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    dropped = near_duplicate_components(by_row(rows), WORDS_PER_SHINGLE).filter(F.col("doc_id") != F.col("component_id"))
+    return rows.join(dropped.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +49,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and thins out documents until the sources stand in their target weights."""
-    return mixed_documents(docs, mix_sources(docs))
+    rows = with_row_keys(docs)
+    mix = mix_sources(by_row(rows)).withColumnRenamed("doc_id", "row_key")
+    return mixed_documents(rows, mix, "row_key").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -79,18 +79,19 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_
     return dealt.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 
-def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents as often as the mix takes them; the last copy may be the first words of the text.
 
-    ``n_chars`` follows the new text.  Rows are matched by ``doc_id``, which must not repeat.
+    ``n_chars`` follows the new text.  Rows are matched by ``key``, which must be
+    unique and never NULL; ``with_row_keys`` adds such a column.
     """
-    taken = mix.select("doc_id", "size", "taken").filter(F.col("taken") > 0)
-    copies = taken.select("doc_id", F.explode(F.filter(
+    taken = mix.select(key, "size", "taken").filter(F.col("taken") > 0)
+    copies = taken.select(key, F.explode(F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda i: F.least(F.col("size"), F.col("taken") - i * F.col("size"))),
         lambda words: words > 0)).alias("words"), "size")
     first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), F.col("words").cast("int")), "")
     text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(first)
-    return (documents.join(copies, "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
+    return (documents.join(copies, key).withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
             .select(documents.columns))
 
 
