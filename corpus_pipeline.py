@@ -28,8 +28,10 @@ def by_row(rows: DataFrame) -> DataFrame:
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops the documents the quality classifier rejects."""
+    """Drops the documents the quality classifier rejects; without a usable label there is none, and all stay."""
     model = fit_quality(training_rows(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")), docs)
+    if model is None:
+        return docs
     rows = with_row_keys(docs)
     rejected = score_quality(by_row(rows), model).filter(F.col("score") < ACCEPTED_SCORE)
     return rows.join(rejected.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 
-from corpus_pipeline import drop_near_duplicates, mix_to_weights
+from corpus_pipeline import accept_quality, drop_near_duplicates, mix_to_weights
 
 COLUMNS = "doc_id bigint, text string, source string, n_chars bigint"
 
 
+def test_quality_keeps_all_without_labels(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "some text", "a", 9), (None, "more text", "a", 9), (2, None, "b", 0)], COLUMNS)
+    assert sorted(accept_quality(spark, docs, str(tmp_path)).collect(), key=str) == sorted(docs.collect(), key=str)
+
+
 def test_mixing_takes_each_row_by_itself(spark):
     # Of two sources of equal size, weighted 3 to 1, the first is taken twice.
     rows = [(i, f"{name} " * 40, "a", 0) for i, name in ((1, "one"), (1, "two"), (None, "three"), (None, "four"))]
