@@ -1,11 +1,11 @@
-"""Removing passages that an earlier document already has, by sorting suffixes bucket by bucket.
+"""Removing passages that an earlier document already has, by fingerprints met in buckets.
 
-Sorting every suffix of a corpus takes many times its size.  Here only a cover
-of the positions is sorted: each window of 50 bytes holds one cover sample, the
+Sorting every suffix of a corpus takes many times its size.  Here no suffix is
+sorted; hashes of a cover of the positions are compared instead.  Each window of 50 bytes holds one cover sample, the
 substring of lowest random rank, and equal windows hold it at the same place.
-Suffixes that start at equal samples form a bucket.  Within a bucket, sorted one
-after the other, a rank of the whole stretch that a sample covers settles long
-ties at once; only stretches that agree in part are compared window by window.
+Stretches around equal samples form a bucket.  Within a bucket, a hash of the
+whole stretch that a sample covers, its rank, finds those that are equal at once;
+only stretches that agree in part are compared by the hashes of their windows.
 
 A passage that many documents share would fill one bucket.  So each batch of
 texts settles its own repeats first and sends one stretch of each to the bucket.
