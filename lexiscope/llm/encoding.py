@@ -15,17 +15,20 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_CACHED = 1_000_000
 MAX_CACHED_LENGTH = 64
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE, BYTES_AT_ONCE = 256, 1 << 22
 # After a letter, a run of these is a pre-token of its own.
 CLOSING_MARKS = ".,!?;:$%&*#"
 
 # Spaces between two visible characters: the places where a text may be cut.
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
+INNER_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 # Letters up to here have had their class and case since Unicode 1.1.
 LAST_LATIN = "ɏ"
 
@@ -68,11 +71,13 @@ class Segments(dict):
         word = segment.rstrip(CLOSING_MARKS)
         if encoder.spaced and self.lead and (not segment or segment[0].isspace() or segment[-1].isspace()):
             raise UnsafeCut
-        line, _, following = segment.partition("\n")
+        line, *following = INNER_LINE_BREAK.split(segment)
         if word != segment and is_latin_word(word):
             packed = self[word] + encoder.bare[segment[len(word):]]
-        elif line and following and not line[-1].isspace() and not following[0].isspace():
-            packed = self[line] + encoder.bare["\n"] + encoder.bare[following]
+        elif following:
+            # Line breaks and lines by turns; no line here holds a further inner break.
+            parts = [self[line], *(part for next_line in following for part in (encoder.bare["\n"], encoder.bare[next_line]))]
+            packed = b"".join(parts) if isinstance(parts[0], bytes) else sum(parts)
         elif encoder.dropped and segment != segment.lower() and is_latin_word(segment.lower()):
             packed = self[segment.lower()]
         elif is_latin_word(segment) and (not encoder.dropped or segment == segment.lower()):
@@ -157,7 +162,14 @@ ENCODERS: dict[tuple, TextEncoder] = {}
 
 
 def small_slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of few rows, so that few texts are Python strings at a time."""
+    """The batches in slices of few rows and few bytes of text, so that little of it is Python strings at a time."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        texts = [column for column in batch.columns if pa.types.is_string(column.type) or pa.types.is_binary(column.type)]
+        ends = np.cumsum(sum((pc.fill_null(pc.binary_length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts),
+                             np.zeros(batch.num_rows, np.int64)))
+        at = 0
+        while at < batch.num_rows:
+            full = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BYTES_AT_ONCE, "right"))
+            stop = min(max(full, at + 1), at + rows)
+            yield batch.slice(at, stop - at)
+            at = stop
