@@ -26,6 +26,8 @@ DROPPED_LETTER_EVERY = 31
 PIECES = 4
 # Buckets hold about this many letters, so that a search of long words takes no more memory.
 BUCKET_LETTERS = 20_000
+# Words of at least this length share one count of buckets.
+LONG_WORD = 64
 QUERIES_AT_ONCE = 1024
 FOUND = "word string, n_near bigint, best struct<fewer: bigint, form: string, form_n: bigint>"
 
@@ -57,11 +59,11 @@ def filed_words(words: DataFrame) -> DataFrame:
 
     ``length`` is that of the shorter word of a pair.
     """
-    size = F.length("word")
-    lengths = words.groupBy(size.alias("length")).agg(F.count("*").alias("words"))
-    buckets = lengths.select("length", F.ceil(F.col("words") * F.col("length") / BUCKET_LETTERS).alias("buckets"))
-    rows = words.select("word", "n", F.explode(F.array(size, size - 1)).alias("length")).join(buckets, "length")
-    length, filed = F.col("length"), []
+    size, length, filed = F.length("word"), F.col("length"), []
+    # One row per length up to LONG_WORD.
+    buckets = words.groupBy(F.least(size, F.lit(LONG_WORD)).alias("class")).agg(F.ceil(F.sum(size) / BUCKET_LETTERS).alias("buckets"))
+    rows = (words.select("word", "n", F.explode(F.array(size, size - 1)).alias("length"))
+            .join(F.broadcast(buckets), F.least(length, F.lit(LONG_WORD)) == F.col("class")))
     for piece in range(PIECES):
         before = F.substring("word", F.lit(1), piece_start(length, piece))
         after = length - piece_start(length, piece + 1)
