@@ -27,7 +27,7 @@ BITS_PER_COUNT = 512
 BLOCK_TOKENS = 1 << 20
 END_ID = 1
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("counts", pa.binary())])
-BLOCK_SCHEMA = ("shard int, block int, doc_ids array<bigint>, doc_tokens array<bigint>, "
+BLOCK_SCHEMA = ("shard int, block int, start bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
                 "levels array<struct<chunks: binary, more: binary, counts: binary>>")
 
 
@@ -82,14 +82,14 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder_in_worker(model.value, ids_to_bytes), ids_to_bytes([end_id])
-        shard, block, doc_ids, encoded, size = 0, 0, [], [], 0
+        shard, block, start, doc_ids, encoded, size = 0, 0, 0, [], [], 0
 
         def row() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([block], pa.int32()), pa.array([doc_ids], pa.list_(pa.int64())),
+                [pa.array([shard], pa.int32()), pa.array([block], pa.int32()), pa.array([start], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())),
                  pa.array([[len(e) // 4 for e in encoded]], pa.list_(pa.int64())),
                  pa.array([encode_levels(np.frombuffer(b"".join(encoded), "<u4"))], pa.list_(LEVEL))],
-                ["shard", "block", "doc_ids", "doc_tokens", "levels"])
+                ["shard", "block", "start", "doc_ids", "doc_tokens", "levels"])
 
         for batch in small_slices(batches):
             for shard, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -98,7 +98,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
                 size += len(encoded[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield row()
-                    block, doc_ids, encoded, size = block + 1, [], [], 0
+                    block, start, doc_ids, encoded, size = block + 1, start + size, [], [], 0
         if doc_ids:
             yield row()
 
@@ -106,15 +106,19 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     numbered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document ``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian, 32 bits)."""
+def token_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks of ``folder``, each ``start`` counted from the first token of all files."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
     tokens = F.aggregate("doc_tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    # One row per block of a million tokens; the running total is over these few.
-    sizes = blocks.select("shard", "block", tokens.alias("tokens"))
-    before = Window.orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("block_start"))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = blocks.groupBy("shard").agg(F.sum(tokens).alias("tokens")).select(
+        "shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("shard_start"))
+    # Two numbers per shard, which is one task's share of the documents.
+    return blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("shard_start") + F.col("start")).drop("shard_start")
+
 
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document ``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian, 32 bits)."""
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, 1):
             start, doc_ids, sizes, levels = (c.to_pylist()[0] for c in batch.columns)
@@ -124,10 +128,35 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 [pa.array(doc_ids, pa.int64()), pa.array(start + ends - np.array(sizes), pa.int64()), pa.array(texts, pa.binary())],
                 ["doc_id", "start", "ids"])
 
-    placed = blocks.join(starts, ["shard", "block"]).select("block_start", "doc_ids", "doc_tokens", "levels")
+    placed = token_blocks(spark, folder).select("start", "doc_ids", "doc_tokens", "levels")
     return placed.mapInArrow(documents, "doc_id bigint, start bigint, ids binary")
 
 
+def read_tokens(spark: SparkSession, folder: str, places: DataFrame) -> DataFrame:
+    """Adds ``token`` to distinct ``places``: ``doc_id`` and ``position`` within its document, from 0.
+
+    Only the bytes of the tokens asked for are decoded.  Places that do not exist
+    give no row; an id on several documents gives a row for each.
+    """
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
+    documents = blocks.select("shard", "block", F.posexplode(F.arrays_zip("doc_ids", "doc_tokens")).alias("nth", "of")).select(
+        "shard", "block", "nth", F.col("of.doc_ids").alias("doc_id"), F.col("of.doc_tokens").alias("tokens"))
+    asked = (places.select("doc_id", "position").distinct().join(documents, "doc_id").filter("position >= 0 and position < tokens")
+             .groupBy("shard", "block").agg(F.collect_list(F.struct("doc_id", "position", "nth")).alias("asked")))
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches, 1):
+            asked, sizes, levels = (column.to_pylist()[0] for column in batch.columns)
+            ends = np.cumsum(sizes)
+            yield pa.RecordBatch.from_pylist(
+                [{"doc_id": a["doc_id"], "position": a["position"],
+                  "token": token_at(levels, int(ends[a["nth"]]) - sizes[a["nth"]] + a["position"])} for a in asked],
+                pa.schema([("doc_id", pa.int64()), ("position", pa.int64()), ("token", pa.int64())]))
+
+    return blocks.join(asked, ["shard", "block"]).select("asked", "doc_tokens", "levels").mapInArrow(
+        tokens, "doc_id bigint, position bigint, token bigint")
+
+
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents as token files, reads them back and gives each one's place and checksum."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -13,7 +13,7 @@ from lexiscope.llm import encoding, packing, token_counts, token_files
 
 # Made-up texts: white space of every kind, marks, special strings, half characters and a very long word.
 TEXTS = [None, "", " ", "a", "a  b", " The end. ", "x \n y\r\n", "İst ΑΣ é é", "<|endoftext|> a <|ENDOFTEXT|>", "don't 12½...", "a\x1cb\xa0c",
-         "wort " * 3000, "x" * 5000, "same text", "same text"]
+         "\n".join(f"w{i % 700}" for i in range(100_000)), "wort " * 3000, "x" * 5000, "same text", "same text"]
 PIECES = [" ", "  ", "\n", "a", "The", "the.", "x,", "'s", "'S", "12", "...", "!?", "\t", "́", "ß", "中文", "😀", "_", "<|endoftext|>", "..a"]
 
 
@@ -77,5 +77,9 @@ def test_token_files_round_trip(spark, documents, tmp_path):
         expected = [*ids_of("word_bpe_49k.json", TEXTS[r.doc_id]), 1]
         assert (r.start, bytes(r.ids)) == (start, struct.pack(f"<{len(expected)}I", *expected))
         start += len(expected)
+    places = [(i, n) for i in range(len(TEXTS)) for n in (0, 2, 70, -1)]
+    ids = {i: [*ids_of("word_bpe_49k.json", text), 1] for i, text in enumerate(TEXTS)}
+    tokens = token_files.read_tokens(spark, f"{tmp_path}/ids", spark.createDataFrame(places * 2, "doc_id bigint, position bigint")).collect()
+    assert sorted(map(tuple, tokens)) == sorted((i, n, ids[i][n]) for i, n in places if 0 <= n < len(ids[i]))
     token_files.write_token_files(documents.limit(0), encoding.tokenizer_path("word_bpe_49k.json"), f"{tmp_path}/none")
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
