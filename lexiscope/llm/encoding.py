@@ -149,8 +149,17 @@ def ids_to_bytes(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+def sole_cache(cache: dict) -> None:
+    """Empties the caches that other jobs left in this worker process, which Spark uses again and again."""
+    for other in KEPT_CACHES:
+        if other is not cache:
+            other.clear()
+    KEPT_CACHES[:] = [cache]
+
+
 def encoder_in_worker(tokenizer_json: str, pack: Callable) -> TextEncoder:
     """The worker process's encoder, kept from task to task."""
+    sole_cache(ENCODERS)
     key = (hash(tokenizer_json), pack)
     if key not in ENCODERS:
         ENCODERS.clear()
@@ -159,6 +168,7 @@ def encoder_in_worker(tokenizer_json: str, pack: Callable) -> TextEncoder:
 
 
 ENCODERS: dict[tuple, TextEncoder] = {}
+KEPT_CACHES: list[dict] = []
 
 
 def small_slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.llm.encoding import small_slices
+from lexiscope.llm.encoding import small_slices, sole_cache
 from lexiscope.session import new_output_dir
 
 # A pair of similarity 0.8 shares no band with a probability of 7 in a million.
@@ -75,6 +75,7 @@ def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
 
 
 def signatures(words_per_shingle: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sole_cache(WORD_HASHES)
     for batch in small_slices(batches):
         sets = [shingle_set(text, words_per_shingle) for text in batch.column(1).to_pylist()]
         sizes = np.array([len(s) for s in sets])
@@ -129,6 +130,7 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, words_per_shingle: i
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sole_cache(WORD_HASHES)
         for batch in small_slices(batches):
             sets = [shingle_set(text, words_per_shingle).view(np.int64) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])

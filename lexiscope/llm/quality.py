@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.llm.encoding import small_slices
+from lexiscope.llm.encoding import small_slices, sole_cache
 from lexiscope.session import new_output_dir
 
 # Labelled documents the classifier is fitted on, at most.
@@ -117,6 +117,7 @@ def neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     sparse, sums = sparse_vectors(WORD_ROWS, 0), np.zeros(WORD_ROWS * DIMENSIONS)
     places = np.nonzero(sparse)[1].reshape(WORD_ROWS, -1)
     signs = np.sign(np.take_along_axis(sparse, places, axis=1))
+    sole_cache(ROWS)
     for batch in small_slices(batches):
         rows, _, lengths = word_rows(batch.column(0).to_pylist())
         text = np.repeat(np.arange(len(lengths)), lengths)
@@ -232,6 +233,7 @@ def score_quality(documents: DataFrame, model: Model | None) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
+        sole_cache(ROWS)
         for batch in small_slices(batches):
             features = (pooled_features(batch.column(1).to_pylist(), m.words, m.forms) - m.centre) / m.scale
             score = 1 / (1 + np.exp(-np.clip(logits(features, m.layers) / m.temperature, -30, 30)))
