@@ -19,6 +19,8 @@ from lexiscope.functions.text import null_if_blank, strip_ws
 # The dashboard's date range, both ends included.
 RANGE_START = dt.date(2016, 6, 1)
 RANGE_END = dt.date(2017, 6, 1)
+# Distinct raw dates that are sent to every task, at most: a few megabytes.
+MOST_DATE_SPELLINGS = 50_000
 
 ALL_POST_COLUMNS = POST_COLUMNS + ["file_name"]
 
@@ -58,12 +60,17 @@ def with_day(posts: DataFrame, date_col: str = "date") -> DataFrame:
 
 def posts_in_date_range(posts: DataFrame, start: dt.date = RANGE_START,
                         end: dt.date = RANGE_END) -> DataFrame:
-    """Rows whose parsed day lies in the range, with ``day`` added.
+    """Rows whose parsed day lies in the range, with ``day`` added; no post is shuffled.
 
-    Each distinct raw date is parsed once and joined back; there are few of them.
+    Each distinct raw date is parsed once and sent to the posts.  Were there more
+    than MOST_DATE_SPELLINGS of them, each post's date would be parsed instead.
     """
-    days = parse_post_dates(posts).filter(held(in_range("day", start, end), "n_posts"))
-    return posts.join(days.select(F.col("raw_date").alias("date"), "day"), "date").select(*posts.columns, "day")
+    days = parse_post_dates(posts).filter(held(in_range("day", start, end), "n_posts")).select(F.col("raw_date").alias("date"), "day")
+    found = days.limit(MOST_DATE_SPELLINGS + 1).collect()
+    if len(found) > MOST_DATE_SPELLINGS:
+        return with_day(posts).filter(in_range("day", start, end))
+    known = posts.sparkSession.createDataFrame(found, days.schema)
+    return posts.join(F.broadcast(known), "date").select(*posts.columns, "day")
 
 
 PARSE_POST_DATES_SQL = f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.dates import parse_day, parse_day_sql
@@ -67,17 +67,39 @@ def daily_trend_report(trend_store: DataFrame, start: dt.date = RANGE_START,
         .withColumn("day", parse_day("date"))
         .filter(in_range("day", start, end))
     )
-    per_day = cur.groupBy("day").agg(
-        F.sum(F.when(F.col("series") == "overalldailytrend", F.col("count"))).alias("overallcount"),
-        F.coalesce(F.sum(F.when(F.col("series") == "dailytrend", F.col("count"))), F.lit(0))
-        .cast("bigint").alias("hatecount"),
-    )
-    return (
-        per_day.filter(F.col("overallcount").isNotNull())
-        .select(F.col("day").alias("date"), F.col("overallcount").cast("bigint").alias("overallcount"),
-                "hatecount")
-        .orderBy("date")
-    )
+    return _per_day(cur, "day").select(F.col("day").alias("date"), "overallcount", "hatecount").orderBy("date")
+
+
+def _per_day(counts: DataFrame, *keys: str) -> DataFrame:
+    """``overallcount`` and ``hatecount`` of each key that has an overall count."""
+    return counts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("series") == "overalldailytrend", F.col("count"))).cast("bigint").alias("overallcount"),
+        F.coalesce(F.sum(F.when(F.col("series") == "dailytrend", F.col("count"))), F.lit(0)).cast("bigint").alias("hatecount"),
+    ).filter(F.col("overallcount").isNotNull())
+
+
+def trend_history(trend_store: DataFrame) -> DataFrame:
+    """The daily trend as it stood after each run: ``run_id, as_of, date, overallcount, hatecount``.
+
+    A run's chart holds what had been written up to its latest row, by any run.
+    The runs' times are numbered, and each stored count is in force from the first
+    time that knows it until the next count of its key, so no chart is computed
+    from the start.
+    """
+    runs = trend_store.groupBy("run_id").agg(F.max("written_at").alias("as_of"))
+    # One row per run and per distinct time of writing, of which a run has few.
+    times = (trend_store.select("written_at").distinct().join(runs.select(F.col("as_of").alias("written_at"), F.lit(1).alias("ends")).distinct(), "written_at", "left")
+             .select("written_at", F.coalesce(F.count("ends").over(Window.orderBy("written_at").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("step")))
+    last = F.max_by("count", F.struct("written_at", "run_id", "count"))
+    key = Window.partitionBy("series", "date").orderBy("step")
+    known = (trend_store.join(times, "written_at").groupBy("series", "date", "step").agg(last.alias("count"))
+             .withColumn("until", F.lead("step").over(key)).withColumn("day", parse_day("date")).filter("day is not null"))
+    ends = runs.join(times, runs["as_of"] == times["written_at"]).select("run_id", "as_of", "step")
+    steps = ends.select(F.max("step").alias("last_step"))
+    in_force = known.join(F.broadcast(steps)).select(
+        "series", "day", "count", F.explode(F.sequence("step", F.coalesce(F.col("until") - 1, "last_step"))).alias("step"))
+    charts = _per_day(in_force, "step", "day")
+    return ends.join(charts, "step").select("run_id", "as_of", F.col("day").alias("date"), "overallcount", "hatecount")
 
 
 def top_users_report(user_day_store: DataFrame, n: int = 50, start: dt.date = RANGE_START,
@@ -117,6 +139,24 @@ HAVING SUM(count) FILTER (WHERE series = 'overalldailytrend') IS NOT NULL
 ORDER BY date
 """
 
+TREND_HISTORY_SQL = f"""
+-- For each run, the current value of every key among the rows written up to the run's latest one.
+WITH runs AS (SELECT run_id, MAX(written_at) AS as_of FROM trend_store GROUP BY run_id),
+known AS (
+  SELECT runs.run_id, as_of, series, date, count,
+         ROW_NUMBER() OVER (PARTITION BY runs.run_id, series, date
+                            ORDER BY t.written_at DESC, t.run_id DESC, count DESC) AS rn
+  FROM runs JOIN trend_store AS t ON t.written_at <= as_of
+), dated AS (SELECT run_id, as_of, series, count, {parse_day_sql("date")} AS day FROM known WHERE rn = 1)
+SELECT run_id, as_of, day AS date,
+       CAST(SUM(count) FILTER (WHERE series = 'overalldailytrend') AS BIGINT) AS overallcount,
+       CAST(COALESCE(SUM(count) FILTER (WHERE series = 'dailytrend'), 0) AS BIGINT) AS hatecount
+FROM dated
+WHERE day IS NOT NULL
+GROUP BY run_id, as_of, day
+HAVING SUM(count) FILTER (WHERE series = 'overalldailytrend') IS NOT NULL
+"""
+
 TOP_USERS_REPORT_SQL = f"""
 -- Current user-day counts on days in the range, summed per user; the 50 largest.
 WITH cur AS (

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lexiscope.functions.dates import month_in_offset
 from lexiscope.functions.posts import label_class, resolve_user
 from lexiscope.operators import accounts as A
+from lexiscope.operators import audience as U
+from lexiscope.operators import disguises as D
 from lexiscope.operators import keywords as K
 from lexiscope.operators import lexicon as L
 from lexiscope.operators import lexicon_review as R
@@ -22,7 +24,7 @@ from lexiscope.operators import matching as M
 from lexiscope.operators import posts as P
 from lexiscope.operators import stores as S
 from lexiscope.operators import trends as T
-from lexiscope.plans import loads, tables
+from lexiscope.plans import loads, reflags, tables
 from lexiscope.session import new_output_dir
 from lexiscope.sources import files
 
@@ -134,6 +136,22 @@ def match_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.match_first(tables.posts(spark, tables_dir), tables.core_lexicon(spark, tables_dir)).select(
         "id", "text", "matched")
 
+
+def disguised_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings one or two edits from a core term, with the posts that hold them and those the lexicon misses."""
+    return D.disguised_terms(_flagged_posts(spark, tables_dir), L.lexicon_canonical(tables.core_lexicon(spark, tables_dir)))
+
+
+def reflag_posts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """What a changed word list does to the flagged posts: the posts whose matches differ, old and new.
+
+    All posts are flagged with the core list and stored; then the list loses its terms
+    without a tag and gains the annex, and only posts with a changed term are matched again.
+    """
+    out, posts = store or new_output_dir(spark, "reflagged"), tables.posts(spark, tables_dir)
+    reflags.start(posts, tables.core_lexicon(spark, tables_dir), out)
+    return reflags.apply_word_list(posts, tables.tagged_lexicon(spark, tables_dir), out).select("id", "file_name", "old_match", "new_match")
+
 # ---------------------------------------------------------------- posts
 
 
@@ -304,6 +322,21 @@ def account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.account_report(spark.read.parquet(out))
 
 
+def returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated users of each month who post again in each later one, from stored sketches per day."""
+    out = new_output_dir(spark, "daily-users")
+    U.daily_user_sketches(tables.posts(spark, tables_dir)).write.parquet(out)
+    return U.returning_users(spark.read.parquet(out))
+
+
+def target_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The handles that flagged posts of both sources mention, how many accounts do, and when most did within a week."""
+    merged = P.ingest_all_sources(tables.posts(spark, tables_dir), tables.table(spark, tables_dir, "archive_tweets"))
+    out = new_output_dir(spark, "mentions")
+    U.mentioned_handles(M.flag_posts(merged, tables.core_lexicon(spark, tables_dir)).filter("flagged")).write.parquet(out)
+    return U.target_report(spark.read.parquet(out), merged)
+
+
 def trend_last_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts over the last month, the last six months and all time."""
     return T.trend_last_months(_flagged_posts(spark, tables_dir))
@@ -461,6 +494,11 @@ def current_trend_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.current_trend_store(tables.table(spark, tables_dir, "trend_store"))
 
 
+def trend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily trend as it stood after each batch run."""
+    return S.trend_history(tables.table(spark, tables_dir, "trend_store"))
+
+
 def daily_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's daily trend from the stored tables, ascending by day."""
     return S.daily_trend_report(tables.table(spark, tables_dir, "trend_store"))

@@ -29,6 +29,14 @@ def core_lexicon(spark: SparkSession, tables_dir: str, with_tag: bool = False) -
     return lexicon_terms(table(spark, tables_dir, "lexicon_lines"), "core", with_tag=with_tag)
 
 
+def tagged_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The terms of both word lists that have a tag, as ``(position, term)``, core first."""
+    lines = table(spark, tables_dir, "lexicon_lines").filter("tag is not null")
+    core, annex = lexicon_terms(lines, "core"), lexicon_terms(lines, "annex")
+    # No word list has this many lines.
+    return core.unionByName(annex.withColumn("position", F.col("position") + (1 << 40)))
+
+
 def abusive_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The abusive words of the annotated list as ``(position, term)``."""
     good, _ = parse_annotated(table(spark, tables_dir, "annotated_terms"))

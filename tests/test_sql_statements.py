@@ -19,6 +19,7 @@ CASES = [
     ("user_daily_counts", T.USER_DAILY_COUNTS_SQL),
     ("current_trend_store", S.CURRENT_TREND_STORE_SQL),
     ("daily_trend_report", S.DAILY_TREND_REPORT_SQL),
+    ("trend_history", S.TREND_HISTORY_SQL),
     ("top_users_report", S.TOP_USERS_REPORT_SQL),
     ("posts_dedup", P.POSTS_DEDUP_SQL),
     ("limit_posts", P.LIMIT_POSTS_SQL),
