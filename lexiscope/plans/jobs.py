@@ -17,6 +17,7 @@ from lexiscope.functions.posts import label_class, resolve_user
 from lexiscope.operators import accounts as A
 from lexiscope.operators import audience as U
 from lexiscope.operators import disguises as D
+from lexiscope.operators import groups as G
 from lexiscope.operators import keywords as K
 from lexiscope.operators import lexicon as L
 from lexiscope.operators import lexicon_review as R
@@ -322,6 +323,14 @@ def account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.account_report(spark.read.parquet(out))
 
 
+def coordinated_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts of both sources that post the same links on the same days."""
+    merged = P.ingest_all_sources(tables.posts(spark, tables_dir), tables.table(spark, tables_dir, "archive_tweets"))
+    out = new_output_dir(spark, "account-links")
+    G.account_links(M.flag_posts(merged, tables.core_lexicon(spark, tables_dir))).write.parquet(out)
+    return G.coordinated_accounts(spark.read.parquet(out))
+
+
 def returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated users of each month who post again in each later one, from stored sketches per day."""
     out = new_output_dir(spark, "daily-users")
