@@ -204,59 +204,56 @@ def only_matched(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -
     return posts.filter(has_keyword(text, pairs)).withColumn("match", keyword_matches(text, pairs))
 
 
-# A run of ASCII word characters or one other character, and three of them in a row.
-_PIECE = f"(?:{_ASCII_WORD_CLASS}++|{_ASCII_NON_WORD_CLASS})"
-_THREE_PIECES = f"{_PIECE}{{3}}"
+def pieces(text: Column, word: str) -> Column:
+    """The runs of ``word`` characters in a text, and each other character but white space."""
+    return F.regexp_extract_all(text, F.lit(rf"{word}+|\S"), F.lit(0))
 
 
-def openings(text: Column) -> Column:
-    """What a match in a lower-cased text can open with: one piece or three, wherever one may start."""
-    found = [F.regexp_extract_all(text, F.lit(f"(?<!{_ASCII_WORD_CLASS})(?=({opening})){_PIECE}"), 1)
-             for opening in (_PIECE, _THREE_PIECES)]
-    return F.array_distinct(F.concat(*found))
+def with_held_terms(posts: DataFrame, text: Column, terms: DataFrame, word: str) -> DataFrame:
+    """Add ``_terms``: the rows of ``terms`` whose longest piece stands in ``text``, few of all; NULL if none.
 
+    A term can only occur where all of its pieces do.  ``terms`` has a ``term_key``
+    each; Spark broadcasts them if they are few and shuffles otherwise.  Texts are
+    told apart by their SHA-256, and a text posted many times is combined first.
+    """
+    longest = F.array_max(F.transform(pieces(F.col("term_key"), word), lambda p: F.struct(F.length(p).alias("length"), p.alias("piece"))))
+    keyed = terms.select(longest["piece"].alias("_piece"), F.struct(*terms.columns).alias("_term"))
+    # Rows without text get a key each, so that they spread over all tasks.
+    src = posts.withColumn("_text_key", F.coalesce(F.sha2(text, 256), F.monotonically_increasing_id().cast("string")))
+    held = (
+        src.select("_text_key", F.explode(F.array_distinct(pieces(text, word))).alias("_piece"))
+        .join(keyed, "_piece").groupBy("_text_key").agg(F.collect_set("_term").alias("_terms"))
+    )
+    return src.join(held, "_text_key", "left").drop("_text_key")
 
-def matches_among(text: Column, terms: Column) -> Column:
-    """The main matcher's matches of a lower-cased text, given the few terms it holds.
 
-    ``terms`` maps each key to its reported spelling.  Longer terms are tried first.
-    """
-    longest_first = F.sort_array(F.transform(
-        F.map_keys(terms), lambda k: F.struct(F.length(k).alias("length"), k.alias("key"))), asc=False)
-    # A lower-cased key cannot hold the closing \\E.
-    quoted = F.transform(longest_first, lambda t: F.concat(F.lit("\\Q"), t["key"], F.lit("\\E")))
-    pattern = F.concat(F.lit(rf"(?:^|(?!\G))(?<!{_ASCII_WORD_CLASS})("), F.array_join(quoted, "|"),
-                       F.lit(f")(?!{_ASCII_WORD_CLASS})"))
-    return F.transform(F.regexp_extract_all(text, pattern, 1), lambda m: F.element_at(terms, m))
+def any_of(terms: Column) -> Column:
+    """Regex source matching any of an array of literal terms, the first that fits."""
+    # The closing \\E cannot stand in a quoted term, so one that holds it is cut there.
+    quoted = F.transform(terms, lambda t: F.concat(F.lit("\\Q"), F.replace(t, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E")))
+    return F.concat(F.lit("(?:"), F.array_join(quoted, "|"), F.lit(")"))
+
+
+def matches_among(text: Column, terms: Column) -> Column:
+    """The main matcher's matches of a lower-cased text among a few ``terms`` (``term_key``, ``term``)."""
+    longest_first = F.sort_array(F.transform(terms, lambda t: F.struct(F.length(t["term_key"]), t["term_key"].alias("key"))), asc=False)
+    pattern = F.concat(F.lit(rf"(?:^|(?!\G))(?<!{_ASCII_WORD_CLASS})("), any_of(longest_first["key"]), F.lit(f")(?!{_ASCII_WORD_CLASS})"))
+    spelling = F.map_from_entries(terms)
+    return F.transform(F.regexp_extract_all(text, pattern, 1), lambda m: F.element_at(spelling, m))
 
 
 def match_keywords_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
                         keep_null_text: bool = False) -> DataFrame:
     """The results of :func:`match_keywords`, for a lexicon of any size.
 
-    The openings of every text are joined with those of the terms, which tells
-    the few terms a text may hold; the matches are then taken among these.
-    Spark broadcasts the terms if they are few and shuffles otherwise.  Texts
-    are told apart by their SHA-256, and a text posted many times is combined
-    before the shuffle.
+    The words of every text are joined with those of the terms, which tells the
+    few terms a text may hold; the matches are then taken among these.
     """
-    terms = lexicon_canonical(lexicon).select(
-        F.regexp_extract("term_key", f"^(?:{_THREE_PIECES}|{_PIECE})", 0).alias("_opening"), "term_key", "term")
     lowered = F.lower(F.col(text_col))
     src = posts if keep_null_text else posts.filter(F.col(text_col).isNotNull())
-    # Rows without text get a key each, so that they spread over all tasks.
-    src = src.withColumn("_text_key", F.coalesce(F.sha2(lowered, 256), F.monotonically_increasing_id().cast("string")))
-    held = (
-        src.select("_text_key", F.explode(openings(lowered)).alias("_opening"))
-        .join(terms, "_opening")
-        .groupBy("_text_key").agg(F.map_from_entries(F.collect_set(F.struct("term_key", "term"))).alias("_terms"))
-    )
-    return (
-        src.join(held, "_text_key", "left")
-        .withColumn("match", F.when(F.col(text_col).isNotNull(), F.coalesce(
-            matches_among(lowered, F.col("_terms")), F.array().cast("array<string>"))))
-        .select(*posts.columns, "match", F.coalesce(F.size("match"), F.lit(0)).alias("n_matches"))
-    )
+    held = with_held_terms(src, lowered, lexicon_canonical(lexicon).select("term_key", "term"), _ASCII_WORD_CLASS)
+    match = F.when(F.col(text_col).isNotNull(), F.coalesce(matches_among(lowered, F.col("_terms")), F.array().cast("array<string>")))
+    return held.withColumn("match", match).select(*posts.columns, "match", F.coalesce(F.size("match"), F.lit(0)).alias("n_matches"))
 
 
 def case_sensitive_pattern(terms: list[str]) -> str:
