@@ -17,21 +17,23 @@ column) and differ in their rules:
   matchers: case-sensitive Unicode whole words, first listed term wins; and
   the first white-space-delimited term of the lower-cased text.
 
-The main matcher compiles a lexicon of at most ``MAX_LEXICON_TERMS`` terms, read
-once on the driver, and joins a larger one; the matches are the same.  The
-alternative matchers and the streams compile theirs and refuse a larger one.
+All compile a lexicon of at most ``MAX_LEXICON_TERMS`` terms, read once on the
+driver, and join a larger one; the matches are the same.  A stream compiles a
+larger one in several patterns.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscope.operators.lexicon import lexicon_canonical
 
-# Upper bound for a lexicon that is compiled into a pattern or literal set.
+# Upper bound for the terms compiled into one pattern.
 MAX_LEXICON_TERMS = 50_000
 
 _ASCII_WORD_CLASS = "[a-z0-9_]"
@@ -40,16 +42,18 @@ _ASCII_NON_WORD_CLASS = "[^a-z0-9_]"
 # decimal digits and connector punctuation.
 _UNICODE_WORD_CLASS = r"[\p{L}\p{M}\p{Nd}\p{Pc}]"
 
+_NON_SPACE_CLASS = "[^ \\t\\n\\r\\f\\x0B]"
+
 
 class LexiconTooLarge(ValueError):
     """A lexicon above the size that is compiled into a pattern."""
 
 
 def collect_terms(lexicon: DataFrame, cols: list[str], order_by: str) -> list[tuple]:
-    """Read a bounded lexicon to the driver, refusing one above the bound."""
+    """Read a lexicon of up to MAX_LEXICON_TERMS terms to the driver."""
     rows = lexicon.select(*cols).orderBy(order_by).limit(MAX_LEXICON_TERMS + 1).collect()
     if len(rows) > MAX_LEXICON_TERMS:
-        raise LexiconTooLarge(f"more than {MAX_LEXICON_TERMS} terms: use match_keywords_join")
+        raise LexiconTooLarge(f"more than {MAX_LEXICON_TERMS} terms")
     return [tuple(r) for r in rows]
 
 
@@ -95,33 +99,29 @@ def trie_pattern(keys: list[str], end: str) -> str:
     return emit(root)
 
 
-def canonical_terms(lexicon: DataFrame) -> list[tuple[str, str]]:
-    """``(term_key, term)`` pairs of a ``(position, term)`` lexicon, case folded.
+def compiled_terms(posts: DataFrame, lexicon: DataFrame) -> list[tuple[str, str]] | None:
+    """``(term_key, term)`` pairs of a ``(position, term)`` lexicon, case folded, or None if it has to be joined.
 
-    Spark lower-cases the keys, so keys and text are folded by the same rules.
+    Spark lower-cases the keys, so keys and text are folded by the same rules.  A
+    stream joins no lexicon: it reads one of any size and compiles it in parts.
     """
-    canon = lexicon_canonical(lexicon)
-    return [(k, t) for k, t in collect_terms(canon, ["term_key", "term"], "term_key")]
-
-
-def compiled_terms(posts: DataFrame, lexicon: DataFrame) -> list[tuple[str, str]] | None:
-    """The lexicon's :func:`canonical_terms`, or None if it has to be joined; a stream cannot join it."""
+    canon = lexicon_canonical(lexicon).select("term_key", "term")
+    if posts.isStreaming:
+        return [tuple(r) for r in canon.orderBy("term_key").collect()]
     try:
-        return canonical_terms(lexicon)
+        return collect_terms(canon, ["term_key", "term"], "term_key")
     except LexiconTooLarge:
-        if posts.isStreaming:
-            raise
         return None
 
 
-def _spelling_lookup(pairs: list[tuple[str, str]], col: Column) -> Column:
-    """Map each lower-cased match in an array column to its reported spelling."""
-    if not pairs:
-        return F.array().cast("array<string>")
-    keys = F.array(*[F.lit(k) for k, _ in pairs])
-    vals = F.array(*[F.lit(t) for _, t in pairs])
-    spelling = F.map_from_arrays(keys, vals)
-    return F.transform(col, lambda m: F.element_at(spelling, m))
+def _parts(pairs: list[tuple[str, str]]) -> list[list[str]]:
+    """The keys in lists short enough for a pattern each."""
+    return [[k for k, _ in pairs[at:at + MAX_LEXICON_TERMS]] for at in range(0, len(pairs), MAX_LEXICON_TERMS)]
+
+
+def _spelling(pairs: list[tuple[str, str]]) -> Column:
+    """A map from each lower-cased key to its reported spelling."""
+    return F.map_from_arrays(F.array(*[F.lit(k) for k, _ in pairs]), F.array(*[F.lit(t) for _, t in pairs]))
 
 
 def keyword_pattern(keys: list[str]) -> str:
@@ -141,6 +141,11 @@ def keyword_pattern(keys: list[str]) -> str:
     )
 
 
+def occurrence_pattern(keys: list[str]) -> str:
+    """The longest key at every place where one occurs, overlapping others or not."""
+    return f"{first_char_guard(keys)}(?<!{_ASCII_WORD_CLASS})(?=({trie_pattern(keys, f'(?!{_ASCII_WORD_CLASS})')}))"
+
+
 def first_char_guard(keys: list[str]) -> str:
     """A lookahead for the characters that start some key.
 
@@ -156,9 +161,13 @@ def keyword_matches(text: Column, pairs: list[tuple[str, str]]) -> Column:
     """Array of reported spellings of the main matcher's matches in ``text``."""
     if not pairs:
         return F.when(text.isNotNull(), F.array().cast("array<string>"))
-    pattern = keyword_pattern([k for k, _ in pairs])
-    found = F.regexp_extract_all(F.lower(text), F.lit(pattern), 1)
-    return _spelling_lookup(pairs, found)
+    parts, lowered, spelling = _parts(pairs), F.lower(text), _spelling(pairs)
+    if len(parts) == 1:
+        return F.transform(F.regexp_extract_all(lowered, F.lit(keyword_pattern(parts[0])), 1), lambda m: F.element_at(spelling, m))
+    # The longest term of each part at every start; the matches are among these.
+    held = F.array_distinct(F.concat(*(F.regexp_extract_all(lowered, F.lit(occurrence_pattern(keys)), 1) for keys in parts)))
+    terms = F.transform(held, lambda k: F.struct(k.alias("term_key"), F.element_at(spelling, k).alias("term")))
+    return F.when(text.isNotNull(), matches_among(lowered, terms))
 
 
 def match_keywords(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
@@ -184,7 +193,8 @@ def has_keyword(text: Column, pairs: list[tuple[str, str]]) -> Column:
     """Whether ``text`` has a main-matcher match: a search that stops at the first; NULL gives false."""
     if not pairs:
         return F.lit(False)
-    return F.coalesce(F.lower(text).rlike(keyword_pattern([k for k, _ in pairs])), F.lit(False))
+    found = reduce(Column.__or__, (F.lower(text).rlike(keyword_pattern(keys)) for keys in _parts(pairs)))
+    return F.coalesce(found, F.lit(False))
 
 
 def flag_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "text", flag: str = "flagged") -> DataFrame:
@@ -227,10 +237,10 @@ def with_held_terms(posts: DataFrame, text: Column, terms: DataFrame, word: str)
     return src.join(held, "_text_key", "left").drop("_text_key")
 
 
-def any_of(terms: Column) -> Column:
-    """Regex source matching any of an array of literal terms, the first that fits."""
+def any_of(terms: Column, end: Callable[[Column], Column] = lambda term: F.lit("")) -> Column:
+    """Regex source matching any of an array of literal terms, the first that fits; ``end`` follows each."""
     # The closing \\E cannot stand in a quoted term, so one that holds it is cut there.
-    quoted = F.transform(terms, lambda t: F.concat(F.lit("\\Q"), F.replace(t, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E")))
+    quoted = F.transform(terms, lambda t: F.concat(F.lit("\\Q"), F.replace(t, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"), end(t)))
     return F.concat(F.lit("(?:"), F.array_join(quoted, "|"), F.lit(")"))
 
 
@@ -239,7 +249,8 @@ def matches_among(text: Column, terms: Column) -> Column:
     longest_first = F.sort_array(F.transform(terms, lambda t: F.struct(F.length(t["term_key"]), t["term_key"].alias("key"))), asc=False)
     pattern = F.concat(F.lit(rf"(?:^|(?!\G))(?<!{_ASCII_WORD_CLASS})("), any_of(longest_first["key"]), F.lit(f")(?!{_ASCII_WORD_CLASS})"))
     spelling = F.map_from_entries(terms)
-    return F.transform(F.regexp_extract_all(text, pattern, 1), lambda m: F.element_at(spelling, m))
+    found = F.transform(F.regexp_extract_all(text, pattern, 1), lambda m: F.element_at(spelling, m))
+    return F.when(F.size(terms) > 0, found).otherwise(F.array().cast("array<string>"))
 
 
 def match_keywords_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "text",
@@ -252,10 +263,20 @@ def match_keywords_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "t
     lowered = F.lower(F.col(text_col))
     src = posts if keep_null_text else posts.filter(F.col(text_col).isNotNull())
     held = with_held_terms(src, lowered, lexicon_canonical(lexicon).select("term_key", "term"), _ASCII_WORD_CLASS)
-    match = F.when(F.col(text_col).isNotNull(), F.coalesce(matches_among(lowered, F.col("_terms")), F.array().cast("array<string>")))
+    match = F.when(F.col(text_col).isNotNull(), matches_among(lowered, F.col("_terms")))
     return held.withColumn("match", match).select(*posts.columns, "match", F.coalesce(F.size("match"), F.lit(0)).alias("n_matches"))
 
 
+def first_listed(lexicon: DataFrame, key: Column | str) -> DataFrame:
+    """Each distinct ``term_key`` with the ``position`` where it is listed first."""
+    return lexicon.select("position", (F.col(key) if isinstance(key, str) else key).alias("term_key")).groupBy("term_key").agg(F.min("position").alias("position"))
+
+
+def in_list_order(terms: Column) -> Column:
+    """The keys of held terms (``term_key``, ``position``) as the lexicon lists them."""
+    return F.sort_array(F.transform(terms, lambda t: F.struct(t["position"], t["term_key"].alias("key"))))["key"]
+
+
 def case_sensitive_pattern(terms: list[str]) -> str:
     """Alternation of whole-word terms in list order, case kept (Unicode words)."""
     w = _UNICODE_WORD_CLASS
@@ -278,12 +299,19 @@ def match_case_sensitive(posts: DataFrame, alpha_terms: DataFrame, text_col: str
     ``alpha_terms`` is ``(position, term)``; repeats are dropped keeping the
     first.  Matches are reported as written in the text.
     """
-    seen, terms = set(), []
-    for (t,) in collect_terms(alpha_terms, ["term"], "position"):
-        if t not in seen:
-            seen.add(t)
-            terms.append(t)
-    src = posts.filter(F.col(text_col).isNotNull())
+    src, listed = posts.filter(F.col(text_col).isNotNull()), first_listed(alpha_terms, "term")
+    try:
+        terms = [t for t, in collect_terms(listed, ["term_key"], "position")]
+    except LexiconTooLarge:
+        w = _UNICODE_WORD_CLASS
+
+        def end(term: Column) -> Column:
+            return F.when(F.right(term, F.lit(1)).rlike(w), f"(?!{w})").otherwise(f"(?={w})")
+
+        held = with_held_terms(src, F.col(text_col), listed, w)
+        pattern = F.concat(F.lit(f"((?<!{w})"), any_of(in_list_order(F.col("_terms")), end), F.lit(")"))
+        match = F.coalesce(F.regexp_extract_all(text_col, pattern, F.lit(1)), F.array().cast("array<string>"))
+        return held.withColumn("match", match).drop("_terms").withColumn("n_matches", F.size("match").cast("int"))
     if terms:
         match = F.regexp_extract_all(F.col(text_col), F.lit(case_sensitive_pattern(terms)), 1)
     else:
@@ -293,9 +321,8 @@ def match_case_sensitive(posts: DataFrame, alpha_terms: DataFrame, text_col: str
 
 def first_term_pattern(terms: list[str]) -> str:
     """Leftmost white-space-delimited term, first listed term at that start."""
-    not_sp = "[^ \\t\\n\\r\\f\\x0B]"
     alts = "|".join(regex_literal(t) for t in terms)
-    return f"(?<!{not_sp})(?:{alts})(?!{not_sp})"
+    return f"(?<!{_NON_SPACE_CLASS})(?:{alts})(?!{_NON_SPACE_CLASS})"
 
 
 def match_first(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
@@ -304,13 +331,14 @@ def match_first(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") ->
     ``lexicon`` is ``(position, term)``; terms are lower-cased by Spark and
     kept in position order.  NULL text gives NULL.
     """
-    lowered = lexicon.select("position", F.lower("term").alias("term"))
-    seen, terms = set(), []
-    for (t,) in collect_terms(lowered, ["term"], "position"):
-        if t not in seen:
-            seen.add(t)
-            terms.append(t)
-    text = F.lower(F.col(text_col))
+    text, listed = F.lower(F.col(text_col)), first_listed(lexicon, F.lower("term"))
+    try:
+        terms = [t for t, in collect_terms(listed, ["term_key"], "position")]
+    except LexiconTooLarge:
+        held = with_held_terms(posts, text, listed, _NON_SPACE_CLASS)
+        pattern = F.concat(F.lit(f"(?<!{_NON_SPACE_CLASS})"), any_of(in_list_order(F.col("_terms"))), F.lit(f"(?!{_NON_SPACE_CLASS})"))
+        first = F.coalesce(F.regexp_substr(text, pattern), F.lit(""))
+        return held.withColumn("matched", F.when(text.isNotNull(), first)).drop("_terms")
     if terms:
         matched = F.regexp_extract(text, first_term_pattern(terms), 0)
     else:

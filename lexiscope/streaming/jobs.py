@@ -126,7 +126,7 @@ def keyword_counts(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     the row, so one stateful aggregation per keyword is enough.
     """
     valid = parse_lines(lines)[0]
-    pairs = M.canonical_terms(lexicon)
+    pairs = M.compiled_terms(valid, lexicon)
     match = M.keyword_matches(F.col("text"), pairs)
     per_line = valid.filter(F.col("text").isNotNull()).select(match.alias("match")).select(
         F.explode(F.array_distinct("match")).alias("keyword"), "match")

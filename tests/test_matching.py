@@ -167,3 +167,40 @@ def test_lexicon_terms_strip_and_skip_blank(spark, odd_dir):
     lines = tables.table(spark, odd_dir, "lexicon_lines")
     terms = lexicon_terms(lines, "core").collect()
     assert all(t.term == t.term.strip() and t.term for t in terms)
+
+
+def test_alternative_matchers_join_large_lexicons(spark, odd_dir, odd_posts, lexicon, monkeypatch):
+    alpha = lexicon.filter(lexicon.term.rlike("^[A-Za-z]"))
+    posts = tables.posts(spark, odd_dir)
+    core = tables.core_lexicon(spark, odd_dir)
+
+    def results():
+        found = [M.match_case_sensitive(odd_posts, alpha), M.match_first(odd_posts, lexicon), M.match_first(posts, core),
+                 M.match_case_sensitive(posts, core.filter(core.term.rlike("^[A-Za-z]")))]
+        return [sorted(map(str, f.collect())) for f in found]
+
+    compiled = results()
+    monkeypatch.setattr(M, "MAX_LEXICON_TERMS", 2)
+    assert results() == compiled
+
+
+def test_patterns_in_parts_give_the_same_matches(spark, odd_dir, monkeypatch):
+    posts = tables.posts(spark, odd_dir)
+    pairs = M.compiled_terms(posts, tables.core_lexicon(spark, odd_dir))
+
+    def results():
+        found = posts.select("id", M.has_keyword(posts.text, pairs).alias("flagged"), M.keyword_matches(posts.text, pairs).alias("match"))
+        return sorted(map(str, found.collect()))
+
+    compiled = results()
+    monkeypatch.setattr(M, "MAX_LEXICON_TERMS", 30)
+    assert results() == compiled
+
+
+def test_more_terms_than_one_pattern_holds(spark):
+    # Made-up terms; the last two lie beyond the bound.
+    terms = [f"term{i}" for i in range(M.MAX_LEXICON_TERMS)] + ["Zebra", "zebra stripes"]
+    lexicon = spark.createDataFrame(list(enumerate(terms)), "position bigint, term string")
+    posts = spark.createDataFrame([("1", "a zebra stripes, term7"), ("2", "Zebra! term49999"), ("3", None), ("4", "zebras")], "id string, text string")
+    assert {r.id: r.matched for r in M.match_first(posts, lexicon).collect()} == {"1": "zebra", "2": "term49999", "3": None, "4": ""}
+    assert {r.id: r.match for r in M.match_case_sensitive(posts, lexicon).collect()} == {"1": ["zebra stripes", "term7"], "2": ["Zebra", "term49999"], "4": []}

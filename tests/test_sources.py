@@ -44,6 +44,17 @@ def test_tsv_round_trip(spark, tmp_path, odd_dir):
             [tuple(r) for r in df.select(*POST_COLUMNS).collect()])
 
 
+def test_inferred_types_and_values(spark, tmp_path):
+    # Made-up values: whole numbers throughout, numbers beside words, and dates in two spellings.
+    rows = [("7", "1", "ann", "a\tb", None, "2016-06-01", "3", "0"), ("8", None, "12", 'x "y"\nz', "#a", "6/1/2016", "1.2K", "2")]
+    files.write_posts_tsv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in POST_COLUMNS)), str(tmp_path / "tsv"))
+    back = files.read_posts_tsv(spark, str(tmp_path / "tsv"), infer=True)
+    assert dict(back.dtypes) == {"id": "int", "userid": "int", "username": "string", "text": "string", "hashtags": "string",
+                                 "date": "string", "retweet_count": "string", "label": "int"}
+    assert sorted(map(tuple, back.collect())) == [
+        (7, 1, "ann", "a\tb", None, "2016-06-01", "3", 0), (8, None, "12", 'x "y"\nz', "#a", "6/1/2016", "1.2K", 2)]
+
+
 def test_crawl_files_keep_origin(spark, tmp_path, odd_dir):
     posts = tables.posts(spark, odd_dir)
     for parts in (1, 3):
