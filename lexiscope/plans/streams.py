@@ -75,6 +75,15 @@ def stream_repeat_offenders(spark: SparkSession, tables_dir: str, store: str | N
     return spark.read.parquet(f"{out}/users")
 
 
+def stream_user_warnings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Warnings of users who post flagged content, which lapse after 30 days without more."""
+    out = store or new_output_dir(spark, "stream-user-warnings")
+    found = J.user_warnings(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
+    J.run_to_end(J.update_counts(found, f"{out}/warnings", f"{out}/_checkpoint", "user_warnings", ["username", "warned_at"]))
+    current = J.current_counts(spark, f"{out}/warnings", ["username", "warned_at"], ["last_at", "posts"])
+    return J.with_lapse(current, tables.table(spark, tables_dir, "post_lines"))
+
+
 def stream_windowed_daily_flagged(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Each day's flagged count, emitted once late lines can no longer change it.
 

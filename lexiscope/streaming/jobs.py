@@ -34,6 +34,8 @@ from lexiscope.streaming.lines import parse_lines
 
 # A line counts for days up to this many before the day it arrives.
 MOST_LATE_DAYS = 30
+# A warning lapses when its user has been quiet for so long.
+QUIET_HOURS = 720
 BATCHES_PER_SNAPSHOT = 50
 BATCH_FOLDER = re.compile(r"/batch_id=(\d+)/")
 
@@ -187,6 +189,60 @@ def repeat_offenders(lines: DataFrame, lexicon: DataFrame, n: int = 3) -> DataFr
     return found.select("username", "line_no", F.timestamp_micros("arrived").alias("arrived_at"), "ids")
 
 
+def running_warning(quiet_hours: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """State handler for one user's warning: when it began, when it was last renewed, and the ids that count.
+
+    Emits the warnings a batch has begun or renewed.  The state goes once the
+    stream's time has passed the lapse, whether or not the user posts again.
+    """
+    quiet = quiet_hours * 3_600_000_000
+
+    def handle(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        began, last, ids = state.get if state.exists else (None, None, [])
+        counted, changed = set(ids), {}
+        for line in pd.concat(list(pieces)).sort_values(["arrived", "line_no"]).itertuples():
+            if began is None or line.arrived >= last + quiet:
+                began, counted = line.arrived, set()
+            elif line.id in counted:
+                continue
+            last = line.arrived
+            counted.add(line.id)
+            changed[began] = (key[0], began, last, len(counted))
+        state.update((began, last, sorted(counted)))
+        state.setTimeoutTimestamp((last + quiet) // 1000 + 1)
+        if changed:
+            yield pd.DataFrame(list(changed.values()), columns=["username", "warned", "last", "posts"])
+
+    return handle
+
+
+def user_warnings(lines: DataFrame, lexicon: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataFrame:
+    """The warnings each batch begins or renews: ``username, warned_at, last_at, posts``.
+
+    A flagged post warns its user; further ones within ``quiet_hours`` of the last
+    renew the warning, each id once.  Lines may arrive up to a day out of order
+    between batches; lines without an id or a user are ignored.
+    """
+    valid = parse_lines(lines.withWatermark("arrived_at", "1 day"))[0].withColumn("username", resolve_user())
+    flagged = M.flag_posts(valid, lexicon).filter(F.col("flagged") & F.col("id").isNotNull() & F.col("username").isNotNull())
+    # The arrival time itself carries the watermark.
+    timed = flagged.select("username", "id", "line_no", "arrived_at", F.unix_micros("arrived_at").alias("arrived"))
+    found = timed.groupBy("username").applyInPandasWithState(
+        running_warning(quiet_hours), "username string, warned bigint, last bigint, posts bigint", "began bigint, last bigint, ids array<string>",
+        "update", GroupStateTimeout.EventTimeTimeout)
+    return found.select("username", F.timestamp_micros("warned").alias("warned_at"), F.timestamp_micros("last").alias("last_at"), "posts")
+
+
+def with_lapse(warnings: DataFrame, lines: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataFrame:
+    """Add ``lapsed_at``, NULL for warnings that still run when the latest of ``lines`` arrives."""
+    lapse = F.col("last_at") + F.make_dt_interval(hours=F.lit(quiet_hours))
+    latest = lines.select(F.max("arrived_at")).scalar()
+    return warnings.withColumn("lapsed_at", F.when(lapse <= latest, lapse))
+
+
 def day_problem(most_late: int = MOST_LATE_DAYS) -> Column:
     """Why a line's event day cannot count: ``undated``, ``ahead`` or ``late``; NULL if it can.
 
