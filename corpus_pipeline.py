@@ -50,9 +50,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats and thins out documents until the sources stand in their target weights."""
+    """Repeats and leaves out whole documents until the sources stand in their target weights; those without words go."""
     rows = with_row_keys(docs)
-    mix = mix_sources(by_row(rows)).withColumnRenamed("doc_id", "row_key")
+    mix = mix_sources(by_row(rows), whole_documents=True).withColumnRenamed("doc_id", "row_key")
     return mixed_documents(rows, mix, "row_key").select(docs.columns)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lexiscope.llm.exact_search import exact_top_k
-from lexiscope.llm.mixing import mix_sources, mixed_documents
+from lexiscope.llm.mixing import BLOCK_WORDS, block_quotas, mix_sources, mixed_documents
 from lexiscope.llm.neighbours import nearest_neighbours
 from lexiscope.llm.quality import fit_quality, score_quality
 from lexiscope.llm.url_reputation import RULES, judge_urls
@@ -73,8 +75,30 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - t) <= 9 and t <= 2 * n for s, (t, n) in targets.items())
     assert abs(sum(t for t, _ in targets.values()) - 1.5 * sum(n for _, n in targets.values())) < 1e-6
     assert sorted(mix, key=str) == sorted(mix_sources(documents).collect(), key=str)
-    words = sum(len(r.text.split()) for r in mixed_documents(documents, spark.createDataFrame(mix)).collect())
-    assert words == sum(taken.values())
+    whole = mix_sources(documents, whole_documents=True)
+    copies = Counter(r.doc_id for r in mixed_documents(documents, whole).collect())
+    assert {r.doc_id: r.taken for r in whole.collect() if r.taken} == {i: copies[i] * len(t.split()) for i, _, t in rows if t and copies[i]}
+    for source, (target, _) in targets.items():
+        assert abs(sum(copies[i] * len(t.split()) for i, s, t in rows if t and s == source) - target) <= 9 + 45
+
+
+def test_blocks_go_to_the_highest_quotients(spark):
+    chance = random.Random(8)
+    shards = [[chance.choice([0.0, 3.0, 50.0, chance.uniform(0, 900)]) for _ in range(chance.randint(1, 9))] for _ in range(60)]
+    rows = [(shard, place, wanted) for shard, sources in enumerate(shards) for place, wanted in enumerate(sources)]
+    found = {(r.shard, r.place): r.blocks for r in block_quotas(spark.createDataFrame(rows, "shard bigint, place int, wanted double")).collect()}
+    for shard, sources in enumerate(shards):
+        won = [0] * len(sources)
+        for _ in range(int(sum(sources) / BLOCK_WORDS + 0.5)):
+            won[max(range(len(sources)), key=lambda s: (sources[s] / (2 * won[s] + 1), -s))] += 1
+        assert [found[shard, place] for place in range(len(sources))] == won
+
+
+def test_mix_meets_targets_over_many_shards(spark):
+    documents = spark.range(30_000).selectExpr(
+        "id doc_id", "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id % 2 = 0 THEN 'b' ELSE 'c' || id % 4 END source", "repeat('w ', int(id * 7919 % 60)) text")
+    for r in mix_sources(documents).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 0.002 * r.target
 
 
 def odd_vectors(spark, count):
