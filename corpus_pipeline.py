@@ -45,19 +45,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document already has; documents with nothing left go."""
+    """Cuts passages that an earlier document already has; documents with nothing left go, NULL and empty texts stay."""
     return without_repeats(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats and leaves out whole documents until the sources stand in their target weights; those without words go."""
+    """Repeats and leaves out whole documents until the sources stand in their target weights; NULL, empty and blank texts go."""
     rows = with_row_keys(docs)
     mix = mix_sources(by_row(rows), whole_documents=True).withColumnRenamed("doc_id", "row_key")
     return mixed_documents(rows, mix, "row_key").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the tokens of all documents into sequences of 2,048."""
+    """Packs the tokens of all documents into sequences of 2,048; a NULL or empty text is its end id alone."""
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 

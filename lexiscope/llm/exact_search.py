@@ -56,8 +56,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = BEST) -> DataFr
     Every query meets every vector, in blocks of bounded size.
     """
     whole = F.transform("vector", lambda x: F.floor(x * STEPS).cast("bigint")).alias("vector")
-    rows = usable_vectors(vectors).dropDuplicates(["vec_id"]).select("vec_id", whole)
-    asked = usable_vectors(queries).dropDuplicates(["vec_id"]).select("vec_id", whole)
+    rows, asked = (side.dropDuplicates(["vec_id"]).select("vec_id", whole) for side in usable_vectors(vectors, queries))
     row_blocks = max(1, -(-rows.count() // VECTORS_PER_BLOCK))
     query_blocks = max(1, -(-asked.count() // QUERIES_PER_BLOCK))
 

@@ -34,10 +34,11 @@ RESULT = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 
 
 class Tree(NamedTuple):
-    """A full binary tree in heap order: the normal and offset of every plane."""
+    """A full binary tree in heap order: the normal and offset of every plane, and which leaves the sample fills."""
 
     normals: np.ndarray
     offsets: np.ndarray
+    filled: np.ndarray
 
     def leaves(self, unit: np.ndarray) -> np.ndarray:
         """The leaf of each unit vector."""
@@ -68,15 +69,15 @@ def grow_tree(sample: np.ndarray, depth: int, seed: int) -> Tree:
             offsets.append(offset)
             below += [part[side <= offset], part[side > offset]]
         level = below
-    return Tree(np.array(normals), np.array(offsets))
+    return Tree(np.array(normals), np.array(offsets), np.array([len(part) > 0 for part in level]))
 
 
 def opened_leaves(forest: list[Tree], unit: np.ndarray, count: int) -> list[tuple[int, int]]:
-    """The ``count`` leaves of all trees nearest to one query, as (tree, leaf)."""
+    """The leaves of all trees nearest to one query, as (tree, leaf), until ``count`` of them hold sampled vectors."""
     margins = [tree.normals @ unit - tree.offsets for tree in forest]
-    planes, found = len(forest[0].normals), []
+    planes, found, filled = len(forest[0].normals), [], 0
     queue = [(0.0, tree, 0) for tree in range(len(forest))]
-    while queue and len(found) < count:
+    while queue and filled < count:
         distance, tree, node = heapq.heappop(queue)
         while node < planes:
             margin = margins[tree][node]
@@ -84,6 +85,7 @@ def opened_leaves(forest: list[Tree], unit: np.ndarray, count: int) -> list[tupl
             heapq.heappush(queue, (max(distance, abs(margin)), tree, 4 * node + 3 - near))
             node = near
         found.append((tree, node - planes))
+        filled += int(forest[tree].filled[node - planes])
     return found
 
 
@@ -109,7 +111,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     """
     spark = vectors.sparkSession
     zero_free = F.exists("vector", lambda x: x != 0)
-    rows, asked = usable_vectors(vectors).filter(zero_free), usable_vectors(queries).filter(zero_free)
+    rows, asked = (side.filter(zero_free) for side in usable_vectors(vectors, queries))
     total = rows.count()
     sample = rows if total <= SAMPLED_VECTORS else rows.sample(0.9 * SAMPLED_VECTORS / total, seed=seed)
     drawn = np.array([r.vector for r in sample.select("vector").limit(SAMPLED_VECTORS).collect()])

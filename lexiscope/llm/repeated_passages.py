@@ -216,13 +216,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents without repeated passages; those with nothing but white space left go.
 
-    A character cut in half at the edge of a passage goes as a whole.
+    A character cut in half at the edge of a passage goes as a whole.  NULL and
+    empty texts have no passages and stay.
     """
     keyed = with_row_keys(documents)
     left = cut_rows(keyed).filter(F.size("spans") > 0).select(F.col("doc").alias("row_key"), F.try_validate_utf8("kept").alias("whole"), F.make_valid_utf8("kept").alias("valid"))
-    text = F.when(F.col("valid").isNull(), F.col("text")).otherwise(F.coalesce("whole", F.replace("valid", F.lit("�"), F.lit(""))))
-    return (keyed.join(left, "row_key", "left").withColumn("text", text).filter(F.col("valid").isNull() | (F.trim("text") != ""))
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(documents.columns))
+    untouched = left["valid"].isNull()
+    text = F.when(untouched, keyed["text"]).otherwise(F.coalesce(left["whole"], F.replace(left["valid"], F.lit("�"), F.lit(""))))
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return (keyed.join(left, keyed["row_key"] == left["row_key"], "left").filter(untouched | (F.trim(text) != ""))
+            .select(*(new.get(name, keyed[name]).alias(name) for name in documents.columns)))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

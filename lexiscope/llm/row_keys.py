@@ -31,5 +31,5 @@ def with_row_keys(documents: DataFrame) -> DataFrame:
     # A row per partition.
     shifts = rows.groupBy(part.alias("part")).count().select(
         "part", (F.coalesce(before, F.lit(0)) - F.shiftleft("part", PARTITION_BIT)).alias("shift"))
-    return (rows.join(F.broadcast(shifts), part == F.col("part"))
-            .withColumn("row_key", F.col("row_key") + F.col("shift")).select(*documents.columns, "row_key"))
+    return (rows.join(F.broadcast(shifts), F.shiftright(rows["row_key"], PARTITION_BIT) == shifts["part"])
+            .select(*(rows[name] for name in documents.columns), (rows["row_key"] + shifts["shift"]).alias("row_key")))

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows with finite components only, in the table's most common length."""
+def usable_vectors(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``vec_id`` and ``vector`` of the rows of both tables with finite components only, in the most common length of ``vectors``."""
+    rows, asked = finite_vectors(vectors), finite_vectors(queries)
+    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    usual = F.size("vector") == (lengths.length if lengths else 0)
+    return rows.filter(usual), asked.filter(usual)
+
+
+def finite_vectors(vectors: DataFrame) -> DataFrame:
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (vectors.select(F.col(id_column).cast("bigint").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    return (vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
             .filter(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite))
-    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.filter(F.size("vector") == (lengths.length if lengths else 0))
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

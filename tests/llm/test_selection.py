@@ -141,3 +141,20 @@ def test_neighbours(spark):
     some = found()
     assert np.mean([len(set(some[q]) & set(expected(q))) / 5 for q in some]) >= 0.9
     assert nearest_neighbours(vectors.limit(0), queries).count() == 0
+
+
+def test_few_vectors_find_all_others(spark):
+    for count in (2, 3, 6, 10):
+        points = np.random.default_rng(count).normal(size=(count, 16))
+        points[-1] = points[0]
+        vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+        found = nearest_neighbours(vectors, vectors).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == {i: min(5, count - 1) for i in range(count)}
+
+
+def test_queries_of_another_length_take_no_part(spark):
+    rows = [(i, [float(i), 1.0, 2.0]) for i in range(8)] + [(20, [1.0, 2.0]), (21, [1.0] * 5)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    for search in (exact_top_k, nearest_neighbours):
+        assert search(vectors, vectors.filter("vec_id >= 20")).count() == 0
+        assert {r.query_id for r in search(vectors, vectors.filter("vec_id in (1, 20, 21)")).collect()} <= {1}
