@@ -27,6 +27,7 @@ from lexiscope.sources import files
 
 FLAGGED_COLUMNS = ["id", "userid", "username", "hashtags", "date", "retweet_count", "label",
                    "inputtext", "match"]
+COUNT_STORES = {"trend_store": "series string, date string, count bigint", "user_day_store": "username string, date string, count bigint"}
 
 
 def flagged_table(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -71,17 +72,29 @@ def stored_trend(spark: SparkSession, store: str) -> DataFrame:
     return daily.unionByName(overall)
 
 
-def refresh_dashboard(spark: SparkSession, crawl_root: str, word_list_path: str, store: str) -> DataFrame:
+def _next_run(spark: SparkSession, store: str) -> int:
+    """The time in milliseconds, or just after the latest stored run if a clock was ahead when it was written."""
+    latest = [time.time_ns() // 1_000_000]
+    for table, columns in COUNT_STORES.items():
+        spark.createDataFrame([], f"{columns}, run_id bigint, written_at timestamp").write.mode("ignore").parquet(f"{store}/{table}")
+        last = spark.read.parquet(f"{store}/{table}").agg(F.max(F.greatest("run_id", F.unix_millis("written_at"))).alias("run")).first()
+        latest.append((last.run or 0) + 1)
+    return max(latest)
+
+
+def refresh_dashboard(spark: SparkSession, crawl_root: str, word_list_path: str, store: str,
+                      same_columns: bool = False) -> DataFrame:
     """From crawl files and a word list to the points of the dashboard's charts.
 
     Adds a run to the tables in ``store``: the flagged posts to ``flagged``, daily
     counts to ``trend_store`` and user-day counts to ``user_day_store``, each row
     with its ``run_id`` and ``written_at``.  The charts are read from these tables,
     where the latest run of a key counts, so a repeated run moves no point.
+    ``same_columns`` is as in :func:`lexiscope.sources.files.read_crawl_files`.
     Returns ``chart, x, y``.
     """
     lines = files.read_word_lists(spark, word_list_path).withColumn("lexicon", F.lit("core"))
-    posts, run_id = files.read_crawl_files(spark, crawl_root), time.time_ns() // 1_000_000
+    posts, run_id = files.read_crawl_files(spark, crawl_root, same_columns=same_columns), _next_run(spark, store)
 
     def add(rows: DataFrame, table: str) -> None:
         (rows.withColumn("run_id", F.lit(run_id)).withColumn("written_at", F.timestamp_millis("run_id"))

@@ -26,10 +26,14 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _new_versions(stored: DataFrame, posts: DataFrame, lexicon: DataFrame, file_name: str) -> DataFrame:
-    """One row per post of the file, unless a later file's version is stored already."""
+    """One row per post of the file, unless a later file's version is stored already.
+
+    Ids rise with time, so their range lets the scan skip the loads of other times.
+    """
+    ids = posts.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
     fresh = flag_posts(posts_dedup(posts), lexicon).select("id", parse_day("date").alias("day"), "flagged")
     before = (
-        stored.join(posts.select("id"), "id", "left_semi")
+        stored.filter(F.col("id").between(F.lit(ids.low), F.lit(ids.high))).join(posts.select("id"), "id", "left_semi")
         .groupBy("id").agg(F.max_by(F.struct("day", "flagged", "file_name"), "file_name").alias("old"))
     )
     return fresh.join(before, "id", "left").filter(F.col("old").isNull() | (F.col("old.file_name") < file_name)).select(

@@ -34,14 +34,16 @@ def read_posts_tsv(spark: SparkSession, path: str | list[str], infer: bool = Fal
     return reader.csv(path).select(*POST_COLUMNS)
 
 
-def read_crawl_files(spark: SparkSession, root: str, multiline: bool = True) -> DataFrame:
+def read_crawl_files(spark: SparkSession, root: str, multiline: bool = True, same_columns: bool = False) -> DataFrame:
     """Every crawl file under ``root`` in one scan, with ``file_name`` of origin.
 
     Files are laid out as one folder per crawl file (``file_name=<name>``);
     the folder value is the file of origin, so splitting a crawl file into
     more parts changes no row.  Each file's own header says which column is
-    which; files usually agree, and only then is no lookup per file needed.
-    ``multiline`` is as in :func:`read_posts_tsv`.
+    which, so a first pass collects the headers.  With ``same_columns``, all files
+    must have their columns in the order of the first one; each is then read once,
+    and a file that differs ends the job with an error.  ``multiline`` is as in
+    :func:`read_posts_tsv`.
     """
     places = [f"_c{i}" for i in range(len(POST_COLUMNS))]
     schema = StructType([StructField(c, StringType()) for c in [*places, "file_name"]])
@@ -49,6 +51,13 @@ def read_crawl_files(spark: SparkSession, root: str, multiline: bool = True) ->
             .withColumn("path", F.col("_metadata.file_path")))
     names = F.array(*places)
     is_header = F.col(places[0]).isin(POST_COLUMNS) & F.array_sort(names).eqNullSafe(F.array(*map(F.lit, sorted(POST_COLUMNS))))
+    if same_columns:
+        first = spark.read.options(sep="\t", header="true", basePath=root, **_DIALECT).option("multiLine", multiline).csv(root).columns[:len(POST_COLUMNS)]
+        if sorted(first) != sorted(POST_COLUMNS):
+            raise ValueError(f"the first crawl file under {root} has no header with the columns {', '.join(POST_COLUMNS)}")
+        other = F.raise_error(F.concat(F.lit("columns in another order than in the first crawl file: "), "path")).cast("boolean")
+        is_post = F.when(~F.coalesce(is_header, F.lit(False)), True).when(names == F.array(*map(F.lit, first)), False).otherwise(other)
+        return rows.filter(is_post).select(*(F.col(places[first.index(c)]).alias(c) for c in POST_COLUMNS), "file_name")
     headers = rows.filter(is_header).select("path", names.alias("names")).distinct()
     layouts = headers.select("names").distinct().limit(2).collect()
     posts = rows.filter(~F.coalesce(is_header, F.lit(False)))

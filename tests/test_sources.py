@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexiscope.functions.posts import POST_COLUMNS
@@ -60,8 +61,9 @@ def test_crawl_files_keep_origin(spark, tmp_path, odd_dir):
     for parts in (1, 3):
         path = str(tmp_path / f"crawl-{parts}")
         files.write_posts_tsv(posts.repartition(parts), path, by_file=True)
-        back = files.read_crawl_files(spark, path)
-        assert _sorted(back.collect()) == _expect([tuple(r) for r in posts.collect()])
+        for same_columns in (False, True):
+            back = files.read_crawl_files(spark, path, same_columns=same_columns)
+            assert _sorted(back.collect()) == _expect([tuple(r) for r in posts.collect()])
 
 
 def test_csv_export_round_trip(spark, tmp_path):
@@ -118,6 +120,8 @@ def test_columns_follow_each_files_header(spark, tmp_path):
         (folder / "part.csv").write_text("\t".join(order) + "\n" + "\t".join(values[c] for c in order) + "\n")
     expected = tuple(values[c] for c in POST_COLUMNS)
     assert _sorted(files.read_crawl_files(spark, str(tmp_path)).collect()) == [(*expected, "007"), (*expected, "010")]
+    with pytest.raises(Exception, match="columns in another order"):
+        files.read_crawl_files(spark, str(tmp_path), same_columns=True).collect()
     assert [tuple(r) for r in files.read_posts_tsv(spark, str(tmp_path / "file_name=010")).select(*POST_COLUMNS).collect()] == [expected]
 
 
@@ -150,3 +154,13 @@ def test_dashboard_from_files(spark, small_dir, tmp_path):
     assert {x: y for chart, x, y in first if chart == "overall"} == overall
     assert {x: y for chart, x, y in first if chart == "toxic"} == {x: expect.get(("dailytrend", x), 0) for x in overall}
     assert sum(chart == "users" for chart, _, _ in first) == 50
+
+
+def test_dashboard_run_follows_runs_of_a_fast_clock(spark, tmp_path):
+    # Made-up posts and a made-up earlier run that is dated far ahead.
+    post = dict.fromkeys(POST_COLUMNS, "1") | {"date": "2016-07-01", "username": "ann", "text": "a badword here"}
+    files.write_posts_tsv(spark.createDataFrame([(*(post[c] for c in POST_COLUMNS), "one")], SCHEMA), f"{tmp_path}/crawl", by_file=True)
+    (tmp_path / "words.txt").write_text("badword\n")
+    spark.sql("SELECT 'overalldailytrend' series, '2016-07-01' date, 9L count, 5L run_id, timestamp'2100-01-01' written_at").write.parquet(f"{tmp_path}/store/trend_store")
+    points = batch.refresh_dashboard(spark, f"{tmp_path}/crawl", f"{tmp_path}/words.txt", f"{tmp_path}/store").collect()
+    assert {(r.chart, r.y) for r in points if r.x in ("2016-07-01", "ann")} == {("overall", 1), ("toxic", 1), ("users", 1)}
