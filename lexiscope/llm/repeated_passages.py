@@ -162,7 +162,9 @@ def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.repeat(starts.flatten().to_numpy() - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         text = np.repeat(text, counts)
         place = at + bounds[text]
-        yield dealt(Hashes(data)(place, place + PASSAGE_BYTES).view(np.int64), np.zeros(len(at), np.int64),
+        # Two hashes of 64 bits, as one would confuse some of the windows of a very large corpus.
+        bucket, rank = (Hashes(values)(place, place + PASSAGE_BYTES).view(np.int64) for values in (data, mixed(data.astype(np.uint64))))
+        yield dealt(bucket, rank,
                     batch.column(0).to_numpy()[text], at, np.ones(len(at), np.int64))
 
 
