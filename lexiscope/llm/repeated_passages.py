@@ -1,11 +1,15 @@
-"""Removing passages that an earlier document already has, by fingerprints met in buckets.
+"""Removing passages that an earlier document already has, by sorting suffixes bucket by bucket.
 
-Sorting every suffix of a corpus takes many times its size.  Here no suffix is
-sorted; hashes of a cover of the positions are compared instead.  Each window of 50 bytes holds one cover sample, the
-substring of lowest random rank, and equal windows hold it at the same place.
-Stretches around equal samples form a bucket.  Within a bucket, a hash of the
-whole stretch that a sample covers, its rank, finds those that are equal at once;
-only stretches that agree in part are compared by the hashes of their windows.
+A suffix array of a whole corpus takes many times its size.  Here a cover of the
+positions comes first: each window of 50 bytes holds one cover sample, the
+substring of lowest random rank, and equal windows hold it at the same place.  So
+only suffixes around equal samples can match, and these form a bucket.
+
+1. The stretch of text that a sample covers gets a rank, a hash of its bytes.  Long
+   ties, stretches that are equal as a whole, are settled by rank and never sorted.
+2. The other stretches that share a bucket are sent there with their bytes, and all
+   suffixes that start in them are sorted, a bounded number of buckets at a time.
+3. A bucket too large for memory is dealt out again, by the hashes of its windows.
 
 A passage that many documents share would fill one bucket.  So each batch of
 texts settles its own repeats first and sends one stretch of each to the bucket.
@@ -26,8 +30,12 @@ from lexiscope.llm.row_keys import with_row_keys
 
 PASSAGE_BYTES = 50
 SAMPLE_BYTES = 20
+# Suffixes sorted at a time, and at most those of one piece of a stretch; each takes 50 bytes while it is sorted.
+SUFFIXES_AT_ONCE = 1 << 19
+SUFFIXES_PER_PIECE = 1 << 12
 BASE = 0x9E3779B97F4A7C15
 STRETCH = "bucket bigint, rank bigint, doc bigint, start bigint, windows bigint"
+PIECE = "bucket bigint, doc bigint, start bigint, windows bigint, bytes binary"
 
 
 class Powers:
@@ -68,12 +76,26 @@ def lowest_within(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
 
 
-def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts of a column end to end as bytes, and where each starts, with the end of the last."""
-    texts = [(text or "").encode() for text in column.to_pylist()]
+def end_to_end(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array, and where each starts, with the end of the last."""
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
 
 
+def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return end_to_end([(text or "").encode() for text in column.to_pylist()])
+
+
+def cover_samples(hashes: Hashes) -> np.ndarray:
+    """The sample of every window, as the hash of its bytes."""
+    return lowest_within(hashes.of_length(SAMPLE_BYTES), PASSAGE_BYTES - SAMPLE_BYTES + 1)
+
+
+def numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``counts`` things in a row, whose it is and its number there: 2, 1 give 0, 0, 1 and 0, 1, 0."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+
+
 def dealt(bucket: np.ndarray, rank: np.ndarray, doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
     """Stretches for their buckets; one that an earlier document of the batch has whole is settled.
 
@@ -95,7 +117,7 @@ def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(data) < PASSAGE_BYTES:
             continue
         hashes = Hashes(data)
-        samples = lowest_within(hashes.of_length(SAMPLE_BYTES), PASSAGE_BYTES - SAMPLE_BYTES + 1)
+        samples = cover_samples(hashes)
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(samples)]
         inside = np.arange(len(samples)) + PASSAGE_BYTES <= bounds[text + 1]
         first = np.ones(len(samples), bool)
@@ -153,19 +175,75 @@ def in_buckets(rows: DataFrame) -> DataFrame:
         settled, "doc bigint, start bigint, windows bigint, repeated boolean")
 
 
-def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every window of the stretches listed beside a text."""
-    for batch in small_slices(batches, 64):
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches listed beside a text, for the buckets of their samples."""
+    for batch in small_slices(batches):
         data, bounds = texts_of(batch.column(1))
-        starts, counts = batch.column(2), batch.column(3).flatten().to_numpy()
-        text = np.repeat(np.arange(batch.num_rows), starts.value_lengths().to_numpy())
-        at = np.repeat(starts.flatten().to_numpy() - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        text = np.repeat(text, counts)
-        place = at + bounds[text]
+        samples = cover_samples(Hashes(data))
+        windows = batch.column(3).flatten().to_numpy()
+        stretch, part = numbered(-(-windows // SUFFIXES_PER_PIECE))
+        text = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())[stretch]
+        start = batch.column(2).flatten().to_numpy()[stretch] + part * SUFFIXES_PER_PIECE
+        windows = np.minimum(windows[stretch] - part * SUFFIXES_PER_PIECE, SUFFIXES_PER_PIECE)
+        place, whole = start + bounds[text], data.tobytes()
+        cuts = [whole[a:b] for a, b in zip(place.tolist(), (place + windows + PASSAGE_BYTES - 1).tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(samples[place].view(np.int64)), pa.array(batch.column(0).to_numpy()[text]), pa.array(start), pa.array(windows), pa.array(cuts, pa.binary())],
+            ["bucket", "doc", "start", "windows", "bytes"])
+
+
+def late_suffixes(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Sorts the suffixes of whole buckets by their first 50 bytes; runs of those that an earlier document has."""
+    doc, start, windows = (rows.column(i).to_numpy() for i in (1, 2, 3))
+    data, bounds = end_to_end(rows.column(4).to_pylist())
+    piece, at = numbered(windows)
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, PASSAGE_BYTES)[bounds[piece] + at].view(f"S{PASSAGE_BYTES}").ravel()
+    # Rows come in the order of documents, and a stable sort keeps it among equals.
+    order = np.argsort(suffixes, kind="stable")
+    suffixes, owner = suffixes[order], doc[piece[order]]
+    firsts = np.flatnonzero(np.r_[True, suffixes[1:] != suffixes[:-1]])
+    late = np.sort(order[owner > np.repeat(owner[firsts], np.diff(np.r_[firsts, len(owner)]))])
+    runs = np.flatnonzero(np.r_[True, (np.diff(late) != 1) | (np.diff(piece[late]) != 0)]) if len(late) else late
+    head = late[runs]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc[piece[head]]), pa.array(start[piece[head]] + at[head]), pa.array(np.diff(np.r_[runs, len(late)])), pa.nulls(len(head), pa.binary())],
+        ["doc", "start", "windows", "bytes"])
+
+
+def sorted_buckets(batches: Iterator[pa.RecordBatch], suffixes_at_once: int = SUFFIXES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Reads pieces sorted by bucket and document; gives the repeated windows, and the pieces of buckets too large to sort."""
+    waiting, overfull = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if waiting is not None:
+            batch = pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
+        bucket = batch.column(0).to_numpy()
+        number = np.cumsum(np.r_[False, bucket[1:] != bucket[:-1]])
+        sizes = np.bincount(number, batch.column(3).to_numpy()).astype(np.int64)
+        large = sizes > suffixes_at_once
+        large[0] |= bucket[0] == overfull
+        overfull = bucket[-1] if large[-1] else None
+        waits = (number == number[-1]) & ~large[-1]
+        waiting = batch.filter(pa.array(waits)) if waits.any() else None
+        if large.any():
+            yield batch.filter(pa.array(large[number])).select(["doc", "start", "windows", "bytes"])
+        block = np.where(waits | large[number], -1, ((np.cumsum(sizes) - sizes) // suffixes_at_once)[number])
+        for one in np.unique(block[block >= 0]):
+            yield late_suffixes(batch.filter(pa.array(block == one)))
+    if waiting is not None:
+        yield late_suffixes(waiting)
+
+
+def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every window of the pieces."""
+    for batch in small_slices(batches):
+        data, bounds = end_to_end(batch.column(3).to_pylist())
+        piece, at = numbered(batch.column(2).to_numpy())
+        place = bounds[piece] + at
         # Two hashes of 64 bits, as one would confuse some of the windows of a very large corpus.
         bucket, rank = (Hashes(values)(place, place + PASSAGE_BYTES).view(np.int64) for values in (data, mixed(data.astype(np.uint64))))
-        yield dealt(bucket, rank,
-                    batch.column(0).to_numpy()[text], at, np.ones(len(at), np.int64))
+        yield dealt(bucket, rank, batch.column(0).to_numpy()[piece], batch.column(1).to_numpy()[piece] + at, np.ones(len(at), np.int64))
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,8 +276,10 @@ def cut_rows(keyed: DataFrame) -> DataFrame:
 
     first = stored(in_buckets(texts.mapInArrow(stretches, STRETCH)), "stretches")
     partly = texts.join(listed(first.filter("not repeated")), "doc").select("doc", "text", "starts", "windows")
-    second = stored(in_buckets(partly.mapInArrow(windows_of, STRETCH)).filter("repeated"), "windows")
-    repeats = listed(first.filter("repeated").union(second))
+    in_order = partly.mapInArrow(pieces, PIECE).repartition("bucket").sortWithinPartitions("bucket", "doc")
+    second = stored(in_order.mapInArrow(sorted_buckets, "doc bigint, start bigint, windows bigint, bytes binary"), "suffixes")
+    third = in_buckets(second.filter("bytes is not null").mapInArrow(windows_of, STRETCH))
+    repeats = listed(first.filter("repeated").union(third.filter("repeated")).drop("repeated").union(second.filter("bytes is null").drop("bytes")))
     return rows.join(repeats, "doc", "left").select("doc", "doc_id", "text", "starts", "windows").mapInArrow(
         cut, "doc bigint, doc_id bigint, kept binary, spans array<struct<start: bigint, end: bigint>>")
 
