@@ -15,7 +15,7 @@ from lexiscope.session import new_output_dir
 from lexiscope.streaming import jobs as J
 from lexiscope.streaming.lines import read_line_stream
 
-# A long backlog is worked off in batches of this many files.
+# A long backlog is worked off in batches of this many files where the order of lines does not matter.
 FILES_PER_BATCH = 64
 
 _VALID = ["line_no", "arrived_at", "id", "userid", "username", "text", "hashtags", "date",
@@ -28,6 +28,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_stream(spark, tables.table_path(tables_dir, "post_lines"), FILES_PER_BATCH)
 
 
+def _lines_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream for jobs that depend on when a line arrived.
+
+    Files are not listed by the times of their lines, so a backlog cut by files could
+    bring old lines after new ones.  It is one batch instead, which a job can sort.
+    """
+    return read_line_stream(spark, tables.table_path(tables_dir, "post_lines"))
+
+
 def stream_parse_lines(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Post lines parsed as they arrive; header and malformed lines are set aside."""
     out = store or new_output_dir(spark, "parsed-lines")
@@ -70,7 +79,7 @@ def stream_user_daily_counts(spark: SparkSession, tables_dir: str, store: str |
 def stream_repeat_offenders(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Each user once, reported as soon as their third flagged post arrives."""
     out = store or new_output_dir(spark, "stream-repeat-offenders")
-    found = J.repeat_offenders(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
+    found = J.repeat_offenders(_lines_in_order(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.append_rows(found, f"{out}/users", f"{out}/_checkpoint", "repeat_offenders"))
     return spark.read.parquet(f"{out}/users")
 
@@ -78,7 +87,7 @@ def stream_repeat_offenders(spark: SparkSession, tables_dir: str, store: str | N
 def stream_user_warnings(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Warnings of users who post flagged content, which lapse after 30 days without more."""
     out = store or new_output_dir(spark, "stream-user-warnings")
-    found = J.user_warnings(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
+    found = J.user_warnings(_lines_in_order(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.update_counts(found, f"{out}/warnings", f"{out}/_checkpoint", "user_warnings", ["username", "warned_at"]))
     current = J.current_counts(spark, f"{out}/warnings", ["username", "warned_at"], ["last_at", "posts"])
     return J.with_lapse(current, tables.table(spark, tables_dir, "post_lines"))
@@ -90,7 +99,7 @@ def stream_windowed_daily_flagged(spark: SparkSession, tables_dir: str, store: s
     Lines whose day does not fit their arrival are stored beside it, under ``aside``.
     """
     out = store or new_output_dir(spark, "stream-final-days")
-    counts = J.windowed_daily_flagged(_lines(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
+    counts = J.windowed_daily_flagged(_lines_in_order(spark, tables_dir), tables.core_lexicon(spark, tables_dir))
     J.run_to_end(J.append_rows(counts, f"{out}/days", f"{out}/_checkpoint", "final_days"))
     aside = J.lines_set_aside(_lines(spark, tables_dir))
     J.run_to_end(J.append_rows(aside, f"{out}/aside", f"{out}/_aside_checkpoint", "lines_set_aside"))

@@ -203,16 +203,22 @@ def running_warning(quiet_hours: int) -> Callable[[tuple, Iterator[pd.DataFrame]
             return
         began, last, ids = state.get if state.exists else (None, None, [])
         counted, changed = set(ids), {}
-        for line in pd.concat(list(pieces)).sort_values(["arrived", "line_no"]).itertuples():
+        lines = pd.concat([piece[["arrived", "line_no", "id"]] for piece in pieces])
+        for line in lines.sort_values(["arrived", "line_no"]).itertuples():
             if began is None or line.arrived >= last + quiet:
-                began, counted = line.arrived, set()
+                began, last, counted = line.arrived, line.arrived, set()
             elif line.id in counted:
                 continue
-            last = line.arrived
+            # A line may be older than those of the batch before.
+            last = max(last, line.arrived)
             counted.add(line.id)
             changed[began] = (key[0], began, last, len(counted))
-        state.update((began, last, sorted(counted)))
-        state.setTimeoutTimestamp((last + quiet) // 1000 + 1)
+        lapse = (last + quiet) // 1000 + 1
+        if lapse > state.getCurrentWatermarkMs():
+            state.update((began, last, sorted(counted)))
+            state.setTimeoutTimestamp(lapse)
+        elif state.exists:
+            state.remove()
         if changed:
             yield pd.DataFrame(list(changed.values()), columns=["username", "warned", "last", "posts"])
 
