@@ -204,3 +204,16 @@ def test_more_terms_than_one_pattern_holds(spark):
     posts = spark.createDataFrame([("1", "a zebra stripes, term7"), ("2", "Zebra! term49999"), ("3", None), ("4", "zebras")], "id string, text string")
     assert {r.id: r.matched for r in M.match_first(posts, lexicon).collect()} == {"1": "zebra", "2": "term49999", "3": None, "4": ""}
     assert {r.id: r.match for r in M.match_case_sensitive(posts, lexicon).collect()} == {"1": ["zebra stripes", "term7"], "2": ["Zebra", "term49999"], "4": []}
+
+
+def test_listed_terms_share_their_beginnings(spark):
+    terms = ["duck a", "duck", "duck ab", "duck-ab", "odd", "odd duck"]
+    posts = spark.createDataFrame([("duck a duck ab duck-ab odd duck a",), ("duck-a Duck oddduck",)], "text string")
+    lexicon = spark.createDataFrame(list(enumerate(terms)), "position bigint, term string")
+    for r in M.match_case_sensitive(posts, lexicon).collect():
+        assert r.match == brute.match_case_sensitive(r.text, terms)
+    for r in M.match_first(posts, lexicon).collect():
+        assert r.matched == brute.match_first(r.text, terms)
+    # Trying every term at every place would take hours on many posts.
+    for pattern in (M.case_sensitive_pattern(terms[3:]), M.first_term_pattern(terms[3:])):
+        assert pattern.count("odd") == 1
