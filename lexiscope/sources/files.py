@@ -18,6 +18,8 @@ from lexiscope.functions.posts import POST_COLUMNS
 # One dialect for reading and writing: quotes around values holding the
 # separator, quotes or line breaks, quotes doubled inside them.
 _DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
+# A file whose values hold line breaks is read by one task, so none is written with more posts.
+POSTS_PER_FILE = 50_000
 
 
 def read_posts_tsv(spark: SparkSession, path: str | list[str], infer: bool = False,
@@ -68,9 +70,12 @@ def read_crawl_files(spark: SparkSession, root: str, multiline: bool = True, sam
 
 
 def write_posts_tsv(df: DataFrame, path: str, by_file: bool = False, mode: str = "errorifexists") -> None:
-    """Write posts as tab-separated files with a header (one folder per file_name if ``by_file``)."""
+    """Write posts as tab-separated files with a header (one folder per file_name if ``by_file``).
+
+    No file has more than POSTS_PER_FILE posts, so that many tasks can share the reading.
+    """
     writer = df.write.mode(mode).options(
-        sep="\t", header="true", ignoreLeadingWhiteSpace="false",
+        sep="\t", header="true", maxRecordsPerFile=POSTS_PER_FILE, ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false", emptyValue="", nullValue="", **_DIALECT)
     if by_file:
         writer = writer.partitionBy("file_name")

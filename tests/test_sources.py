@@ -164,3 +164,11 @@ def test_dashboard_run_follows_runs_of_a_fast_clock(spark, tmp_path):
     spark.sql("SELECT 'overalldailytrend' series, '2016-07-01' date, 9L count, 5L run_id, timestamp'2100-01-01' written_at").write.parquet(f"{tmp_path}/store/trend_store")
     points = batch.refresh_dashboard(spark, f"{tmp_path}/crawl", f"{tmp_path}/words.txt", f"{tmp_path}/store").collect()
     assert {(r.chart, r.y) for r in points if r.x in ("2016-07-01", "ann")} == {("overall", 1), ("toxic", 1), ("users", 1)}
+
+
+def test_no_post_file_is_too_large_for_one_reader(spark, tmp_path):
+    posts = spark.range(0, 120_000, 1, 1).select(*[F.concat(F.lit(f"{c} "), "id").alias(c) for c in POST_COLUMNS])
+    files.write_posts_tsv(posts, f"{tmp_path}/posts")
+    read = files.read_posts_tsv(spark, f"{tmp_path}/posts")
+    assert read.groupBy(F.col("_metadata.file_name")).count().agg(F.max("count")).scalar() <= 50_000
+    assert read.exceptAll(posts).isEmpty() and read.count() == 120_000
