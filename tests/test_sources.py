@@ -170,5 +170,5 @@ def test_no_post_file_is_too_large_for_one_reader(spark, tmp_path):
     posts = spark.range(0, 120_000, 1, 1).select(*[F.concat(F.lit(f"{c} "), "id").alias(c) for c in POST_COLUMNS])
     files.write_posts_tsv(posts, f"{tmp_path}/posts")
     read = files.read_posts_tsv(spark, f"{tmp_path}/posts")
-    assert read.groupBy(F.col("_metadata.file_name")).count().agg(F.max("count")).scalar() <= 50_000
+    assert max(r["count"] for r in read.groupBy(F.input_file_name()).count().collect()) <= 50_000
     assert read.exceptAll(posts).isEmpty() and read.count() == 120_000
