@@ -1,14 +1,15 @@
 """Daily counts kept current as crawl files arrive one by one.
 
-Each load appends the versions of the posts it brings, each beside the version it
-replaces, and then the change this makes to the daily counts.  Every file is
-read once, nothing stored is rewritten, and a load that stopped half-way is
-completed by loading its file again.
+The posts of all waiting files are compared in one pass, which appends their versions,
+each beside the version it replaces.  Then the files are loaded one after the other, in
+name order: each load appends the change its versions make to the daily counts.  Every
+file is read once, nothing stored is rewritten, and files left over by a run that
+stopped half-way are loaded by the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiscope.functions.dates import parse_day
@@ -25,20 +26,22 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _new_versions(stored: DataFrame, posts: DataFrame, lexicon: DataFrame, file_name: str) -> DataFrame:
-    """One row per post of the file, unless a later file's version is stored already.
+def _new_versions(stored: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row per post and file, unless a later file's version is stored already.
 
+    A version replaces that of the file before it, be this stored or among ``posts``.
     Ids rise with time, so their range lets the scan skip the loads of other times.
     """
     ids = posts.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
-    fresh = flag_posts(posts_dedup(posts), lexicon).select("id", parse_day("date").alias("day"), "flagged")
+    fresh = flag_posts(posts_dedup(posts, "file_name"), lexicon).select("id", parse_day("date").alias("day"), "flagged", "file_name")
     before = (
         stored.filter(F.col("id").between(F.lit(ids.low), F.lit(ids.high))).join(posts.select("id"), "id", "left_semi")
-        .groupBy("id").agg(F.max_by(F.struct("day", "flagged", "file_name"), "file_name").alias("old"))
+        .groupBy("id").agg(F.max_by(F.struct("day", "flagged", "file_name"), "file_name").alias("last"))
     )
-    return fresh.join(before, "id", "left").filter(F.col("old").isNull() | (F.col("old.file_name") < file_name)).select(
-        "id", "day", "flagged", F.col("old.day").alias("old_day"), F.col("old.flagged").alias("old_flagged"),
-        F.lit(file_name).alias("file_name"))
+    kept = fresh.join(before, "id", "left").filter(F.col("last").isNull() | (F.col("last.file_name") < F.col("file_name")))
+    previous = F.when(F.col("id").isNotNull(), F.lag(F.struct("day", "flagged", "file_name")).over(Window.partitionBy("id").orderBy("file_name")))
+    return kept.withColumn("old", F.coalesce(previous, "last")).select(
+        "id", "day", "flagged", F.col("old.day").alias("old_day"), F.col("old.flagged").alias("old_flagged"), "file_name")
 
 
 def _count_changes(versions: DataFrame) -> DataFrame:
@@ -51,18 +54,25 @@ def _count_changes(versions: DataFrame) -> DataFrame:
     )
 
 
-def load_posts(posts: DataFrame, lexicon: DataFrame, file_name: str, store: str) -> None:
-    """Add one crawl file's posts to the tables in ``store``; a file loaded before changes nothing.
+def load_files(posts: DataFrame, lexicon: DataFrame, store: str) -> None:
+    """Add the crawl files of ``posts`` to the tables in ``store``, one load per ``file_name``; files loaded before change nothing.
 
     Of the versions of a post, the one from the greatest ``file_name`` counts.
     """
-    spark, of_file = posts.sparkSession, F.col("file_name") == file_name
-    versions = _table(spark, f"{store}/versions", VERSIONS)
-    if versions.filter(of_file).isEmpty():
-        _new_versions(versions, posts, lexicon, file_name).write.mode("append").partitionBy("file_name").parquet(f"{store}/versions")
-    if _table(spark, f"{store}/changes", CHANGES).filter(of_file).isEmpty():
-        added = _table(spark, f"{store}/versions", VERSIONS).filter(of_file)
-        _count_changes(added).write.mode("append").partitionBy("file_name").parquet(f"{store}/changes")
+    spark = posts.sparkSession
+    stored = _table(spark, f"{store}/versions", VERSIONS)
+    waiting = posts.join(F.broadcast(stored.select("file_name").distinct()), "file_name", "left_anti")
+    _new_versions(stored, waiting, lexicon).hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").parquet(f"{store}/versions")
+    versions, changes = _table(spark, f"{store}/versions", VERSIONS), _table(spark, f"{store}/changes", CHANGES)
+    # A small list: one name per crawl file.
+    for name, in versions.select("file_name").subtract(changes.select("file_name")).orderBy("file_name").collect():
+        of_file = versions.filter(F.col("file_name").eqNullSafe(name))
+        _count_changes(of_file).write.mode("append").partitionBy("file_name").parquet(f"{store}/changes")
+
+
+def load_posts(posts: DataFrame, lexicon: DataFrame, file_name: str, store: str) -> None:
+    """Add one crawl file's posts to the tables in ``store``, as :func:`load_files` does."""
+    load_files(posts.withColumn("file_name", F.lit(file_name)), lexicon, store)
 
 
 def loaded_trend(spark: SparkSession, store: str) -> DataFrame:
